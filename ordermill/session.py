@@ -45,21 +45,22 @@ def build_session(app_name: str = "ordermill", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The shared folder for checkpoints and intermediate tables (also set as the context's
+    checkpoint folder, which ``DataFrame.checkpoint`` uses).
 
-    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only a local session may
-    fall back to a fresh temporary folder, which is then registered as its checkpoint folder.
+    Uses ``spark.checkpoint.dir`` or the context's checkpoint folder.  Only a local session may
+    fall back to a fresh temporary folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running these jobs")
-    root = tempfile.mkdtemp(prefix="ordermill-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder before running these jobs")
+        root = tempfile.mkdtemp(prefix="ordermill-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

@@ -47,8 +47,7 @@ def merge_totals(updates: DataFrame, path: str) -> None:
     deleted.  ``updates`` must hold at most one row per key.
     """
     spark = updates.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    checkpoint_root(spark)
     now = F.current_timestamp()
     new = updates.select(*KEYS, F.col("order_count").cast("bigint").alias("_count"),
                          F.col("order_amount").cast("decimal(28,2)").alias("_amount"))
