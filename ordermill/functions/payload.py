@@ -19,14 +19,19 @@ def body_text(msg: Column) -> Column:
     return F.concat(F.lit("{"), F.regexp_replace(msg, _FIRST_URL_PREFIX, "$1"))
 
 
-def parse_single_json(text: Column) -> Column:
-    """Parse text that must be exactly one JSON value; null otherwise.
+def parse_wrapped_json(text: Column) -> Column:
+    """Parse text inside a one-element JSON array (see :func:`single_value`)."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def single_value(wrapped: Column) -> Column:
+    """The value of text that must be exactly one JSON value, from :func:`parse_wrapped_json`.
 
     ``try_parse_json`` ignores text after the first value, so the text is parsed inside a one-element
     array: trailing text then breaks the array, and a second value shows up as a second element.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(),
+                  F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def member(v: Column, path: str) -> Column:
@@ -40,8 +45,12 @@ def json_type(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    """True when the VARIANT value is a JSON object."""
-    return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
+    """True when the VARIANT value is a JSON object.
+
+    Casting to a one-field struct succeeds only for objects and reads no other member, unlike
+    ``schema_of_variant``, which walks the whole value.
+    """
+    return F.try_variant_get(v, "$", "struct<__probe: variant>").isNotNull()
 
 
 def is_string(v: Column) -> Column:

@@ -33,8 +33,11 @@ def materialize(df, **columns: Column):
     """Add columns computed exactly once per row.
 
     Catalyst copies an aliased expression into every filter pushed below its projection, so an
-    expensive regex or JSON parse could run several times per row.  Producing the values through a
-    one-row ``inline`` generator keeps filters on them above the generator.
+    expensive regex or JSON parse could run several times per row.  The values are computed in a
+    projection (with common-subexpression elimination) and then passed through a one-row
+    ``inline`` generator; filters on them stay above the generator.
     """
-    struct = F.struct(*[expr.alias(name) for name, expr in columns.items()])
-    return df.select("*", F.inline(F.array(struct)))
+    hidden = {f"__m_{name}": expr for name, expr in columns.items()}
+    computed = df.select("*", *[expr.alias(key) for key, expr in hidden.items()])
+    struct = F.struct(*[F.col(key).alias(name) for key, name in zip(hidden, columns)])
+    return computed.select(*[F.col(c) for c in df.columns], F.inline(F.array(struct)))

@@ -64,17 +64,24 @@ def decode_records(records: DataFrame) -> DataFrame:
         utf8_text(F.col("value")).alias("line"), F.col("timestamp").alias("ingest_ts"))
 
 
-def _field_array(line: Column) -> Column:
-    """The 19 captured texts as an array, or null when the line holds no record.
+def _field_captures(line: Column) -> dict[str, Column]:
+    """Columns to materialize for the 19 captured texts of a line.
 
-    One regex pass rewrites the line into its captures joined by NUL; a line that already holds a
-    NUL falls back to one extraction per field.
+    One regex pass rewrites the line into its captures joined by NUL (``_packed``); a line that
+    already holds a NUL takes one extraction per field instead (``_slow``).
     """
-    packed = F.regexp_replace(line, F.lit(_PACK_REGEX), F.lit(_PACK_REPLACEMENT))
-    fast = F.when(F.instr(packed, _SEP) > 0, F.split(packed, _SEP, -1))
-    slow = F.when(line.rlike(GATEWAY_RECORD_REGEX), F.array(*[
+    has_sep = F.instr(line, _SEP) > 0
+    packed = F.when(~has_sep, F.regexp_replace(line, F.lit(_PACK_REGEX), F.lit(_PACK_REPLACEMENT)))
+    slow = F.when(has_sep & line.rlike(GATEWAY_RECORD_REGEX), F.array(*[
         F.regexp_extract(line, GATEWAY_RECORD_REGEX, i) for i in range(1, len(LOG_FIELDS) + 1)]))
-    return F.when(line.isNull(), F.lit(None)).when(F.instr(line, _SEP) > 0, slow).otherwise(fast)
+    return {"_packed": packed, "_slow": slow}
+
+
+def _field_array() -> Column:
+    """The captured texts as an array, or null when the line holds no record."""
+    packed = F.col("_packed")
+    fast = F.when(F.instr(packed, _SEP) > 0, F.split(packed, _SEP, -1))
+    return F.coalesce(F.col("_slow"), fast)
 
 
 def _to_int(text: Column) -> Column:
@@ -99,7 +106,8 @@ def parse_gateway_logs(lines: DataFrame, line_col: str = "line", keep_texts: boo
     fields.  Numeric fields are INT, null when fractional or out of range.  ``keep_texts`` also keeps
     ``_texts``, the captured texts as written, for renderers that need them.
     """
-    staged = materialize(lines, _texts=_field_array(F.col(line_col)))
+    staged = materialize(lines, **_field_captures(F.col(line_col)))
+    staged = staged.withColumn("_texts", _field_array()).drop("_packed", "_slow")
     texts = F.col("_texts")
     fields = []
     for i, (name, kind) in enumerate(LOG_FIELDS):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.payload import (body_text, is_number, is_object, member, money,
-                                         parse_single_json, string_member)
+                                         parse_wrapped_json, single_value, string_member)
 from ordermill.functions.text import has_content, materialize, utf8_text
 from ordermill.operators.gateway_log import parse_gateway_logs
 
@@ -41,20 +41,23 @@ def local_day(ts: Column, tz: str) -> Column:
     return F.date_format(local_time(ts, tz), "yyyyMMdd")
 
 
-def _normalized(data: Column, body_action: Column, post_action: str, push_action: str):
-    """Order columns for both shapes plus an ``ok`` flag, from the body's ``data`` object."""
-    store = string_member(data, "$.extStoreId")
+def _normalized(payload: Column, body_action: Column, post_action: str, push_action: str):
+    """Order columns for both shapes plus an ``ok`` flag, read from the body's ``data`` members.
+
+    Members are addressed by absolute path so each lookup copies only that member.
+    """
+    store = string_member(payload, "$.data.extStoreId")
     is_post = body_action == F.lit(post_action)
 
-    post_amount, post_amount_ok = money(data, "$.merchantPrice")
-    ext_id = string_member(data, "$.extId")
-    create_time = string_member(data, "$.createTime")
+    post_amount, post_amount_ok = money(payload, "$.data.merchantPrice")
+    ext_id = string_member(payload, "$.data.extId")
+    create_time = string_member(payload, "$.data.createTime")
     post_ok = post_amount_ok & ext_id.isNotNull() & (F.length(create_time) >= 8)
 
-    push_amount, push_amount_ok = money(data, "$.price")
-    raw_id = member(data, "$.orderId")
+    push_amount, push_amount_ok = money(payload, "$.data.price")
+    raw_id = member(payload, "$.data.orderId")
     push_id = F.when(is_number(raw_id), F.try_variant_get(raw_id, "$", "bigint"))
-    order_date_text = string_member(data, "$.orderDate")
+    order_date_text = string_member(payload, "$.data.orderDate")
     push_ok = push_amount_ok & push_id.isNotNull() & (F.length(order_date_text) >= 10)
 
     order_type = F.when(is_post, F.lit(1)).otherwise(F.lit(2))
@@ -86,28 +89,30 @@ def classify_messages(records: DataFrame, tz: str = DEFAULT_TZ, actions: list[st
         ~has_content(F.col("msg")) | ~has_content(F.col("action_name"))))
     request = (~blank) & F.col("matched") & F.coalesce(F.col("flag") == 1, F.lit(False)) \
         & F.col("action_name").isin(actions)
-    staged = materialize(parsed, payload=F.when(request, parse_single_json(body_text(F.col("msg")))))
+    wrapped = materialize(parsed, _wrapped=F.when(request, parse_wrapped_json(body_text(F.col("msg")))))
+    staged = wrapped.withColumn("payload", single_value(F.col("_wrapped"))).drop("_wrapped")
 
     payload = F.col("payload")
-    data = member(payload, "$.data")
     body_action = string_member(payload, "$.actionName")
-    has_data = is_object(data)
+    has_data = is_object(member(payload, "$.data"))
     known_shape = body_action.isin(post_action, push_action)
     store, order_type, order_date, order_id, amount, ok = _normalized(
-        data, body_action, post_action, push_action)
+        payload, body_action, post_action, push_action)
 
     order_ok = F.coalesce(has_data & known_shape & ok, F.lit(False))
-    with_orders = staged.select(
-        *staged.columns,
-        body_action.alias("body_action"),
-        has_data.alias("_has_data"),
-        F.coalesce(known_shape, F.lit(False)).alias("_known_shape"),
-        order_ok.alias("_order_ok"),
-        F.when(order_ok, store).alias("store_id"),
-        F.when(order_ok, order_type).alias("order_type"),
-        F.when(order_ok, order_date).alias("order_date"),
-        F.when(order_ok, order_id).alias("order_id"),
-        F.when(order_ok, amount).alias("amount"),
+    # Computed once per row through a generator, so filters on the reason do not repeat the
+    # JSON member lookups.
+    with_orders = materialize(
+        staged,
+        body_action=body_action,
+        _has_data=has_data,
+        _known_shape=F.coalesce(known_shape, F.lit(False)),
+        _order_ok=order_ok,
+        store_id=F.when(order_ok, store),
+        order_type=F.when(order_ok, order_type),
+        order_date=F.when(order_ok, order_date),
+        order_id=F.when(order_ok, order_id),
+        amount=F.when(order_ok, amount),
     )
     flag_ok = F.coalesce(F.col("flag") == 1, F.lit(False))
     reason = (F.when(blank, "blank")

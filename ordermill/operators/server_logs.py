@@ -19,7 +19,8 @@ _SEP = "\u0000"
 # Building blocks written from the public formats.
 IPV4 = r"(?:(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})\.){3}(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 IPV6 = r"(?:[0-9A-Fa-f]{0,4}:){2,7}(?:[0-9A-Fa-f]{1,4}|" + IPV4 + r")?(?:%[0-9A-Za-z]+)?"
-HOSTNAME = r"[0-9A-Za-z](?:[0-9A-Za-z-]{0,62})(?:\.[0-9A-Za-z](?:[0-9A-Za-z-]{0,62}))*\.?"
+# Possessive repeats: giving back a label character can never let a following "." or " " match.
+HOSTNAME = r"[0-9A-Za-z][0-9A-Za-z-]{0,62}+(?:\.[0-9A-Za-z][0-9A-Za-z-]{0,62}+)*+\.?"
 IP_OR_HOST = r"(?:" + IPV6 + r"|" + IPV4 + r"|" + HOSTNAME + r")"
 NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)"
 HTTP_DATE = r"[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}"
@@ -29,6 +30,8 @@ COMMON_LOG_REGEX = (r"(" + IP_OR_HOST + r") (\S+) (\S+) \[(" + HTTP_DATE + r")\]
                     + NUMBER + r") (" + NUMBER + r"|-)")
 # Combined format: the common record followed by "referrer" "agent".
 COMBINED_LOG_REGEX = COMMON_LOG_REGEX + r" \"([^\"]*)\" \"([^\"]*)\""
+# Text every access record contains; lines without it skip the full pattern (linear pre-check).
+ACCESS_ANCHOR_REGEX = r"\[" + HTTP_DATE + r"\] \""
 # A request is ``VERB target`` optionally followed by `` HTTP/version``.
 REQUEST_REGEX = r"^([A-Za-z0-9]+) (\S+)(?: HTTP/(" + NUMBER + r"))?$"
 
@@ -42,15 +45,28 @@ SYSLOG_REGEX = (r"((?:" + MONTHS + r") +[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2})"
 SYSLOG_FIELDS = ["timestamp", "facility", "priority", "logsource", "program", "pid", "message"]
 
 
-def captures(text: Column, regex: str, n: int) -> Column:
-    """The ``n`` groups of the leftmost match of ``regex`` as an array, or null without a match."""
-    packed = F.regexp_replace(text, F.lit(r"^[\s\S]*?" + regex + r"[\s\S]*$"),
-                              F.lit(_SEP.join(f"${i}" for i in range(1, n + 1))))
-    sep_count = F.size(F.split(packed, _SEP, -1)) - 1
-    fast = F.when((sep_count == n - 1) if n > 1 else (packed != text), F.split(packed, _SEP, -1))
-    slow = F.when(text.rlike(regex), F.array(*[F.regexp_extract(text, regex, i)
-                                               for i in range(1, n + 1)]))
-    return F.when(text.isNull(), F.lit(None)).when(F.instr(text, _SEP) > 0, slow).otherwise(fast)
+def captures(df: DataFrame, text_col: str, regex: str, n: int, out: str,
+             anchor: str | None = None) -> DataFrame:
+    """Add ``out``: the ``n`` groups of the leftmost match of ``regex`` as an array (null if none).
+
+    The regex runs once per line: it rewrites the line into its groups joined by NUL, computed
+    through a generator so later filters cannot copy it.  Lines holding a NUL use per-group
+    extraction.  ``anchor`` is a cheap pattern every match contains; lines without it are skipped.
+    """
+    text = F.col(text_col)
+    has_sep = F.instr(text, _SEP) > 0
+    if anchor:
+        has_sep = has_sep | ~text.rlike(anchor)
+    packed = F.when(~has_sep, F.regexp_replace(
+        text, F.lit(r"^[\s\S]*?" + regex + r"[\s\S]*$"),
+        F.lit(_SEP.join(f"${i}" for i in range(1, n + 1)))))
+    slow = F.when((F.instr(text, _SEP) > 0) & text.rlike(regex), F.array(*[F.regexp_extract(text, regex, i)
+                                                         for i in range(1, n + 1)]))
+    staged = materialize(df, _packed=packed, _slow=slow)
+    matched = (F.size(F.split(F.col("_packed"), _SEP, -1)) == n) if n > 1 else \
+        (F.col("_packed") != text)
+    fast = F.when(matched, F.split(F.col("_packed"), _SEP, -1))
+    return staged.withColumn(out, F.coalesce(F.col("_slow"), fast)).drop("_packed", "_slow")
 
 
 def distinct_lines(logs: DataFrame) -> DataFrame:
@@ -64,7 +80,7 @@ def _optional(text: Column) -> Column:
 
 
 def _access_rows(lines: DataFrame, regex: str, fields: list[str]) -> DataFrame:
-    staged = materialize(lines, _caps=captures(F.col("line"), regex, len(fields)))
+    staged = captures(lines, "line", regex, len(fields), "_caps", ACCESS_ANCHOR_REGEX)
     got = staged.where(F.col("_caps").isNotNull())
     cols = [F.get(F.col("_caps"), i).alias(name) for i, name in enumerate(fields)]
     parsed = got.select("seq", "host", *cols)
@@ -93,12 +109,11 @@ def access_log_typed(logs: DataFrame) -> DataFrame:
     """Access records with typed time, HTTP version, status and bytes; referrer and agent when the
     line is also in combined format."""
     lines = distinct_lines(logs)
-    common = captures(F.col("line"), COMMON_LOG_REGEX, len(COMMON_FIELDS))
-    staged = materialize(lines, _common=common)
+    staged = captures(lines, "line", COMMON_LOG_REGEX, len(COMMON_FIELDS), "_common",
+                      ACCESS_ANCHOR_REGEX)
     # The combined pattern is only tried on lines that hold a common record.
-    staged = materialize(staged.where(F.col("_common").isNotNull()), _combined=captures(
-        F.col("line"), COMBINED_LOG_REGEX, len(COMBINED_FIELDS)))
-    got = staged
+    got = captures(staged.where(F.col("_common").isNotNull()), "line", COMBINED_LOG_REGEX,
+                   len(COMBINED_FIELDS), "_combined")
     parsed = got.select("seq", "host", *[F.get(F.col("_common"), i).alias(n)
                                          for i, n in enumerate(COMMON_FIELDS)],
                         F.get(F.col("_combined"), 7).alias("referrer"),
@@ -161,7 +176,7 @@ def access_error_paths(typed: DataFrame) -> DataFrame:
 def syslog_table(logs: DataFrame) -> DataFrame:
     """BSD syslog records: time text, facility, priority, host, program, pid and message."""
     lines = distinct_lines(logs)
-    staged = materialize(lines, _caps=captures(F.col("line"), SYSLOG_REGEX, len(SYSLOG_FIELDS)))
+    staged = captures(lines, "line", SYSLOG_REGEX, len(SYSLOG_FIELDS), "_caps")
     got = staged.where(F.col("_caps").isNotNull())
     cap = {n: F.get(F.col("_caps"), i) for i, n in enumerate(SYSLOG_FIELDS)}
     return got.select(
