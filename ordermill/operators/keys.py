@@ -31,3 +31,20 @@ def unpack_group_key(df: DataFrame, col: str = "group_key",
 def _literal_regex(text: str) -> str:
     """A regex matching ``text`` literally."""
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
+
+
+# Reference SQL (DuckDB) over a view named ``store_day_totals``.
+GROUP_KEY_PACK_SQL = """
+SELECT concat_ws('_', coalesce(store_id, ''), coalesce(CAST(order_type AS VARCHAR), ''),
+                 coalesce(order_date, '')) AS group_key,
+       order_count, order_amount
+FROM store_day_totals
+"""
+
+GROUP_KEY_UNPACK_SQL = f"""
+WITH packed AS ({GROUP_KEY_PACK_SQL})
+SELECT group_key, string_split(group_key, '_')[1] AS store_part,
+       string_split(group_key, '_')[2] AS type_part, string_split(group_key, '_')[3] AS date_part,
+       order_count, order_amount
+FROM packed
+"""

@@ -52,3 +52,29 @@ def hot_store_keys(records: DataFrame, min_share: float = 0.05) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("messages")))
     shared = per_key.withColumn("share", F.col("messages").cast("double") / total)
     return shared.where(F.col("share") >= F.lit(min_share))
+
+
+# Reference SQL (DuckDB) over a view named ``gateway_records``.
+PARTITION_OFFSETS_SQL = """
+SELECT topic, partition, min("offset") AS min_offset, max("offset") AS max_offset,
+       count(*) AS messages, count(DISTINCT "offset") AS distinct_offsets,
+       count(*) - count(DISTINCT "offset") AS redelivered,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM gateway_records GROUP BY topic, partition
+"""
+
+KEY_PARTITION_CONSISTENCY_SQL = """
+WITH d AS (SELECT DISTINCT topic, partition, "offset", key FROM gateway_records
+           WHERE key IS NOT NULL)
+SELECT decode(key) AS store_key, count(*) AS messages, count(DISTINCT partition) AS partitions,
+       min("offset") AS min_offset, max("offset") AS max_offset
+FROM d GROUP BY decode(key)
+"""
+
+HOT_STORE_KEYS_SQL = """
+WITH d AS (SELECT DISTINCT topic, partition, "offset", key FROM gateway_records),
+total AS (SELECT count(*) AS n FROM d)
+SELECT decode(key) AS store_key, count(*) AS messages, count(*) / any_value(total.n) AS share
+FROM d, total WHERE key IS NOT NULL
+GROUP BY decode(key) HAVING count(*) / any_value(total.n) >= 0.05
+"""

@@ -163,3 +163,98 @@ def store_month_totals(totals: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("days"),
                  F.sum("order_count").cast("bigint").alias("order_count"),
                  F.sum("order_amount").cast("decimal(38,2)").alias("order_amount")))
+
+
+# --- reference SQL (DuckDB) for the order-event queries, over a view named ``order_events`` ------
+
+_LATEST_SQL = """
+  SELECT store_id, order_type, order_date, order_id,
+         arg_max(coalesce(amount, 0), seq) AS amount
+  FROM order_events WHERE store_id IS NOT NULL
+  GROUP BY store_id, order_type, order_date, order_id"""
+
+_VERSIONS_SQL = """
+  SELECT DISTINCT store_id, order_type, order_date, order_id, seq, coalesce(amount, 0) AS amount
+  FROM order_events WHERE store_id IS NOT NULL"""
+
+_PREV_SQL = """
+  SELECT *, lag(amount) OVER (PARTITION BY store_id, order_type, order_date, order_id
+                              ORDER BY seq) AS prev
+  FROM versions"""
+
+LATEST_ORDER_VERSIONS_SQL = """
+SELECT store_id, order_type, order_date, order_id,
+       arg_max(coalesce(amount, 0), seq) AS amount, max(seq) AS seq,
+       count(DISTINCT seq) AS versions
+FROM order_events WHERE store_id IS NOT NULL
+GROUP BY store_id, order_type, order_date, order_id
+"""
+
+STORE_DAY_ORDER_TOTALS_SQL = f"""
+WITH latest AS ({_LATEST_SQL})
+SELECT store_id, order_type, order_date, count(*) AS order_count,
+       CAST(sum(amount) AS DECIMAL(28, 2)) AS order_amount
+FROM latest GROUP BY store_id, order_type, order_date
+"""
+
+ORDER_REVISION_DELTAS_SQL = f"""
+WITH versions AS ({_VERSIONS_SQL}), d AS ({_PREV_SQL})
+SELECT store_id, order_type, order_date, order_id, seq,
+       CAST(CASE WHEN prev IS NULL THEN 1 ELSE 0 END AS BIGINT) AS count_delta,
+       CAST(CASE WHEN prev IS NULL THEN amount ELSE amount - prev END AS DECIMAL(28, 2))
+         AS amount_delta
+FROM d
+"""
+
+ORDER_REVISION_STATS_SQL = f"""
+WITH versions AS ({_VERSIONS_SQL}), d AS ({_PREV_SQL}),
+o AS (
+  SELECT store_id, order_type, order_date, order_id, count(*) AS versions,
+         arg_min(amount, seq) AS first_amount, arg_max(amount, seq) AS last_amount,
+         coalesce(sum(abs(amount - prev)), 0) AS abs_change
+  FROM d GROUP BY store_id, order_type, order_date, order_id)
+SELECT store_id, order_date, count(*) AS orders,
+       count(*) FILTER (WHERE versions >= 2) AS resent_orders,
+       count(*) FILTER (WHERE first_amount <> last_amount) AS revised_orders,
+       CAST(sum(abs_change) AS DECIMAL(28, 2)) AS abs_change
+FROM o GROUP BY store_id, order_date
+"""
+
+ORDER_RESEND_LATENCY_SQL = """
+WITH o AS (
+  SELECT order_type, order_date, count(DISTINCT seq) AS versions,
+         epoch(max(event_time)) - epoch(min(event_time)) AS gap
+  FROM order_events WHERE store_id IS NOT NULL
+  GROUP BY store_id, order_type, order_date, order_id)
+SELECT order_type, order_date, count(*) AS resent_orders, avg(gap) AS avg_gap_seconds,
+       max(gap) AS max_gap_seconds
+FROM o WHERE versions >= 2 GROUP BY order_type, order_date
+"""
+
+ORDER_TOTALS_ROLLUP_SQL = f"""
+WITH latest AS ({_LATEST_SQL})
+SELECT CAST(CASE grouping(order_date, order_type, store_id)
+              WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS grouping_level,
+       order_date, order_type, store_id, count(*) AS order_count,
+       CAST(sum(amount) AS DECIMAL(28, 2)) AS order_amount
+FROM latest GROUP BY ROLLUP (order_date, order_type, store_id)
+"""
+
+TOP_STORES_BY_REVENUE_SQL = f"""
+WITH latest AS ({_LATEST_SQL}),
+per_store AS (
+  SELECT order_date, store_id, CAST(sum(amount) AS DECIMAL(28, 2)) AS revenue, count(*) AS orders
+  FROM latest GROUP BY order_date, store_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_date ORDER BY revenue DESC, store_id) AS rnk
+  FROM per_store)
+SELECT order_date, CAST(rnk AS INTEGER) AS rank, store_id, revenue, orders
+FROM ranked WHERE rnk <= 10
+"""
+
+STORE_MONTH_TOTALS_SQL = """
+SELECT store_id, order_type, substr(order_date, 1, 6) AS month, count(*) AS days,
+       CAST(sum(order_count) AS BIGINT) AS order_count,
+       CAST(sum(order_amount) AS DECIMAL(38, 2)) AS order_amount
+FROM store_day_totals GROUP BY store_id, order_type, substr(order_date, 1, 6)
+"""
