@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import keys, totals
+from ordermill.operators.anomalies import daily_store_revenue, revenue_anomalies
 from ordermill.sources.tables import read_table
 
 
@@ -57,3 +58,14 @@ def group_key_pack(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_key_unpack(spark: SparkSession, base_dir: str) -> DataFrame:
     return keys.unpack_group_key(group_key_pack(spark, base_dir)).select(
         "group_key", "store_part", "type_part", "date_part", "order_count", "order_amount")
+
+
+def store_revenue_anomalies(spark: SparkSession, base_dir: str, z: float = 3.0,
+                            min_days: int = 3) -> DataFrame:
+    """Store-days whose revenue departs from the store's usual level for that weekday.
+
+    History comes from the result table; the days covered by the order events are recomputed.
+    """
+    fresh = totals.store_day_order_totals(_events(spark, base_dir))
+    history = read_table(spark, base_dir, "store_day_totals")
+    return revenue_anomalies(daily_store_revenue(history, fresh), z, min_days)

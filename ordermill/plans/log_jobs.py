@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from ordermill.functions.text import utf8_text
 from ordermill.operators import server_logs, tokens
-from ordermill.plans.common import spread
+from ordermill.operators.structure import structure_logs
+from ordermill.operators.templates import mine_templates
+from ordermill.plans.common import gateway_records, spread
 from ordermill.sources.tables import read_table
 
 
@@ -55,3 +60,25 @@ def log_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return tokens.log_level_counts(_logs(spark, base_dir))
+
+
+SYSLOG_LAYOUT = "%{MESSAGESLOG}"
+
+
+def structure_logs_layout(spark: SparkSession, base_dir: str, layout: str = SYSLOG_LAYOUT,
+                          patterns: dict[str, str] | None = None) -> DataFrame:
+    """Shipped lines (one per seq) structured by a user layout; ``matched`` plus typed fields."""
+    lines = server_logs.distinct_lines(_logs(spark, base_dir))
+    return structure_logs(lines, "line", layout, patterns)
+
+
+def log_template_mining(spark: SparkSession, base_dir: str, min_distinct: int = 5) -> DataFrame:
+    """Templates of shipped host lines and gateway lines, with line counts and an example."""
+    hosts = server_logs.distinct_lines(_logs(spark, base_dir)).select(
+        F.lit("server_logs").alias("source"), "seq", "line")
+    gateway = (gateway_records(spark, base_dir, "topic", "partition", "offset", "value")
+               .dropDuplicates(["topic", "partition", "offset"])
+               .select(F.lit("gateway_records").alias("source"),
+                       (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset"))
+                       .alias("seq"), utf8_text(F.col("value")).alias("line")))
+    return mine_templates(hosts.unionByName(gateway), min_distinct=min_distinct)
