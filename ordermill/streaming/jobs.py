@@ -94,7 +94,8 @@ def _window_counts(spark: SparkSession, base_dir: str, length: str, slide: str |
     counts = lines.groupBy(win.alias("w"), "action_name").agg(F.count(F.lit(1)).alias("lines"))
     shaped = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                            "action_name", "lines")
-    return last_per_key(_run(spark, shaped, name), ["window_start", "action_name"])
+    last = last_per_key(_run(spark, shaped, name), ["window_start", "action_name"])
+    return last.select("window_start", "window_end", "action_name", "lines")
 
 
 def action_minute_counts_stream(spark: SparkSession, base_dir: str,
