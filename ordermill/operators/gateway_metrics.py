@@ -77,17 +77,20 @@ def gateway_client_mix(msgs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.count_distinct(client).alias("clients"))
 
 
-def client_sessions(msgs: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Sessions of each client address: requests separated by less than ``gap`` share a session.
+def client_sessions(msgs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions of each client address: a request ``gap_seconds`` or more after the previous one
+    starts a new session.
 
     Uses Spark's session windows, which merge sessions inside each input partition before the
-    shuffle, so a very busy client ships pre-merged sessions rather than all its raw rows.
+    shuffle, so a very busy client ships pre-merged sessions rather than all its raw rows.  A
+    session window extends while the next event is at or before ``last + gap``; with a gap one
+    microsecond short (timestamps have microsecond resolution) an event exactly ``gap_seconds``
+    after the previous one opens a new session.
     """
     req = msgs.where((F.col("flag") == 1) & (F.length("client_ip") > 0)
                      & F.col("create_time").isNotNull())
-    # A new session starts when the gap is reached; session windows merge while the next event is
-    # strictly inside [last, last + gap), which is the same rule.
-    sessions = req.groupBy("client_ip", F.session_window("create_time", gap).alias("s")).agg(
+    window = F.session_window("create_time", f"{gap_seconds * 1_000_000 - 1} microseconds")
+    sessions = req.groupBy("client_ip", window.alias("s")).agg(
         F.min("create_time").alias("session_start"), F.max("create_time").alias("last_request"),
         F.count(F.lit(1)).alias("requests"), F.count_distinct("action_name").alias("actions"))
     return sessions.select("client_ip", "session_start", "last_request", "requests", "actions")

@@ -33,7 +33,7 @@ def _literal_regex(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
 
 
-# Reference SQL (DuckDB) over a view named ``store_day_totals``.
+# Check SQL (DuckDB) over a view named ``store_day_totals``.
 GROUP_KEY_PACK_SQL = """
 SELECT concat_ws('_', coalesce(store_id, ''), coalesce(CAST(order_type AS VARCHAR), ''),
                  coalesce(order_date, '')) AS group_key,

@@ -54,7 +54,7 @@ def hot_store_keys(records: DataFrame, min_share: float = 0.05) -> DataFrame:
     return shared.where(F.col("share") >= F.lit(min_share))
 
 
-# Reference SQL (DuckDB) over a view named ``gateway_records``.
+# Check SQL (DuckDB) over a view named ``gateway_records``.
 PARTITION_OFFSETS_SQL = """
 SELECT topic, partition, min("offset") AS min_offset, max("offset") AS max_offset,
        count(*) AS messages, count(DISTINCT "offset") AS distinct_offsets,

@@ -165,7 +165,7 @@ def store_month_totals(totals: DataFrame) -> DataFrame:
                  F.sum("order_amount").cast("decimal(38,2)").alias("order_amount")))
 
 
-# --- reference SQL (DuckDB) for the order-event queries, over a view named ``order_events`` ------
+# --- check SQL (DuckDB) for the order-event queries, over a view named ``order_events`` ------
 
 _LATEST_SQL = """
   SELECT store_id, order_type, order_date, order_id,

@@ -188,9 +188,9 @@ def gateway_client_mix(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, base_dir, "create_time", "flag", "client_type", "sys_name", "client_ip"))
 
 
-def client_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes") -> DataFrame:
+def client_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 1800) -> DataFrame:
     return gateway_metrics.client_sessions(_messages(
-        spark, base_dir, "create_time", "flag", "client_ip", "action_name"), gap)
+        spark, base_dir, "create_time", "flag", "client_ip", "action_name"), gap_seconds)
 
 
 def blank_or_unmatched(parsed: DataFrame) -> DataFrame:

@@ -174,3 +174,38 @@ def test_regex_runs_once_per_line(spark, data_dir):
     parsed = parse_gateway_logs(lines).where("matched AND flag = 1").select("msg")
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace(line") == 1
+
+
+def test_client_sessions_match(spark, data_dir):
+    rows = _records(data_dir, "odd")
+    seen, per_client = set(), collections.defaultdict(list)
+    for r in rows:
+        pos = (r["topic"], r["partition"], r["offset"])
+        if pos in seen:
+            continue
+        seen.add(pos)
+        line = r["value"].decode("utf-8", "replace") if r["value"] is not None else None
+        f = brute.parse_line(line)
+        if not f or brute.to_int(f["flag"]) != 1 or not f["client_ip"]:
+            continue
+        t = f["create_time"]
+        try:
+            ts = datetime.strptime(t[:19], "%Y-%m-%d" + t[10] + "%H:%M:%S").replace(
+                microsecond=int(t[20:23]) * 1000)
+        except ValueError:
+            continue
+        per_client[f["client_ip"]].append((ts, f["action_name"]))
+    want = set()
+    for ip, events in per_client.items():
+        events.sort()
+        start, last, actions, n = None, None, set(), 0
+        for ts, action in events:
+            if last is not None and (ts - last).total_seconds() >= 1800:
+                want.add((ip, start, last, n, len(actions)))
+                start, actions, n = None, set(), 0
+            start = start or ts
+            last, n = ts, n + 1
+            actions.add(action)
+        want.add((ip, start, last, n, len(actions)))
+    got = {tuple(r) for r in gateway_jobs.client_sessions(spark, f"{data_dir}/odd").collect()}
+    assert got == want

@@ -1,4 +1,4 @@
-"""Order-event queries against reference SQL run by DuckDB on the same tables."""
+"""Order-event queries against check SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql,tables", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, scale, job, sql, tables):
+def test_matches_check_sql(spark, data_dir, scale, job, sql, tables):
     base = f"{data_dir}/{scale}"
     df = job(spark, base)
     assert rows_of(df) == duck_rows(sql, base, tables, df.columns)
