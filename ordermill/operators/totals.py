@@ -17,7 +17,13 @@ AMOUNT_TYPE = "decimal(28,2)"
 
 def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str],
                    values: list[str]) -> DataFrame:
-    """One row per key with ``values`` taken from the row with the greatest ``order_by``."""
+    """One row per key with ``values`` taken from the row with the greatest ``order_by``.
+
+    With one value and one ordering column the aggregate keeps fixed-width buffers and runs as a
+    hash aggregate; composite values or orderings go through structs (sort-based aggregate).
+    """
+    if len(values) == 1 and len(order_by) == 1:
+        return df.groupBy(*keys).agg(F.max_by(values[0], order_by[0]).alias(values[0]))
     order = F.struct(*[F.col(c) for c in order_by])
     latest = F.max_by(F.struct(*[F.col(c) for c in values]), order).alias("_latest")
     return df.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
