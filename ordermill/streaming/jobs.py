@@ -16,7 +16,7 @@ from ordermill.operators.orders import DEFAULT_TZ, classify_messages, local_day
 from ordermill.operators.server_logs import access_log_typed
 from ordermill.session import fresh_dir
 from ordermill.sources.tables import read_table_stream
-from ordermill.streaming.ledger import OUTPUT_SCHEMA, event_versions, running_totals
+from ordermill.streaming.ledger import OUTPUT_SCHEMA, event_versions, ledger_totals
 from ordermill.streaming.runner import (last_per_key, read_batches, run_available,
                                         start_to_batches, wait_until)
 
@@ -39,22 +39,25 @@ def _gateway_lines(spark: SparkSession, base_dir: str, max_files: int | None) ->
 # --- order ledgers -----------------------------------------------------------------------------
 
 def update_emissions_stream(spark: SparkSession, base_dir: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            ledger: str = "map_state") -> DataFrame:
     """Every update row the running totals emitted, with the micro-batch that emitted it."""
     events = read_table_stream(spark, base_dir, "order_events", max_files_per_trigger)
-    return _run(spark, running_totals(event_versions(events)), "update-emissions",
+    return _run(spark, ledger_totals(event_versions(events), None, ledger), "update-emissions",
                 schema=OUTPUT_SCHEMA)
 
 
 def running_order_totals_stream(spark: SparkSession, base_dir: str,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None,
+                                ledger: str = "map_state") -> DataFrame:
     """Exact running daily totals per store and type: the last row each group emitted."""
-    emitted = update_emissions_stream(spark, base_dir, max_files_per_trigger)
+    emitted = update_emissions_stream(spark, base_dir, max_files_per_trigger, ledger)
     return last_per_key(emitted, GROUP_KEYS)
 
 
 def idle_expiry_stream(spark: SparkSession, base_dir: str, timeout_ms: int = 3000,
-                       trigger: str = "1 second", wait_s: float = 300) -> DataFrame:
+                       trigger: str = "1 second", wait_s: float = 300,
+                       ledger: str = "map_state") -> DataFrame:
     """Run the running totals with an idle timeout until every group expired; return the expiry rows.
 
     Each group emits its final totals exactly once with ``expired = true`` and its state is
@@ -63,7 +66,7 @@ def idle_expiry_stream(spark: SparkSession, base_dir: str, timeout_ms: int = 300
     """
     events = read_table_stream(spark, base_dir, "order_events")
     out, ckpt = fresh_dir(spark, "idle-expiry-out"), fresh_dir(spark, "idle-expiry-ckpt")
-    query = start_to_batches(running_totals(event_versions(events), timeout_ms), out, ckpt,
+    query = start_to_batches(ledger_totals(event_versions(events), timeout_ms, ledger), out, ckpt,
                              "update", trigger=trigger)
     try:
         def all_expired() -> bool:

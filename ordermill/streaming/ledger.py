@@ -111,3 +111,19 @@ def gateway_versions(accepted: DataFrame) -> DataFrame:
     return accepted.select(*GROUP_KEYS, "order_id", F.unix_micros("ts").alias("v1"),
                            F.col("partition").cast("bigint").alias("v2"),
                            F.col("offset").alias("v3"), cents(F.col("amount")).alias("cents"))
+
+
+def ledger_totals(versions: DataFrame, timeout_ms: int | None = None,
+                  ledger: str = "map_state") -> DataFrame:
+    """Running group totals with the chosen state layout.
+
+    ``map_state`` (default) keeps one state entry per order, so batches touch only the orders they
+    carry (best for large groups).  ``arrays`` keeps a group's whole ledger in one state value,
+    which is faster for small groups but rewrites the ledger on every update.
+    """
+    if ledger == "arrays":
+        return running_totals(versions, timeout_ms)
+    if ledger == "map_state":
+        from ordermill.streaming.map_ledger import running_totals_map_state
+        return running_totals_map_state(versions, timeout_ms)
+    raise ValueError(f"unknown ledger layout {ledger!r}")

@@ -1,0 +1,94 @@
+"""Per-group ledger with one state entry per order (``transformWithStateInPandas`` + ``MapState``).
+
+Same rules and output as :mod:`ordermill.streaming.ledger`, but a group's orders are separate
+entries of a RocksDB-backed map, and its count and amount total are a small value kept beside
+them.  A micro-batch reads and writes only the orders it carries, so a store with a very large
+day never loads or rewrites its whole ledger, and the state size per entry stays bounded.
+
+Idle expiry uses a processing-time timer per group, moved forward by every batch with input; when
+it fires the group emits its final totals once with ``expired = true`` and its state is cleared.
+Needs the RocksDB state store provider.
+"""
+
+from __future__ import annotations
+
+import sys
+from decimal import Decimal
+from typing import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+from ordermill.streaming.ledger import GROUP_KEYS, LEDGER_INPUT, OUTPUT_SCHEMA
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _row(key, count: int, cents: int, expired: bool) -> pd.DataFrame:
+    return pd.DataFrame({
+        "store_id": [key[0]], "order_type": [int(key[1])], "order_date": [key[2]],
+        "order_count": [int(count)], "order_amount": [Decimal(int(cents)).scaleb(-2)],
+        "expired": [expired]})
+
+
+class OrderLedger(StatefulProcessor):
+    """Keeps the newest version of each order of a group and the group's count and total."""
+
+    def __init__(self, timeout_ms: int | None = None):
+        self.timeout_ms = timeout_ms
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.orders = handle.getMapState("orders", "order_id string",
+                                         "v1 bigint, v2 bigint, v3 bigint, cents bigint")
+        self.totals = handle.getValueState("totals", "orders bigint, cents bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = [f for f in rows if not f.empty]
+        count, total = self.totals.get() if self.totals.exists() else (0, 0)
+        if frames:
+            batch = pd.concat(frames, ignore_index=True)
+            newest = batch.sort_values(["v1", "v2", "v3"]).drop_duplicates("order_id", keep="last")
+            for oid, v1, v2, v3, cents in zip(newest["order_id"], newest["v1"], newest["v2"],
+                                              newest["v3"], newest["cents"]):
+                ver, cents = (int(v1), int(v2), int(v3)), int(cents)
+                old = self.orders.getValue((oid,))
+                if old is not None:
+                    if ver <= (int(old[0]), int(old[1]), int(old[2])):
+                        continue
+                    total += cents - int(old[3])
+                else:
+                    count += 1
+                    total += cents
+                self.orders.updateValue((oid,), (*ver, cents))
+            self.totals.update((int(count), int(total)))
+        if self.timeout_ms:
+            for timer in self.handle.listTimers():
+                self.handle.deleteTimer(timer)
+            now = timerValues.getCurrentProcessingTimeInMs()
+            self.handle.registerTimer(now + int(self.timeout_ms))
+        yield _row(key, count, total, False)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.totals.exists():
+            count, total = self.totals.get()
+            yield _row(key, count, total, True)
+        self.orders.clear()
+        self.totals.clear()
+
+    def close(self) -> None:
+        pass
+
+
+def running_totals_map_state(versions: DataFrame, timeout_ms: int | None = None) -> DataFrame:
+    """Running (count, amount, expired) per group; one state entry per order (see module doc)."""
+    spark = versions.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    return versions.select(*LEDGER_INPUT).groupBy(*GROUP_KEYS).transformWithStateInPandas(
+        statefulProcessor=OrderLedger(timeout_ms), outputStructType=OUTPUT_SCHEMA,
+        outputMode="Update", timeMode="ProcessingTime" if timeout_ms else "None")

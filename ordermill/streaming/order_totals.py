@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.orders import DEFAULT_TZ, accepted_orders, classify_messages, local_day
 from ordermill.sinks.upsert import merge_totals
-from ordermill.streaming.ledger import event_versions, gateway_versions, running_totals
+from ordermill.streaming.ledger import event_versions, gateway_versions, ledger_totals
 
 DAY_MS = 24 * 60 * 60 * 1000
 
@@ -44,12 +44,13 @@ def start_order_totals(records: DataFrame, target_path: str, checkpoint: str,
                        quarantine_path: str | None = None, trigger: str = "5 seconds",
                        idle_timeout_ms: int | None = DAY_MS, tz: str = DEFAULT_TZ,
                        clock_col: str | None = None, available_now: bool = False,
-                       name: str = "order_totals") -> list[StreamingQuery]:
+                       name: str = "order_totals", ledger: str = "map_state") -> list[StreamingQuery]:
     """Start the live totals job on a stream of message records (Kafka columns).
 
     ``clock_col`` names the column used as processing clock by the same-day gate; by default each
     micro-batch's own time is used.  ``idle_timeout_ms`` expires groups without input for that long
     (their final totals are emitted once with ``expired = true``); pass None for bounded replays.
+    ``ledger`` chooses the state layout (see :func:`ordermill.streaming.ledger.ledger_totals`).
     Returns the totals query and, when ``quarantine_path`` is given, the quarantine query.
     """
     if clock_col is None:
@@ -57,7 +58,7 @@ def start_order_totals(records: DataFrame, target_path: str, checkpoint: str,
         clock_col = "_clock"
     classified = classify_messages(records, tz=tz, clock_col=clock_col)
     versions = gateway_versions(accepted_orders(classified))
-    totals = running_totals(versions, idle_timeout_ms)
+    totals = ledger_totals(versions, idle_timeout_ms, ledger)
     queries = [_writer(totals, f"{checkpoint}/totals", name, trigger,
                        available_now).outputMode("update").foreachBatch(_upserter(target_path))
                .start()]
@@ -73,8 +74,9 @@ def start_order_totals(records: DataFrame, target_path: str, checkpoint: str,
 
 def start_event_totals(events: DataFrame, target_path: str, checkpoint: str,
                        trigger: str = "5 seconds", idle_timeout_ms: int | None = DAY_MS,
-                       available_now: bool = False, name: str = "event_totals") -> StreamingQuery:
+                       available_now: bool = False, name: str = "event_totals",
+                       ledger: str = "map_state") -> StreamingQuery:
     """Live totals from the structured order-event channel, merged into the totals table."""
-    totals = running_totals(event_versions(events), idle_timeout_ms)
+    totals = ledger_totals(event_versions(events), idle_timeout_ms, ledger)
     return (_writer(totals, f"{checkpoint}/totals", name, trigger, available_now)
             .outputMode("update").foreachBatch(_upserter(target_path)).start())

@@ -13,7 +13,9 @@ from hypothesis import strategies as st
 from conftest import rows_of
 from ordermill.operators.totals import store_day_order_totals
 from ordermill.sources.tables import ORDER_EVENTS, read_table, read_table_stream
-from ordermill.streaming.ledger import apply_batch, event_versions, running_totals
+import pytest
+
+from ordermill.streaming.ledger import apply_batch, event_versions, ledger_totals
 from ordermill.streaming.runner import (last_per_key, read_batches, run_available,
                                         start_to_batches, wait_until)
 
@@ -58,7 +60,11 @@ def _ev(oid, amount, seq):
     return ("S1", 1, "20240105", oid, Decimal(amount), seq, None)
 
 
-def test_state_sequence(spark):
+LEDGERS = ["map_state", "arrays"]
+
+
+@pytest.mark.parametrize("ledger", LEDGERS)
+def test_state_sequence(spark, ledger):
     # Made-up order versions of one group, in the order they arrive.
     batches = [[_ev("A", 10, 1), _ev("B", 5, 2), _ev("A", 12, 3)],
                [_ev("A", 15, 4), _ev("A", 20, 5), _ev("C", 1, 6)],
@@ -67,7 +73,7 @@ def test_state_sequence(spark):
     folder, out, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("in-", "out-", "ckpt-"))
     _write_batches(spark, batches, folder)
     stream = read_table_stream(spark, folder, "order_events", max_files_per_trigger=1)
-    run_available(start_to_batches(running_totals(event_versions(stream)), out, ckpt,
+    run_available(start_to_batches(ledger_totals(event_versions(stream), None, ledger), out, ckpt,
                                    available_now=True))
     got = sorted((r.batch_id, r.order_count, r.order_amount, r.expired)
                  for r in read_batches(spark, out, OUT).collect())
@@ -75,14 +81,15 @@ def test_state_sequence(spark):
                    (2, 3, Decimal("23.00"), False), (3, 3, Decimal("23.00"), False)]
 
 
-def test_stream_equals_batch(spark, data_dir):
+@pytest.mark.parametrize("ledger", LEDGERS)
+def test_stream_equals_batch(spark, data_dir, ledger):
     base = f"{data_dir}/sf0.01"
     events = read_table(spark, base, "order_events")
     parts = [events.where(f"seq % 3 = {i}").collect() for i in range(3)]
     folder, out, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("in-", "out-", "ckpt-"))
     _write_batches(spark, parts, folder)
     stream = read_table_stream(spark, folder, "order_events", max_files_per_trigger=1)
-    run_available(start_to_batches(running_totals(event_versions(stream)), out, ckpt,
+    run_available(start_to_batches(ledger_totals(event_versions(stream), None, ledger), out, ckpt,
                                    available_now=True))
     emitted = read_batches(spark, out, OUT)
     assert emitted.select("batch_id").distinct().count() == 3
@@ -90,13 +97,14 @@ def test_stream_equals_batch(spark, data_dir):
     assert rows_of(final) == rows_of(store_day_order_totals(events), final.columns)
 
 
-def test_idle_expiry_emits_once_and_drops_state(spark):
+@pytest.mark.parametrize("ledger", LEDGERS)
+def test_idle_expiry_emits_once_and_drops_state(spark, ledger):
     folder, out, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("in-", "out-", "ckpt-"))
     # Made-up events of two groups.
     _write_batches(spark, [[_ev("A", 10, 1), _ev("B", 5, 2),
                             ("S2", 2, "20240105", "X", Decimal(7), 3, None)]], folder)
     stream = read_table_stream(spark, folder, "order_events")
-    query = start_to_batches(running_totals(event_versions(stream), timeout_ms=1000), out, ckpt,
+    query = start_to_batches(ledger_totals(event_versions(stream), 1000, ledger), out, ckpt,
                              trigger="500 milliseconds")
     try:
         def expired():
@@ -117,7 +125,9 @@ def test_idle_expiry_emits_once_and_drops_state(spark):
         assert wait_until(restarted, 120)
     finally:
         query.stop()
-    rows = read_batches(spark, out, OUT).where("expired").collect()
-    first = sorted((r.store_id, r.order_count, r.order_amount) for r in rows)[:2]
-    assert first == [("S1", 2, Decimal("15.00")), ("S2", 1, Decimal("7.00"))]
-    assert sum(1 for r in rows if r.store_id == "S2") == 1
+    rows = [(r.store_id, r.order_count, r.order_amount)
+            for r in read_batches(spark, out, OUT).where("expired").collect()]
+    assert rows.count(("S1", 2, Decimal("15.00"))) == 1
+    assert rows.count(("S2", 1, Decimal("7.00"))) == 1
+    assert all(r in {("S1", 2, Decimal("15.00")), ("S2", 1, Decimal("7.00")),
+                     ("S1", 1, Decimal("4.00"))} for r in rows)
