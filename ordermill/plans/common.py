@@ -15,10 +15,12 @@ def spread(df: DataFrame) -> DataFrame:
     Parsing is CPU-bound; a table stored as a few large row groups would otherwise be parsed by a
     few tasks.  Large inputs already have enough splits and are left alone (no extra shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df          # sessions without RDD access keep the scan as it is
+    return df.repartition(cores) if splits < cores else df
 
 
 def gateway_records(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:

@@ -77,9 +77,10 @@ def order_events_landing(spark: SparkSession, base_dir: str, out_path: str | Non
     write_partitioned(accepted, out_path, "order_date")
     write_quarantine(c.where(F.col("reject_reason").isNotNull()).select(
         *POSITION, "timestamp", "reject_reason", "line"), quarantine_path, tz)
-    landed = spark.read.parquet(out_path)
-    return landed.select("store_id", "order_type", F.col("order_date").cast("string"), "order_id",
-                         "amount", "partition", "seq", "event_time")
+    # The schema names the partition column as text, so day folders are not read as numbers.
+    return spark.read.schema(accepted.schema).parquet(out_path).select(
+        "store_id", "order_type", "order_date", "order_id", "amount", "partition", "seq",
+        "event_time")
 
 
 def gateway_log_landing(spark: SparkSession, base_dir: str, out_path: str | None = None,
@@ -96,8 +97,8 @@ def gateway_log_landing(spark: SparkSession, base_dir: str, out_path: str | None
     unmatched = parsed.where(~F.col("matched") & has_content(F.col("line"))).select(
         *POSITION, "line", F.col("ingest_ts").alias("ts"))
     write_table(unmatched, quarantine_path)
-    landed = spark.read.parquet(out_path)
-    return landed.select(*POSITION, "ts", F.col("log_date").cast("string"), *GATEWAY_FIELDS)
+    return spark.read.schema(matched.schema).parquet(out_path).select(
+        *POSITION, "ts", "log_date", *GATEWAY_FIELDS)
 
 
 def kafka_redelivery_dedup(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:

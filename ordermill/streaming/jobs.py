@@ -211,5 +211,5 @@ def raw_log_landing(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ,
              .option("path", out).option("checkpointLocation", ckpt)
              .trigger(availableNow=True).start())
     run_available(query)
-    return spark.read.parquet(out).select("topic", "partition", "offset", "msg_key", "line", "ts",
-                                          F.col("log_date").cast("string").alias("log_date"))
+    return spark.read.schema(rows.schema).parquet(out).select(
+        "topic", "partition", "offset", "msg_key", "line", "ts", "log_date")
