@@ -77,6 +77,7 @@ def classify(value, ts, tz_hours=8):
         body = json.loads("{" + msg, parse_float=Decimal)
     except ValueError:
         return "bad_json", None, f
+    f = dict(f, body=body)
     data = body.get("data") if isinstance(body, dict) else None
     if not isinstance(data, dict):
         return "no_data", None, f
