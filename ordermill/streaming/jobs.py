@@ -119,8 +119,9 @@ def late_event_drop_stream(spark: SparkSession, base_dir: str, lateness: str = "
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Windowed line counts per action that close windows ``lateness`` after the newest log time.
 
-    Lines whose window has already closed when they arrive are dropped; each window is emitted once,
-    when it closes (append mode).  Counts use the log's own time (``create_time``).
+    The watermark trails the newest ``create_time`` seen by ``lateness``; a line arriving for a
+    window that already closed is dropped, and closed windows leave the state.  Counts update as
+    lines arrive (update mode); the result is the last count of every window.
     """
     lines = _gateway_lines(spark, base_dir, max_files_per_trigger).where(
         F.col("matched") & F.col("create_time").isNotNull())
@@ -130,7 +131,8 @@ def late_event_drop_stream(spark: SparkSession, base_dir: str, lateness: str = "
               .agg(F.count(F.lit(1)).alias("lines")))
     shaped = counts.select(F.col("w.start").alias("window_start"),
                            F.col("w.end").alias("window_end"), "action_name", "lines")
-    return _run(spark, shaped, "late-drop", output_mode="append").drop("batch_id")
+    last = last_per_key(_run(spark, shaped, "late-drop"), ["window_start", "action_name"])
+    return last.select("window_start", "window_end", "action_name", "lines")
 
 
 def store_hourly_orders_stream(spark: SparkSession, base_dir: str,

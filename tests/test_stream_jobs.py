@@ -74,3 +74,25 @@ def test_log_jobs_run_on_odd_rows(spark, data_dir):
                 log_jobs.access_error_paths, log_jobs.syslog_program_counts,
                 log_jobs.log_level_counts):
         assert job(spark, base).count() >= 0
+
+
+def test_late_drop_with_generous_limit_keeps_everything(spark, data_dir):
+    base = f"{data_dir}/odd"
+    lines = parsed_gateway_lines(spark, base).where("matched AND create_time IS NOT NULL")
+    exact = lines.withColumn("t", F.col("create_time").cast("timestamp")).groupBy(
+        F.window("t", "5 minutes").alias("w"), "action_name").agg(
+        F.count(F.lit(1)).alias("lines")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "action_name", "lines")
+    got = stream_jobs.late_event_drop_stream(spark, base, lateness="100000 days")
+    assert rows_of(got) == rows_of(exact)
+
+
+def test_late_drop_never_overcounts(spark, data_dir):
+    base = f"{data_dir}/odd"
+    tight = {(r.window_start, r.action_name): r.lines
+             for r in stream_jobs.late_event_drop_stream(spark, base, lateness="0 seconds").collect()}
+    loose = {(r.window_start, r.action_name): r.lines
+             for r in stream_jobs.late_event_drop_stream(spark, base).collect()}
+    assert all(n <= loose.get(k, 0) for k, n in tight.items())
+    assert sum(tight.values()) <= sum(loose.values())
