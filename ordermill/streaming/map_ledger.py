@@ -49,14 +49,16 @@ class OrderLedger(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         frames = [f for f in rows if not f.empty]
-        count, total = self.totals.get() if self.totals.exists() else (0, 0)
+        known = self.totals.exists()
+        count, total = self.totals.get() if known else (0, 0)
         if frames:
             batch = pd.concat(frames, ignore_index=True)
             newest = batch.sort_values(["v1", "v2", "v3"]).drop_duplicates("order_id", keep="last")
             for oid, v1, v2, v3, cents in zip(newest["order_id"], newest["v1"], newest["v2"],
                                               newest["v3"], newest["cents"]):
                 ver, cents = (int(v1), int(v2), int(v3)), int(cents)
-                old = self.orders.getValue((oid,))
+                # A group without state has no orders yet, so no lookup is needed.
+                old = self.orders.getValue((oid,)) if known else None
                 if old is not None:
                     if ver <= (int(old[0]), int(old[1]), int(old[2])):
                         continue
@@ -67,7 +69,7 @@ class OrderLedger(StatefulProcessor):
                 self.orders.updateValue((oid,), (*ver, cents))
             self.totals.update((int(count), int(total)))
         if self.timeout_ms:
-            for timer in self.handle.listTimers():
+            for timer in (self.handle.listTimers() if known else []):
                 self.handle.deleteTimer(timer)
             now = timerValues.getCurrentProcessingTimeInMs()
             self.handle.registerTimer(now + int(self.timeout_ms))
