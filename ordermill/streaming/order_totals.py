@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.orders import DEFAULT_TZ, accepted_orders, classify_messages, local_day
+from ordermill.session import checkpoint_root
 from ordermill.sinks.upsert import merge_totals
 from ordermill.streaming.ledger import event_versions, gateway_versions, ledger_totals
 
@@ -27,8 +28,13 @@ DAY_MS = 24 * 60 * 60 * 1000
 
 def _upserter(target_path: str):
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_totals(batch.select("store_id", "order_type", "order_date", "order_count",
-                                  "order_amount"), target_path)
+        # The merge reads its input twice; checkpointing the emitted rows (one per touched group)
+        # runs the micro-batch, and its stateful ledger, exactly once.
+        checkpoint_root(batch.sparkSession)
+        rows = batch.select("store_id", "order_type", "order_date", "order_count",
+                            "order_amount").checkpoint(eager=True)
+        if not rows.isEmpty():
+            merge_totals(rows, target_path)
     return upsert
 
 
