@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.text import has_content
 from ordermill.operators import gateway_log, gateway_metrics, order_reports, orders, records
 from ordermill.operators.orders import DEFAULT_TZ, ORDER_ACTIONS
 from ordermill.operators.totals import gateway_order_totals
@@ -191,8 +190,3 @@ def gateway_client_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def client_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 1800) -> DataFrame:
     return gateway_metrics.client_sessions(_messages(
         spark, base_dir, "create_time", "flag", "client_ip", "action_name"), gap_seconds)
-
-
-def blank_or_unmatched(parsed: DataFrame) -> DataFrame:
-    """Non-blank lines that do not match the layout (the structuring quarantine)."""
-    return parsed.where(~F.col("matched") & has_content(F.col("line")))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import re
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 ACTIONS = ("shop.order.postOrder", "shop.order.pushOrder")
