@@ -9,7 +9,7 @@ from ordermill.functions.text import has_content
 from ordermill.operators import records
 from ordermill.operators.gateway_log import log_date
 from ordermill.operators.orders import DEFAULT_TZ, accepted_orders, local_day
-from ordermill.operators.totals import AMOUNT_TYPE, gateway_order_totals
+from ordermill.operators.totals import AMOUNT_TYPE, gateway_order_totals, store_day_order_totals
 from ordermill.plans.common import classified, gateway_records, parsed_gateway_lines
 from ordermill.plans.gateway_jobs import GATEWAY_FIELDS
 from ordermill.session import checkpoint_root, fresh_dir
@@ -108,3 +108,26 @@ def kafka_redelivery_dedup(spark: SparkSession, base_dir: str, out_path: str | N
     return spark.read.parquet(out_path)
 
 
+
+
+def channel_reconcile(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Daily totals of the gateway channel against those of the structured order-event channel.
+
+    Both channels carry the same orders; a key where they disagree points at lost, late or
+    malformed messages in one of them.  One row per (store, type, day) present in either channel
+    where they differ: ``status`` is ``only_gateway``, ``only_events`` or ``differs``.
+    """
+    keys = ["store_id", "order_type", "order_date"]
+    gateway = gateway_order_totals(accepted_orders(classified(spark, base_dir, tz))).select(
+        *keys, F.col("order_count").alias("gateway_count"),
+        F.col("order_amount").alias("gateway_amount"))
+    events = store_day_order_totals(read_table(spark, base_dir, "order_events")).select(
+        *keys, F.col("order_count").alias("events_count"),
+        F.col("order_amount").alias("events_amount"))
+    both = gateway.join(events, keys, "full_outer")
+    status = (F.when(F.col("events_count").isNull(), "only_gateway")
+              .when(F.col("gateway_count").isNull(), "only_events")
+              .when((F.col("gateway_count") != F.col("events_count"))
+                    | (F.col("gateway_amount") != F.col("events_amount")), "differs"))
+    return both.withColumn("status", status).where(F.col("status").isNotNull()).select(
+        *keys, "status", "gateway_count", "gateway_amount", "events_count", "events_amount")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from ordermill.plans import gateway_jobs, sink_jobs
+from ordermill.plans import event_jobs, gateway_jobs, sink_jobs
 from ordermill.sinks.upsert import create_totals_table, read_totals
 from ordermill.sources.messages import read_record_files_stream
 from ordermill.sources.tables import read_table
@@ -49,3 +49,24 @@ def test_live_job_on_record_files(spark, data_dir):
     table = _values(read_totals(spark, target))
     assert all(table[k] == v for k, v in fresh.items())
     assert spark.read.parquet(quarantine).count() == gateway_jobs.order_rejects(spark, base).count()
+
+
+def test_channel_reconcile(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    g = _values(gateway_jobs.order_totals_backfill(spark, base))
+    e = _values(event_jobs.store_day_order_totals(spark, base))
+    want = {}
+    for k in set(g) | set(e):
+        status = "only_events" if k not in g else "only_gateway" if k not in e else \
+            "differs" if g[k] != e[k] else None
+        if status:
+            want[k] = status
+    got = {tuple(r[c] for c in KEYS): r.status
+           for r in sink_jobs.channel_reconcile(spark, base).collect()}
+    assert got == want
+
+
+def test_no_python_before_the_ledger(spark, data_dir):
+    plan = gateway_jobs.order_totals_backfill(spark, f"{data_dir}/odd")._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
