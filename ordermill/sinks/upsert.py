@@ -56,9 +56,14 @@ def merge_totals(updates: DataFrame, path: str) -> None:
                                        F.col("_amount").alias("order_amount"),
                                        now.alias("updated_at")), path)
         return
-    days = new.select("order_date").distinct()
-    # Only the touched days are read (dynamic partition pruning on the partition column).
-    old = read_totals(spark, path).join(days, "order_date", "left_semi")
+    # The distinct days of the new rows (a few values per batch) become a literal filter, so only
+    # those partitions of the table are listed and read, however large the table grows.
+    days = [r[0] for r in new.select("order_date").distinct().collect()]
+    day = F.col("order_date")
+    keep = day.isin([d for d in days if d is not None])
+    if None in days:
+        keep = keep | day.isNull()
+    old = read_totals(spark, path).where(keep)
     joined = old.join(new, KEYS, "full_outer")
     changed = (F.col("order_count").isNull() | (F.col("order_count") != F.col("_count"))
                | (F.col("order_amount") != F.col("_amount")))
