@@ -19,46 +19,57 @@ def _logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def access_log_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Common-format access log records, fields as written."""
     return server_logs.access_log_table(_logs(spark, base_dir))
 
 
 def combined_access_log_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Combined-format access log records (adds referrer and agent)."""
     return server_logs.combined_access_log_table(_logs(spark, base_dir))
 
 
 def access_log_typed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Access records with typed time, HTTP version, status and bytes."""
     return server_logs.access_log_typed(_logs(spark, base_dir))
 
 
 def access_status_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests and bytes per host, UTC hour and status class."""
     return server_logs.access_status_by_hour(access_log_typed(spark, base_dir))
 
 
 def access_top_paths(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most requested paths per local day."""
     return server_logs.access_top_paths(access_log_typed(spark, base_dir), k)
 
 
 def access_bytes_per_client(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per client address: requests, bytes, distinct paths, first and last seen."""
     return server_logs.access_bytes_per_client(access_log_typed(spark, base_dir))
 
 
 def access_error_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paths answered with 5xx: requests, distinct clients, first and last seen."""
     return server_logs.access_error_paths(access_log_typed(spark, base_dir))
 
 
 def syslog_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """BSD syslog records: time text, facility, priority, host, program, pid, message."""
     return server_logs.syslog_table(_logs(spark, base_dir))
 
 
 def syslog_program_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Syslog messages per host and program, with pid counts."""
     return server_logs.syslog_program_counts(syslog_table(spark, base_dir))
 
 
 def log_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every IPv4 address, UUID, MAC address and log-level word, with its position."""
     return tokens.extract_tokens(_logs(spark, base_dir))
 
 
 def log_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-level words per host: occurrences and distinct lines."""
     return tokens.log_level_counts(_logs(spark, base_dir))
 
 
