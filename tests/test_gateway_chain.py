@@ -209,3 +209,25 @@ def test_client_sessions_match(spark, data_dir):
         want.add((ip, start, last, n, len(actions)))
     got = {tuple(r) for r in gateway_jobs.client_sessions(spark, f"{data_dir}/odd").collect()}
     assert got == want
+
+
+def test_gateway_log_json_matches(spark, data_dir):
+    names = ["createTime", "level", "className", "methodName", "thread", "msg", "clientType", "step",
+             "flag", "ip", "clientIp", "costTime", "isErr", "errName", "logId", "sysName",
+             "actionName", "apiName", "platformKey"]
+    numbers = {"clientType", "step", "flag", "costTime"}
+    got = collections.Counter()
+    for r in gateway_jobs.gateway_log_json(spark, f"{data_dir}/odd").collect():
+        parsed = json.loads(r.log_json) if r.log_json is not None else None
+        got[(r.partition, r.offset, None if parsed is None else json.dumps(
+            {k: (float(v) if k in numbers else v) for k, v in parsed.items()}, sort_keys=True))] += 1
+    want = collections.Counter()
+    for r in _records(data_dir, "odd"):
+        line = r["value"].decode("utf-8", "replace") if r["value"] is not None else None
+        f = brute.parse_line(line)
+        value = None
+        if f is not None:
+            value = json.dumps({n: (float(f[k]) if n in numbers else f[k])
+                                for n, k in zip(names, brute.NAMES)}, sort_keys=True)
+        want[(r["partition"], r["offset"], value)] += 1
+    assert got == want
