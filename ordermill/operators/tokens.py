@@ -2,12 +2,12 @@
 
 Each kind is scanned left to right without overlap.  Tokens come from ``regexp_extract_all`` and
 their positions from ``split`` on the same pattern: the pieces between matches are the gaps, so the
-i-th token starts after the first i gaps and i-1 tokens.  Both are linear in the line length.
+i-th token starts after the first i gaps and i-1 tokens.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.server_logs import distinct_lines
@@ -28,35 +28,41 @@ TOKEN_PATTERNS = {
 }
 
 
-def _occurrences(line: Column, pattern: str) -> Column:
-    """Array of (pos, token) structs for every non-overlapping match, left to right."""
+def _pieces(line: Column, pattern: str) -> Column:
+    """Array of (gap, token) lengths and texts for every non-overlapping match, left to right.
+
+    ``split`` on the same pattern yields the text between matches, so the i-th gap is the text just
+    before the i-th token.
+    """
     tokens = F.regexp_extract_all(line, F.lit(pattern), 0)
-    gaps = F.split(line, pattern, -1)
-    lengths = F.transform(F.arrays_zip(F.slice(gaps, 1, F.size(tokens)).alias("g"),
-                                       tokens.alias("t")),
-                          lambda z: F.struct(F.length(z["g"]).alias("g"), F.length(z["t"]).alias("t")))
-    # pos_i = 1 + sum_{j<i}(gap_j + tok_j) + gap_i
-    positions = F.transform(lengths, lambda z, i: F.aggregate(
-        F.slice(lengths, 1, i), F.lit(0), lambda acc, y: acc + y["g"] + y["t"]) + z["g"] + 1)
-    return F.arrays_zip(positions.alias("pos"), tokens.alias("token"))
+    gaps = F.slice(F.split(line, pattern, -1), 1, F.size(tokens))
+    return F.arrays_zip(gaps.alias("gap"), tokens.alias("token"))
 
 
 def extract_tokens(logs: DataFrame, kinds: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """One row per token occurrence: ``seq, kind, pos`` (1-based character position), ``token``.
 
-    ``keep`` names extra input columns to carry along (for example ``host``).
+    ``keep`` names extra input columns to carry along (for example ``host``).  Positions are a
+    running sum of gap and token lengths over a window per line and kind; the lines are already
+    hash-partitioned by ``seq`` (de-duplication), so the window needs no further shuffle and its cost
+    is linear in the number of tokens of a line.
     """
     kinds = kinds or list(TOKEN_PATTERNS)
     keep = keep or []
     lines = distinct_lines(logs)
     found = F.array(*[F.struct(F.lit(k).alias("kind"),
-                               _occurrences(F.col("line"), TOKEN_PATTERNS[k]).alias("hits"))
+                               _pieces(F.col("line"), TOKEN_PATTERNS[k]).alias("hits"))
                       for k in kinds])
     per_kind = lines.select("seq", *keep, F.explode(found).alias("k"))
     hits = per_kind.select("seq", *keep, F.col("k.kind").alias("kind"),
-                           F.explode(F.col("k.hits")).alias("h"))
-    return hits.select("seq", *keep, "kind", F.col("h.pos").cast("int").alias("pos"),
-                       F.col("h.token").alias("token"))
+                           F.posexplode(F.col("k.hits")).alias("i", "h"))
+    sized = hits.select("seq", *keep, "kind", "i", F.length("h.gap").alias("g"),
+                        F.col("h.token").alias("token"))
+    before = Window.partitionBy("seq", "kind").orderBy("i").rowsBetween(
+        Window.unboundedPreceding, -1)
+    consumed = F.coalesce(F.sum(F.col("g") + F.length("token")).over(before), F.lit(0))
+    return sized.select("seq", *keep, "kind", (consumed + F.col("g") + 1).cast("int").alias("pos"),
+                        "token")
 
 
 def log_level_counts(logs: DataFrame) -> DataFrame:
