@@ -162,3 +162,25 @@ def payload_object_check(classified: DataFrame) -> DataFrame:
     """Valid order bodies whose ``data`` member is a JSON object, with both action names."""
     kept = classified.where(F.col("payload").isNotNull() & is_object(member(F.col("payload"), "$.data")))
     return kept.select("topic", "partition", "offset", "action_name", "body_action")
+
+
+def with_ingest_time(df: DataFrame, clock: Column | None = None, out: str = "ingest_ts") -> DataFrame:
+    """Stamp every row with the processing clock: the micro-batch time by default, or a given
+    column for backfills and tests."""
+    return df.withColumn(out, clock if clock is not None else F.current_timestamp())
+
+
+def extract_payload(df: DataFrame, msg_col: str = "msg", out: str = "payload") -> DataFrame:
+    """Parse the JSON body embedded in a request message into a VARIANT column (null if the body
+    is not exactly one valid JSON value).  The parse runs once per row."""
+    wrapped = materialize(df, _wrapped=parse_wrapped_json(body_text(F.col(msg_col))))
+    return wrapped.withColumn(out, single_value(F.col("_wrapped"))).drop("_wrapped")
+
+
+def keep_same_day(df: DataFrame, date_col: str = "order_date", clock_col: str = "ts",
+                  tz: str = DEFAULT_TZ) -> DataFrame:
+    """Keep rows whose ``yyyyMMdd`` date equals the calendar day of the clock in zone ``tz``.
+
+    Late and early rows are dropped alike, with no grace at midnight; the comparison is on text.
+    """
+    return df.where(F.col(date_col) == local_day(F.col(clock_col), tz))

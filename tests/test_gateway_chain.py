@@ -231,3 +231,20 @@ def test_gateway_log_json_matches(spark, data_dir):
                                 for n, k in zip(names, brute.NAMES)}, sort_keys=True)
         want[(r["partition"], r["offset"], value)] += 1
     assert got == want
+
+
+def test_composable_steps_agree_with_the_chain(spark, data_dir):
+    from ordermill.operators.orders import extract_payload, keep_same_day, with_ingest_time
+
+    base = f"{data_dir}/odd"
+    normalized = gateway_jobs.normalized_orders(spark, base)
+    kept = keep_same_day(normalized).select("partition", "offset").collect()
+    accepted = gateway_jobs.same_day_orders(spark, base).select("partition", "offset").collect()
+    assert collections.Counter(map(tuple, kept)) == collections.Counter(map(tuple, accepted))
+    requests = gateway_jobs.action_allow_list(spark, base)
+    parsed = extract_payload(requests).select("partition", "offset",
+                                              F.col("payload").isNotNull().alias("valid"))
+    assert collections.Counter(map(tuple, parsed.collect())) == collections.Counter(
+        map(tuple, gateway_jobs.order_payloads(spark, base).select("partition", "offset", "valid")
+            .collect()))
+    assert "ingest_ts" in with_ingest_time(requests).columns
