@@ -18,7 +18,7 @@ from ordermill.session import fresh_dir
 from ordermill.sources.tables import read_table_stream
 from ordermill.streaming.ledger import OUTPUT_SCHEMA, event_versions, ledger_totals
 from ordermill.streaming.runner import (last_per_key, read_batches, run_available,
-                                        start_to_batches, wait_until)
+                                        start_to_batches, state_partitions, wait_until)
 
 GROUP_KEYS = ["store_id", "order_type", "order_date"]
 
@@ -174,9 +174,10 @@ def reject_reason_stream(spark: SparkSession, base_dir: str, tz: str = DEFAULT_T
     rejects = classified.where(F.col("reject_reason").isNotNull()).select(
         "topic", "partition", "offset", "reject_reason", "line",
         local_day(F.col("timestamp"), tz).alias("log_date"))
-    qquery = (rejects.writeStream.outputMode("append").format("parquet")
-              .option("path", quarantine).option("checkpointLocation", qckpt)
-              .partitionBy("log_date").trigger(availableNow=True).start())
+    with state_partitions(spark, None):
+        qquery = (rejects.writeStream.outputMode("append").format("parquet")
+                  .option("path", quarantine).option("checkpointLocation", qckpt)
+                  .partitionBy("log_date").trigger(availableNow=True).start())
     result = last_per_key(_run(spark, counts, "reject-counts"), ["outcome"])
     run_available(qquery)
     return result
@@ -189,9 +190,10 @@ def order_events_stream_dedup(spark: SparkSession, base_dir: str,
     """Append each distinct event (by seq) once to a table; a restart adds no duplicate."""
     events = read_table_stream(spark, base_dir, "order_events", max_files_per_trigger)
     out, ckpt = fresh_dir(spark, "events-dedup"), fresh_dir(spark, "events-dedup-ckpt")
-    query = (events.dropDuplicates(["seq"]).writeStream.format("parquet").outputMode("append")
-             .option("path", out).option("checkpointLocation", ckpt)
-             .trigger(availableNow=True).start())
+    with state_partitions(spark, None):
+        query = (events.dropDuplicates(["seq"]).writeStream.format("parquet").outputMode("append")
+                 .option("path", out).option("checkpointLocation", ckpt)
+                 .trigger(availableNow=True).start())
     run_available(query)
     return spark.read.schema(events.schema).parquet(out)
 
@@ -209,9 +211,10 @@ def raw_log_landing(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ,
         utf8_text(F.col("value")).alias("line"), F.col("timestamp").alias("ts"),
         local_day(F.col("timestamp"), tz).alias("log_date"))
     out, ckpt = fresh_dir(spark, "raw-landing"), fresh_dir(spark, "raw-landing-ckpt")
-    query = (rows.writeStream.format("parquet").outputMode("append").partitionBy("log_date")
-             .option("path", out).option("checkpointLocation", ckpt)
-             .trigger(availableNow=True).start())
+    with state_partitions(spark, None):
+        query = (rows.writeStream.format("parquet").outputMode("append").partitionBy("log_date")
+                 .option("path", out).option("checkpointLocation", ckpt)
+                 .trigger(availableNow=True).start())
     run_available(query)
     return spark.read.schema(rows.schema).parquet(out).select(
         "topic", "partition", "offset", "msg_key", "line", "ts", "log_date")

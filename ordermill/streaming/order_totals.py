@@ -22,6 +22,7 @@ from ordermill.operators.orders import DEFAULT_TZ, accepted_orders, classify_mes
 from ordermill.session import checkpoint_root
 from ordermill.sinks.upsert import merge_totals
 from ordermill.streaming.ledger import event_versions, gateway_versions, ledger_totals
+from ordermill.streaming.runner import state_partitions
 
 DAY_MS = 24 * 60 * 60 * 1000
 
@@ -50,13 +51,15 @@ def start_order_totals(records: DataFrame, target_path: str, checkpoint: str,
                        quarantine_path: str | None = None, trigger: str = "5 seconds",
                        idle_timeout_ms: int | None = DAY_MS, tz: str = DEFAULT_TZ,
                        clock_col: str | None = None, available_now: bool = False,
-                       name: str = "order_totals", ledger: str = "map_state") -> list[StreamingQuery]:
+                       name: str = "order_totals", ledger: str = "map_state",
+                       partitions: int | None = None) -> list[StreamingQuery]:
     """Start the live totals job on a stream of message records (Kafka columns).
 
     ``clock_col`` names the column used as processing clock by the same-day gate; by default each
     micro-batch's own time is used.  ``idle_timeout_ms`` expires groups without input for that long
     (their final totals are emitted once with ``expired = true``); pass None for bounded replays.
-    ``ledger`` chooses the state layout (see :func:`ordermill.streaming.ledger.ledger_totals`).
+    ``ledger`` chooses the state layout (see :func:`ordermill.streaming.ledger.ledger_totals`) and
+    ``partitions`` the number of state partitions (default: the core count; fixed at first start).
     Returns the totals query and, when ``quarantine_path`` is given, the quarantine query.
     """
     if clock_col is None:
@@ -65,9 +68,9 @@ def start_order_totals(records: DataFrame, target_path: str, checkpoint: str,
     classified = classify_messages(records, tz=tz, clock_col=clock_col)
     versions = gateway_versions(accepted_orders(classified))
     totals = ledger_totals(versions, idle_timeout_ms, ledger)
-    queries = [_writer(totals, f"{checkpoint}/totals", name, trigger,
-                       available_now).outputMode("update").foreachBatch(_upserter(target_path))
-               .start()]
+    with state_partitions(records.sparkSession, partitions):
+        queries = [_writer(totals, f"{checkpoint}/totals", name, trigger, available_now)
+                   .outputMode("update").foreachBatch(_upserter(target_path)).start()]
     if quarantine_path:
         rejects = classified.where(F.col("reject_reason").isNotNull()).select(
             "topic", "partition", "offset", "reject_reason", "line",
@@ -81,8 +84,9 @@ def start_order_totals(records: DataFrame, target_path: str, checkpoint: str,
 def start_event_totals(events: DataFrame, target_path: str, checkpoint: str,
                        trigger: str = "5 seconds", idle_timeout_ms: int | None = DAY_MS,
                        available_now: bool = False, name: str = "event_totals",
-                       ledger: str = "map_state") -> StreamingQuery:
+                       ledger: str = "map_state", partitions: int | None = None) -> StreamingQuery:
     """Live totals from the structured order-event channel, merged into the totals table."""
     totals = ledger_totals(event_versions(events), idle_timeout_ms, ledger)
-    return (_writer(totals, f"{checkpoint}/totals", name, trigger, available_now)
-            .outputMode("update").foreachBatch(_upserter(target_path)).start())
+    with state_partitions(events.sparkSession, partitions):
+        return (_writer(totals, f"{checkpoint}/totals", name, trigger, available_now)
+                .outputMode("update").foreachBatch(_upserter(target_path)).start())

@@ -7,12 +7,29 @@ batch replayed after a failure replaces its own earlier attempt instead of addin
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stateful query with ``partitions`` state partitions (default: the core count).
+
+    A stateful query keeps the shuffle partition count it started with (it is stored in the
+    checkpoint), so the session setting only matters while ``start()`` runs and is put back after.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def batch_writer(out_path: str):
     """A ``foreachBatch`` function writing each batch to ``out_path/batch_id=<n>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -22,8 +39,12 @@ def batch_writer(out_path: str):
 
 def start_to_batches(stream: DataFrame, out_path: str, checkpoint: str, output_mode: str = "update",
                      trigger: str | None = None, available_now: bool = False,
-                     query_name: str | None = None) -> StreamingQuery:
-    """Start ``stream`` writing every emitted batch under ``out_path``."""
+                     query_name: str | None = None,
+                     partitions: int | None = None) -> StreamingQuery:
+    """Start ``stream`` writing every emitted batch under ``out_path``.
+
+    ``partitions`` is the number of state partitions (default: the core count).
+    """
     writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(out_path)))
     if query_name:
@@ -32,7 +53,8 @@ def start_to_batches(stream: DataFrame, out_path: str, checkpoint: str, output_m
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.start()
 
 
 def read_batches(spark: SparkSession, out_path: str, schema: str | None = None) -> DataFrame:
