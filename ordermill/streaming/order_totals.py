@@ -14,12 +14,13 @@ leaves the table unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.orders import DEFAULT_TZ, accepted_orders, classify_messages, local_day
 from ordermill.session import checkpoint_root
+from ordermill.sources.messages import read_log_stream
 from ordermill.sinks.upsert import merge_totals
 from ordermill.streaming.ledger import event_versions, gateway_versions, ledger_totals
 from ordermill.streaming.runner import state_partitions
@@ -90,3 +91,19 @@ def start_event_totals(events: DataFrame, target_path: str, checkpoint: str,
     with state_partitions(events.sparkSession, partitions):
         return (_writer(totals, f"{checkpoint}/totals", name, trigger, available_now)
                 .outputMode("update").foreachBatch(_upserter(target_path)).start())
+
+
+def run_order_totals(spark: SparkSession, topic: str, bootstrap_servers: str, checkpoint: str, target_path: str,
+                     quarantine_path: str | None = None, trigger: str = "5 seconds",
+                     idle_timeout_ms: int | None = DAY_MS, tz: str = DEFAULT_TZ,
+                     starting_offsets: str = "latest",
+                     max_offsets_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """The live job from a Kafka topic: subscribe, extract, keep ledgers, upsert every trigger.
+
+    The processing clock is each micro-batch's own time.  Returns the running queries (totals and,
+    with ``quarantine_path``, quarantine); the caller waits on them.
+    """
+    records = read_log_stream(spark, topic, bootstrap_servers, starting_offsets,
+                              max_offsets_per_trigger)
+    return start_order_totals(records, target_path, checkpoint, quarantine_path, trigger,
+                              idle_timeout_ms, tz)
