@@ -1,8 +1,9 @@
 """A catalogue of named text patterns and a compiler from layouts to one Java regex.
 
 A layout mixes literal regex text with references: ``%{NAME}`` (match only), ``%{NAME:field}``
-(capture as text) and ``%{NAME:field:type}`` (capture and convert: int, long, float, double,
-boolean), plus raw named groups ``(?<field>...)``.  Patterns may reference other patterns.  Java
+(capture as text), ``%{NAME:field:type}`` (capture and convert: int, long, float, double,
+boolean) and ``%{NAME:field;type;format}`` (also ``timestamp`` or ``date`` parsed with a
+datetime pattern), plus raw named groups ``(?<field>...)``.  Patterns may reference other patterns.  Java
 rejects repeated group names and names with ``_``, so captures become numbered groups and the
 compiler returns the field list in group order.  A capture named ``UNWANTED`` produces no field.
 
@@ -116,7 +117,7 @@ PATTERNS: dict[str, str] = {
 TYPES = {"int": "int", "long": "bigint", "float": "float", "double": "double",
          "boolean": "boolean", "string": "string"}
 
-_REF = re.compile(r"%\{(\w+)(?::([\w@.\[\]-]+))?(?::(\w+))?\}")
+_REF = re.compile(r"%\{(\w+)(?::([\w@.\[\]-]+))?(?:[:;](\w+))?(?:;([^}]*))?\}")
 _NAMED_GROUP = re.compile(r"\(\?<([A-Za-z][A-Za-z0-9_]*)>")
 
 
@@ -158,18 +159,22 @@ def compile_layout(layout: str, patterns: dict[str, str] | None = None,
             out.append(text[pos:m.start()])
             pos = m.end()
             if m.group(0).startswith("(?<"):
-                field = m.group(4)
+                field = m.group(5)
                 if field == "UNWANTED":
                     out.append("(?:")
                 else:
                     fields.append((field, "string"))
                     out.append("(")
                 continue
-            name, field, kind = m.group(1), m.group(2), m.group(3)
+            name, field, kind, fmt = m.group(1), m.group(2), m.group(3), m.group(4)
             if name not in catalogue:
                 raise KeyError(f"unknown pattern {name}")
             if field and field != "UNWANTED":
-                fields.append((field, TYPES.get((kind or "string").lower(), "string")))
+                kind = (kind or "string").lower()
+                if kind in ("timestamp", "date") and fmt:
+                    fields.append((field, f"{kind};{fmt}"))
+                else:
+                    fields.append((field, TYPES.get(kind, "string")))
                 out.append("(" + expand(catalogue[name], depth + 1) + ")")
             else:
                 out.append("(?:" + expand(catalogue[name], depth + 1) + ")")

@@ -25,7 +25,14 @@ def structure_logs(df: DataFrame, col: str, layout: str, patterns: dict[str, str
     for i, (name, kind) in enumerate(spec):
         value = F.get(caps, i)
         value = F.when(F.length(value) > 0, value)
-        typed = value if kind == "string" else value.try_cast(kind)
+        if kind == "string":
+            typed = value
+        elif ";" in kind:
+            target, fmt = kind.split(";", 1)
+            typed = F.try_to_timestamp(value, F.lit(fmt))
+            typed = typed.cast("date") if target == "date" else typed
+        else:
+            typed = value.try_cast(kind)
         out[name] = typed if name not in out else F.coalesce(out[name], typed)
     wanted = fields or list(out)
     return staged.select(*df.columns, caps.isNotNull().alias("matched"),

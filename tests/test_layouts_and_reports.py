@@ -104,3 +104,15 @@ def test_revenue_anomalies_match_pandas(spark):
                 abs(row.r - others.mean()) / others.std(ddof=0) >= 3:
             flagged.add(row.d)
     assert got == flagged == {"20240129"}
+
+
+def test_typed_dates_in_layouts(spark):
+    # Made-up access line.
+    df = spark.createDataFrame([('192.0.2.8 - u8 [05/Jan/2024:12:00:01 +0000] "GET / HTTP/1.1" 200 5',)],
+                               "line string")
+    out = structure_logs(df, "line", r"\[%{HTTPDATE:when;timestamp;dd/MMM/yyyy:HH:mm:ss Z}\] "
+                                     r"\"%{WORD:verb} %{NOTSPACE:path}")
+    row = out.first()
+    assert row.matched and row.verb == "GET" and row.path == "/"
+    assert out.schema["when"].dataType.simpleString() == "timestamp"
+    assert row.when is not None
