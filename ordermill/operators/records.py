@@ -43,14 +43,15 @@ def key_partition_consistency(records: DataFrame) -> DataFrame:
 def hot_store_keys(records: DataFrame, min_share: float = 0.05) -> DataFrame:
     """Keys whose share of all distinct messages (null keys in the total) is at least ``min_share``.
 
-    The total is a scalar subquery, computed once and used as a constant.
+    Messages are counted per key once (the null key is a group too); the total is a scalar
+    subquery over those counts, so both read the same aggregate.
     """
     distinct = dedup_redeliveries(records.select(*POSITION, "key"))
-    total = distinct.select(F.count(F.lit(1))).scalar()
-    per_key = (distinct.where(F.col("key").isNotNull())
-               .groupBy(utf8_text(F.col("key")).alias("store_key"))
-               .agg(F.count(F.lit(1)).alias("messages")))
-    shared = per_key.withColumn("share", F.col("messages").cast("double") / total)
+    per_key = distinct.groupBy(utf8_text(F.col("key")).alias("store_key")).agg(
+        F.count(F.lit(1)).alias("messages"))
+    total = per_key.select(F.sum("messages")).scalar()
+    shared = per_key.where(F.col("store_key").isNotNull()).withColumn(
+        "share", F.col("messages").cast("double") / total)
     return shared.where(F.col("share") >= F.lit(min_share))
 
 
