@@ -120,7 +120,9 @@ def late_event_drop_stream(spark: SparkSession, base_dir: str, lateness: str = "
     """Windowed line counts per action that close windows ``lateness`` after the newest log time.
 
     The watermark trails the newest ``create_time`` seen by ``lateness``; a line arriving for a
-    window that already closed is dropped, and closed windows leave the state.  Counts update as
+    window that already closed is dropped, and closed windows leave the state.  Spark filters late
+    lines with the watermark reached one micro-batch earlier, so a line is dropped once its window
+    closed before the previous batch.  Counts update as
     lines arrive (update mode); the result is the last count of every window.
     """
     lines = _gateway_lines(spark, base_dir, max_files_per_trigger).where(

@@ -96,3 +96,32 @@ def test_late_drop_never_overcounts(spark, data_dir):
              for r in stream_jobs.late_event_drop_stream(spark, base).collect()}
     assert all(n <= loose.get(k, 0) for k, n in tight.items())
     assert sum(tight.values()) <= sum(loose.values())
+
+
+def test_late_line_is_dropped_after_its_window_closed(spark):
+    import os
+    from datetime import datetime
+
+    from ordermill.sources.tables import GATEWAY_RECORDS
+
+    def line(ts):
+        # Made-up gateway line.
+        return (f"[{ts}] [INFO] [c] [m] [t] [hello] [0] [1] [1] [10.0.0.1] [192.0.2.1] [5] [false] "
+                f"[] [id] [gw] [shop.store.query] [api] []").encode()
+
+    folder = tempfile.mkdtemp(prefix="late-")
+    # Spark filters late lines with the watermark of the batch before, so the late line comes in
+    # the third batch, after the watermark (12:21) has been in force for a whole batch.
+    batches = [["2024-01-05 12:30:00.000", "2024-01-05 12:31:00.000"],
+               ["2024-01-05 12:32:00.000"],
+               ["2024-01-05 12:00:00.000", "2024-01-05 12:33:00.000"]]
+    for i, times in enumerate(batches):
+        rows = [(None, line(t), "gateway-log", 0, i * 10 + j, datetime(2024, 1, 5, 4), 0)
+                for j, t in enumerate(times)]
+        staging = tempfile.mkdtemp(prefix="stage-")
+        spark.createDataFrame(rows, GATEWAY_RECORDS).coalesce(1).write.mode("overwrite").parquet(staging)
+        part = [n for n in os.listdir(staging) if n.endswith(".parquet")][0]
+        os.rename(os.path.join(staging, part), os.path.join(folder, f"gateway_records-{i}.parquet"))
+    got = {r.window_start: r.lines for r in stream_jobs.late_event_drop_stream(
+        spark, folder, lateness="10 minutes", max_files_per_trigger=1).collect()}
+    assert got == {datetime(2024, 1, 5, 12, 30): 4}
