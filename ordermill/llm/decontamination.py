@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.shared import pin
+from ordermill.llm.shared import broadcast_if_small, pin
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Between words: all of ASCII but digits and letters.
 NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-BROADCAST_ROWS = 200_000
 
 
 def words_of(text: Column) -> Column:
@@ -70,11 +69,6 @@ def _fingerprints(rows: DataFrame, sizes: dict[int, int], *keep: str) -> DataFra
     return rows.select(*keep, F.explode(F.concat(*kept)).alias("fingerprint"))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Broadcast a pinned table of few rows; leave a larger one to a shuffled join."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text", window: int = 13, gram: int = 6) -> DataFrame:
     """Per document: ``id``, ``n_words``, ``n_hit`` (words inside any occurrence of a window) and
@@ -102,10 +96,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     for n, g in sizes.items():
         own = _fingerprints(items.where(size == n), {n: g})
         known = own if known is None else known.union(own)
-    known = _small(pin(known.distinct()))
+    known = broadcast_if_small(pin(known.distinct()))
 
     hits = _fingerprints(_with_words(rows, "body", "id"), sizes, "id").join(known, "fingerprint")
-    suspects = _small(pin(hits.groupBy("id").agg(F.collect_set("fingerprint").alias("hits"))))
+    suspects = broadcast_if_small(pin(hits.groupBy("id").agg(F.collect_set("fingerprint").alias("hits"))))
     near = _with_words(rows.join(suspects, "id"), "body", "id", "hits")
     spans = None
     for n, g in sizes.items():                 # windows that hold a hit: up to n - g words before it
@@ -119,7 +113,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         spans = own if spans is None else spans.union(own)
     covered = F.flatten(F.transform(F.collect_set(F.struct("start", "size")),
                                     lambda s: F.sequence(s["start"], s["start"] + s["size"] - 1)))
-    found = pin(spans.join(_small(windows), ["size", "window"]).groupBy("id").agg(
+    found = pin(spans.join(broadcast_if_small(windows), ["size", "window"]).groupBy("id").agg(
         F.size(F.array_distinct(covered)).cast("bigint").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items")))
     return counted.join(found, "id", "left").select(
         "id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),

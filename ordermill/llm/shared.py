@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.session import checkpoint_root
 
@@ -17,6 +18,11 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """Broadcast a pinned table of at most ``rows`` narrow rows; leave a larger one to a shuffled join."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a folder with one ``<name>.parquet`` per table."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.shared import pin
+from ordermill.llm.shared import broadcast_if_small, pin
 
 SECTIONS, ROUNDS = 16, 6                      # 16 ** -6: the exponent's precision
 
@@ -58,9 +58,9 @@ def mixing_exponent(totals: DataFrame, target_entropy: float | None, max_repeats
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 target_entropy: float | None = 0.95, max_repeats: float = 4.0, budget_tokens: int | None = None,
-                block_docs: int = 10_000, seed: int = 0) -> DataFrame:
+                block_docs: int = 2_000, seed: int = 0) -> DataFrame:
     """Per document: ``id``, ``source``, ``n_tokens`` (words), the source's ``weight``, ``uses`` (how
-    often it is read) and ``slots``, its places in [0, 1) of the run; reading by slot mixes the
+    often it is read) and ``slots``, its places in [0, 1] of the run; reading by slot mixes the
     sources by weight throughout.
 
     budget_tokens: length of the run; by default long enough to read every document at least once.
@@ -90,8 +90,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                .select("source", "weight", "passes", "whole", ((F.col("passes") - F.col("whole")) * F.col("tokens")).alias("rest"),
                        F.ceil(F.col("docs") / block_docs).cast("int").alias("blocks")))
 
-    last = sized.join(plan, "source").withColumn("place", _place(F.col("whole"), seed))
-    last = last.withColumn("block", F.floor(F.col("place") * F.col("blocks")).cast("int"))
+    last = sized.join(broadcast_if_small(plan), "source").withColumn("place", _place(F.col("whole"), seed))
+    last = last.withColumn("block", F.floor(F.col("place") * F.col("blocks")).cast("int")).repartition("source", "block")
     blocks = last.groupBy("source", "block").agg(F.sum("n_tokens").alias("held"))
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("source", "block", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
@@ -99,6 +99,6 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     read = F.col("before") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))
     uses = F.col("whole") + F.when(read < F.col("rest"), 1).otherwise(0)
     dealt = last.join(pin(blocks), ["source", "block"]).withColumn("uses", uses)
-    slots = F.when(F.col("uses") > 0, F.transform(F.sequence(F.lit(0), F.col("uses") - 1), lambda run: (
-        run + _place(run, seed)) / F.greatest("passes", F.lit(1e-9)))).otherwise(F.lit([]).cast("array<double>"))
+    slots = F.when(F.col("uses") > 0, F.transform(F.sequence(F.lit(0), F.col("uses") - 1), lambda run: F.least(
+        (run + _place(run, seed)) / F.greatest("passes", F.lit(1e-9)), F.lit(1.0)))).otherwise(F.lit([]).cast("array<double>"))
     return dealt.select("id", "source", "n_tokens", "weight", "uses", slots.alias("slots"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.shared import pin
 
 ID_BINS = 4096
+MANIFEST = pa.schema([("file", pa.string()), *((name, pa.int64()) for name in ("records", "bytes", "first_id", "last_id"))])
 RECORD_URI = "urn:page:"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -58,7 +59,7 @@ def _writer(folder: str, file_bytes: int, date: str):
                 files.move(temporary, f"{root}/{name}")
             else:                              # another attempt wrote the same bytes before
                 files.delete_file(temporary)
-            return pa.RecordBatch.from_pylist([{"file": name, "records": records, "bytes": size, "first_id": first, "last_id": last}])
+            return pa.RecordBatch.from_pylist([{"file": name, "records": records, "bytes": size, "first_id": first, "last_id": last}], schema=MANIFEST)
 
         for batch in stream:
             for row in batch.to_pylist():
