@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 
 def daily_store_revenue(history: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Revenue per (store, day) over both order types; fresh totals replace history for their days."""
-    fresh_days = fresh.select("order_date").distinct()
-    old = history.join(fresh_days, "order_date", "left_anti")
+    """Revenue per (store, day) over both order types; a fresh total replaces that of its own
+    store, type and day, so a partly delivered day keeps the history of the other stores."""
+    old = history.join(fresh, ["store_id", "order_type", "order_date"], "left_anti")
     both = old.select("store_id", "order_date", "order_amount").unionByName(
         fresh.select("store_id", "order_date", "order_amount"))
     return both.groupBy("store_id", "order_date").agg(

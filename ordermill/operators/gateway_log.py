@@ -42,10 +42,28 @@ _NUMBER = r"([+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+))"   # signed decimal number
 _TIME = r"([0-9]{4}-[0-9]{2}-[0-9]{2}[ \t\x0B\f\r][0-9]{2}:[0-9]{2}:[0-9]{2}[^\n][0-9]{3})"
 
 _PIECES = {"timestamp_ntz": _TIME, "int": _NUMBER}
-GATEWAY_RECORD_REGEX = " ".join(
-    r"\[" + (_GREEDY if name == "msg" else _PIECES.get(kind, _TEXT)) + r"\]"
-    for name, kind in LOG_FIELDS
-)
+
+
+def _record_regex() -> str:
+    """The layout as one regex that takes linear time per ``msg`` candidate.
+
+    A short text and what ends it (the separator and any numbers after it) form an atomic group: the
+    first place where they fit is final, so a line that fails later isn't tried in every other way.
+    Only ``msg`` gives characters back.
+    """
+    regex, opened = r"\[", False
+    for i, (name, kind) in enumerate(LOG_FIELDS):
+        short = kind == "string" and name != "msg"
+        if opened and kind != "int":
+            regex, opened = regex + ")", False
+        if short:
+            regex, opened = regex + "(?>", True
+        regex += _GREEDY if name == "msg" else _PIECES.get(kind, _TEXT)
+        regex += r"\] \[" if i + 1 < len(LOG_FIELDS) else r"\]"
+    return regex + (")" if opened else "")
+
+
+GATEWAY_RECORD_REGEX = _record_regex()
 
 # Separator for the single-pass extraction; lines that contain it take the per-field path.
 _SEP = "\u0000"
@@ -181,4 +199,4 @@ def log_date(col: str = "create_time") -> Column:
 
 def is_error(col: str = "is_err") -> Column:
     """``is_err`` read as a boolean: trimmed, case-insensitive ``true``."""
-    return F.coalesce(F.lower(F.trim(F.col(col))) == F.lit("true"), F.lit(False))
+    return F.coalesce(F.lower(F.btrim(F.col(col), F.lit(" \t\n\r\f\x0B"))) == F.lit("true"), F.lit(False))

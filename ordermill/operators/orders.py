@@ -32,8 +32,13 @@ ORDER_COLUMNS = ["store_id", "order_type", "order_date", "order_id", "amount"]
 
 
 def local_time(ts: Column, tz: str) -> Column:
-    """An instant as local wall-clock time (TIMESTAMP_NTZ) in zone ``tz``."""
-    return F.convert_timezone(None, F.lit(tz), ts.cast("timestamp"))
+    """An instant as local wall-clock time (TIMESTAMP_NTZ) in zone ``tz``.
+
+    Computed from the instant itself, so the session's zone and its daylight saving play no part.
+    """
+    seconds = (F.unix_micros(ts.cast("timestamp")) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def local_day(ts: Column, tz: str) -> Column:
@@ -81,6 +86,8 @@ def classify_messages(records: DataFrame, tz: str = DEFAULT_TZ, actions: list[st
     processing clock of the same-day gate: the message timestamp for backfills, or a column stamped
     with the micro-batch time for live runs.
     """
+    # A body that repeats a key is valid JSON; the parser accepts it only with this setting.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     actions = list(actions) if actions is not None else [post_action, push_action]
     lines = records.withColumn("line", utf8_text(F.col("value")))
     parsed = parse_gateway_logs(lines, "line")

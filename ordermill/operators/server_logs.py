@@ -10,23 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.patterns import ADDRESS_6, DECIMAL, HOST_NAME
 from ordermill.functions.text import materialize
 from ordermill.operators.orders import local_day
 from ordermill.operators.totals import top_per_group
 
 _SEP = "\u0000"
 
-# Building blocks written from the public formats.
-IPV4 = r"(?:(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})\.){3}(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
-IPV6 = r"(?:[0-9A-Fa-f]{0,4}:){2,7}(?:[0-9A-Fa-f]{1,4}|" + IPV4 + r")?(?:%[0-9A-Za-z]+)?"
-# Possessive repeats: giving back a label character can never let a following "." or " " match.
-HOSTNAME = r"[0-9A-Za-z][0-9A-Za-z-]{0,62}+(?:\.[0-9A-Za-z][0-9A-Za-z-]{0,62}+)*+\.?"
-IP_OR_HOST = r"(?:" + IPV6 + r"|" + IPV4 + r"|" + HOSTNAME + r")"
-NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)"
+CLIENT = f"(?:{ADDRESS_6}|{HOST_NAME})"            # an IPv4 address is spelt like a host name
+NUMBER = DECIMAL
 HTTP_DATE = r"[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}"
 
 # Common log format: client ident auth [time] "request" status bytes.
-COMMON_LOG_REGEX = (r"(" + IP_OR_HOST + r") (\S+) (\S+) \[(" + HTTP_DATE + r")\] \"([^\"]*)\" ("
+COMMON_LOG_REGEX = (r"(" + CLIENT + r") (\S+) (\S+) \[(" + HTTP_DATE + r")\] \"([^\"]*)\" ("
                     + NUMBER + r") (" + NUMBER + r"|-)")
 # Combined format: the common record followed by "referrer" "agent".
 COMBINED_LOG_REGEX = COMMON_LOG_REGEX + r" \"([^\"]*)\" \"([^\"]*)\""
@@ -49,7 +45,7 @@ def captures(df: DataFrame, text_col: str, regex: str, n: int, out: str,
              anchor: str | None = None) -> DataFrame:
     """Add ``out``: the ``n`` groups of the leftmost match of ``regex`` as an array (null if none).
 
-    The regex runs once per line: it rewrites the line into its groups joined by NUL, computed
+    The regex runs once per line: it rewrites the line into its groups, a NUL before each, computed
     through a generator so later filters cannot copy it.  Lines holding a NUL use per-group
     extraction.  ``anchor`` is a cheap pattern every match contains; lines without it are skipped.
     """
@@ -59,13 +55,12 @@ def captures(df: DataFrame, text_col: str, regex: str, n: int, out: str,
         has_sep = has_sep | ~text.rlike(anchor)
     packed = F.when(~has_sep, F.regexp_replace(
         text, F.lit(r"^[\s\S]*?" + regex + r"[\s\S]*$"),
-        F.lit(_SEP.join(f"${i}" for i in range(1, n + 1)))))
+        F.lit("".join(f"{_SEP}${i}" for i in range(1, n + 1)))))
     slow = F.when((F.instr(text, _SEP) > 0) & text.rlike(regex), F.array(*[F.regexp_extract(text, regex, i)
                                                          for i in range(1, n + 1)]))
     staged = materialize(df, _packed=packed, _slow=slow)
-    matched = (F.size(F.split(F.col("_packed"), _SEP, -1)) == n) if n > 1 else \
-        (F.col("_packed") != text)
-    fast = F.when(matched, F.split(F.col("_packed"), _SEP, -1))
+    # Each capture follows a NUL, so even a lone capture equal to its line shows that it matched.
+    fast = F.when(F.instr("_packed", _SEP) > 0, F.slice(F.split(F.col("_packed"), _SEP, -1), 2, n))
     return staged.withColumn(out, F.coalesce(F.col("_slow"), fast)).drop("_packed", "_slow")
 
 
@@ -74,6 +69,12 @@ def distinct_lines(logs: DataFrame) -> DataFrame:
     return logs.where(F.col("line").isNotNull()).dropDuplicates(["seq"])
 
 
+def one_per_line(parsed: DataFrame) -> DataFrame:
+    """One record per seq.  Copies of a line are equal, so they are dropped after parsing, when only
+    matching lines and their fields are left to shuffle."""
+    return parsed.dropDuplicates(["seq"])
+
+
 def _optional(text: Column) -> Column:
     """Empty capture of an optional group -> null."""
     return F.when(F.length(text) > 0, text)
@@ -97,19 +98,18 @@ def _access_rows(lines: DataFrame, regex: str, fields: list[str]) -> DataFrame:
 
 def access_log_table(logs: DataFrame) -> DataFrame:
     """Common-format access log records: the fields as written, one row per matching line."""
-    return _access_rows(distinct_lines(logs), COMMON_LOG_REGEX, COMMON_FIELDS)
+    return one_per_line(_access_rows(logs, COMMON_LOG_REGEX, COMMON_FIELDS))
 
 
 def combined_access_log_table(logs: DataFrame) -> DataFrame:
     """Combined-format records (common plus referrer and agent), fields as written."""
-    return _access_rows(distinct_lines(logs), COMBINED_LOG_REGEX, COMBINED_FIELDS)
+    return one_per_line(_access_rows(logs, COMBINED_LOG_REGEX, COMBINED_FIELDS))
 
 
 def access_log_typed(logs: DataFrame) -> DataFrame:
     """Access records with typed time, HTTP version, status and bytes; referrer and agent when the
     line is also in combined format."""
-    lines = distinct_lines(logs)
-    staged = captures(lines, "line", COMMON_LOG_REGEX, len(COMMON_FIELDS), "_common",
+    staged = captures(logs, "line", COMMON_LOG_REGEX, len(COMMON_FIELDS), "_common",
                       ACCESS_ANCHOR_REGEX)
     # The combined pattern is only tried on lines that hold a common record.
     got = captures(staged.where(F.col("_common").isNotNull()), "line", COMBINED_LOG_REGEX,
@@ -120,7 +120,7 @@ def access_log_typed(logs: DataFrame) -> DataFrame:
                         F.get(F.col("_combined"), 8).alias("agent"))
     req = F.col("_request")
     is_req = req.rlike(REQUEST_REGEX)
-    return parsed.select(
+    return one_per_line(parsed).select(
         "seq", "host", "clientip", "ident", "auth",
         F.try_to_timestamp(F.col("timestamp"), F.lit("dd/MMM/yyyy:HH:mm:ss Z")).alias("ts"),
         F.when(is_req, F.regexp_extract(req, REQUEST_REGEX, 1)).alias("verb"),
@@ -175,16 +175,15 @@ def access_error_paths(typed: DataFrame) -> DataFrame:
 
 def syslog_table(logs: DataFrame) -> DataFrame:
     """BSD syslog records: time text, facility, priority, host, program, pid and message."""
-    lines = distinct_lines(logs)
-    staged = captures(lines, "line", SYSLOG_REGEX, len(SYSLOG_FIELDS), "_caps")
+    staged = captures(logs, "line", SYSLOG_REGEX, len(SYSLOG_FIELDS), "_caps")
     got = staged.where(F.col("_caps").isNotNull())
     cap = {n: F.get(F.col("_caps"), i) for i, n in enumerate(SYSLOG_FIELDS)}
-    return got.select(
+    return one_per_line(got.select(
         "seq", cap["timestamp"].alias("timestamp"),
         _optional(cap["facility"]).try_cast("int").alias("facility"),
         _optional(cap["priority"]).try_cast("int").alias("priority"),
         cap["logsource"].alias("logsource"), cap["program"].alias("program"),
-        _optional(cap["pid"]).try_cast("int").alias("pid"), cap["message"].alias("message"))
+        _optional(cap["pid"]).try_cast("int").alias("pid"), cap["message"].alias("message")))
 
 
 def syslog_program_counts(syslog: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.patterns import compile_layout
 from ordermill.operators.server_logs import distinct_lines
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01][0-9]{2}|[0-9]{1,2})"
@@ -28,6 +29,11 @@ TOKEN_PATTERNS = {
 }
 
 
+def token_pattern(kind: str) -> str:
+    """The regex of a token kind, or of a name from the pattern catalogue (URI, PATH, NUMBER, ...)."""
+    return TOKEN_PATTERNS[kind] if kind in TOKEN_PATTERNS else compile_layout(f"%{{{kind}}}")[0]
+
+
 def _pieces(line: Column, pattern: str) -> Column:
     """Array of (gap, token) lengths and texts for every non-overlapping match, left to right.
 
@@ -42,6 +48,7 @@ def _pieces(line: Column, pattern: str) -> Column:
 def extract_tokens(logs: DataFrame, kinds: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """One row per token occurrence: ``seq, kind, pos`` (1-based character position), ``token``.
 
+    ``kinds`` are those of ``TOKEN_PATTERNS`` (the default) or names from the pattern catalogue.
     ``keep`` names extra input columns to carry along (for example ``host``).  Positions are a
     running sum of gap and token lengths over a window per line and kind; the lines are already
     hash-partitioned by ``seq`` (de-duplication), so the window needs no further shuffle and its cost
@@ -51,7 +58,7 @@ def extract_tokens(logs: DataFrame, kinds: list[str] | None = None, keep: list[s
     keep = keep or []
     lines = distinct_lines(logs)
     found = F.array(*[F.struct(F.lit(k).alias("kind"),
-                               _pieces(F.col("line"), TOKEN_PATTERNS[k]).alias("hits"))
+                               _pieces(F.col("line"), token_pattern(k)).alias("hits"))
                       for k in kinds])
     per_kind = lines.select("seq", *keep, F.explode(found).alias("k"))
     hits = per_kind.select("seq", *keep, F.col("k.kind").alias("kind"),

@@ -9,18 +9,14 @@ from ordermill.operators.orders import DEFAULT_TZ, classify_messages
 from ordermill.sources.tables import read_table
 
 
+SCAN_PARTITIONS = "spark.ordermill.scanPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer splits than the cluster has cores.
-
-    Parsing is CPU-bound; a table stored as a few large row groups would otherwise be parsed by a
-    few tasks.  Large inputs already have enough splits and are left alone (no extra shuffle).
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df          # sessions without RDD access keep the scan as it is
-    return df.repartition(cores) if splits < cores else df
+    """Deal a scan out to as many partitions as the session setting ``spark.ordermill.scanPartitions``
+    names, for tables known to sit in too few row groups; unset, the scan stays as it is."""
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def gateway_records(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:

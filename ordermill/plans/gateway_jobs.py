@@ -27,11 +27,6 @@ def drop_blank_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept.select("topic", "partition", F.col("seq").alias("offset"), "line")
 
 
-def kafka_redelivery_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per (topic, partition, offset) with all seven columns."""
-    return records.dedup_redeliveries(gateway_records(spark, base_dir))
-
-
 def partition_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic partition: offset range, message and distinct-offset counts, time range."""
     return records.partition_offsets(gateway_records(spark, base_dir, "topic", "partition",

@@ -35,7 +35,7 @@ def backfill_totals(spark: SparkSession, base_dir: str, target_path: str, quaran
     """
     checkpoint_root(spark)
     c = classified(spark, base_dir, tz).select(
-        *POSITION, "timestamp", "line", "reject_reason", "store_id", "order_type", "order_date",
+        *POSITION, "timestamp", F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line"), "reject_reason", "store_id", "order_type", "order_date",
         "order_id", "amount").checkpoint(eager=True)
     write_quarantine(c.where(F.col("reject_reason").isNotNull()), quarantine_path, tz)
     totals = gateway_order_totals(accepted_orders(c)).checkpoint(eager=True)
@@ -43,14 +43,25 @@ def backfill_totals(spark: SparkSession, base_dir: str, target_path: str, quaran
     return totals
 
 
+def quarantine_rejects(spark: SparkSession, base_dir: str, quarantine_path: str | None = None,
+                       tz: str = DEFAULT_TZ) -> DataFrame:
+    """Write every message that yields no accepted order to a quarantine table, with the first
+    reason it fails, and return the table."""
+    quarantine_path = quarantine_path or fresh_dir(spark, "order-quarantine")
+    rejected = classified(spark, base_dir, tz).where(F.col("reject_reason").isNotNull())
+    write_quarantine(rejected, quarantine_path, tz)
+    return spark.read.parquet(quarantine_path).select(*POSITION, "reject_reason", "line")
+
+
 def sink_reconcile(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Result-table rows that disagree with a fresh recomputation from the gateway messages.
 
     Compared keys: those in the fresh totals, and table keys on a day the fresh totals cover.
     """
     keys = ["store_id", "order_type", "order_date"]
+    checkpoint_root(spark)
     fresh = gateway_order_totals(accepted_orders(classified(spark, base_dir, tz))).select(
-        *keys, F.col("order_count").alias("fresh_count"), F.col("order_amount").alias("fresh_amount"))
+        *keys, F.col("order_count").alias("fresh_count"), F.col("order_amount").alias("fresh_amount")).checkpoint()
     days = fresh.select("order_date").distinct()
     sink = read_table(spark, base_dir, "store_day_totals").join(days, "order_date", "left_semi") \
         .select(*keys, F.col("order_count").alias("sink_count"),
@@ -108,8 +119,6 @@ def kafka_redelivery_dedup(spark: SparkSession, base_dir: str, out_path: str | N
     return spark.read.parquet(out_path)
 
 
-
-
 def channel_reconcile(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Daily totals of the gateway channel against those of the structured order-event channel.
 

@@ -1,14 +1,12 @@
 """Session set-up and working folders.
 
 Jobs that cut lineage or write intermediate tables put them under the folder named by
-``spark.checkpoint.dir``, which on a cluster must be shared storage (HDFS, S3, ...).  The folder is
-read from the session; a fallback is created only for local sessions, as used in tests.
+``spark.checkpoint.dir``, which on a cluster must be shared storage (HDFS, S3, ...).
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,25 +46,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables (also set as the context's
     checkpoint folder, which ``DataFrame.checkpoint`` uses).
 
-    Uses ``spark.checkpoint.dir`` or the context's checkpoint folder.  Only a local session may
-    fall back to a fresh temporary folder.
+    That is ``spark.checkpoint.dir`` or the context's checkpoint folder.  Where neither is set, a
+    folder beside the session's warehouse is used, which every executor can reach as well.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder before running these jobs")
-        root = tempfile.mkdtemp(prefix="ordermill-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate-{uuid.uuid4().hex[:12]}"
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return re.sub("^file:/(?!/)", "file:///", root.rstrip("/"))
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the checkpoint root, for one run of one job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    """A new, empty folder below the checkpoint root, for one run of one job."""
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Write ``df`` partitioned by ``partition_col``; rerunning replaces only those partitions.
 
-    Rows are clustered by the partition column first so each task writes few partition folders.
+    Rows are clustered by the partition column so that each task writes few folders; a rebalance,
+    unlike a plain repartition, splits a large day over several tasks and files.
     """
-    (df.repartition(partition_col).write.mode("overwrite")
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 

@@ -36,7 +36,7 @@ def read_totals(spark: SparkSession, path: str) -> DataFrame:
 
 def create_totals_table(rows: DataFrame, path: str) -> None:
     """Write ``rows`` (the result-table columns) as a new totals table partitioned by day."""
-    (rows.select(*COLUMNS).repartition("order_date").write.mode("errorifexists")
+    (rows.select(*COLUMNS).hint("rebalance", "order_date").write.mode("errorifexists")
      .partitionBy("order_date").parquet(path))
 
 
@@ -74,7 +74,7 @@ def merge_totals(updates: DataFrame, path: str) -> None:
         F.when(F.col("_count").isNotNull() & changed, now)
         .otherwise(F.col("updated_at")).alias("updated_at"))
     staged = merged.checkpoint(eager=True)
-    (staged.select(*COLUMNS).repartition("order_date").write.mode("overwrite")
+    (staged.select(*COLUMNS).hint("rebalance", "order_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(path))
 
 

@@ -62,7 +62,7 @@ def idle_expiry_stream(spark: SparkSession, base_dir: str, timeout_ms: int = 300
 
     Each group emits its final totals exactly once with ``expired = true`` and its state is
     removed.  The query runs on a processing-time trigger (timeouts need empty batches) and is
-    stopped once every group has expired, or after ``wait_s`` seconds.
+    stopped once every group has expired; a TimeoutError says if that takes over ``wait_s`` seconds.
     """
     events = read_table_stream(spark, base_dir, "order_events")
     out, ckpt = fresh_dir(spark, "idle-expiry-out"), fresh_dir(spark, "idle-expiry-ckpt")
@@ -82,7 +82,8 @@ def idle_expiry_stream(spark: SparkSession, base_dir: str, timeout_ms: int = 300
             groups = emitted.select(*GROUP_KEYS).distinct().count()
             expired = emitted.where("expired").count()
             return groups > 0 and expired >= groups
-        wait_until(all_expired, wait_s, poll_s=1.0)
+        if not wait_until(all_expired, wait_s, poll_s=1.0):
+            raise TimeoutError(f"groups were still open after {wait_s} seconds")
     finally:
         query.stop()
     return read_batches(spark, out, OUTPUT_SCHEMA).where("expired").drop("batch_id")

@@ -14,16 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+#: State partitions of a new stateful query on any machine, unless the session setting
+#: ``spark.ordermill.statePartitions`` names another number.
+STATE_PARTITIONS = 32
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None):
-    """Start a stateful query with ``partitions`` state partitions (default: the core count).
+    """Start a stateful query with ``partitions`` state partitions (default: ``STATE_PARTITIONS``).
 
-    A stateful query keeps the shuffle partition count it started with (it is stored in the
-    checkpoint), so the session setting only matters while ``start()`` runs and is put back after.
+    A stateful query keeps the number it started with, which is stored in its checkpoint, so choose
+    it for the largest cluster the query will ever run on.  The session setting only matters while
+    ``start()`` runs and is put back after.
     """
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, str(partitions or spark.conf.get("spark.ordermill.statePartitions", str(STATE_PARTITIONS))))
     try:
         yield
     finally:
@@ -43,7 +49,7 @@ def start_to_batches(stream: DataFrame, out_path: str, checkpoint: str, output_m
                      partitions: int | None = None) -> StreamingQuery:
     """Start ``stream`` writing every emitted batch under ``out_path``.
 
-    ``partitions`` is the number of state partitions (default: the core count).
+    ``partitions`` is the number of state partitions (default: ``STATE_PARTITIONS``).
     """
     writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(out_path)))

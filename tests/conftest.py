@@ -28,7 +28,8 @@ def data_dir() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="ordermill-tests-")
     session = build_session("ordermill-tests", master="local[4]", shuffle_partitions=4,
-                            conf={"spark.checkpoint.dir": scratch})
+                            conf={"spark.checkpoint.dir": scratch, "spark.ordermill.scanPartitions": "4",
+                                  "spark.ordermill.statePartitions": "4"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

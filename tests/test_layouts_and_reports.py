@@ -29,14 +29,29 @@ CASES = {
     "HTTPDATE": ("05/Jan/2024:12:00:01 +0000", "05/Jan/2024"),
     "SYSLOGTIMESTAMP": ("Jan  5 12:00:01", "Jan 5"), "LOGLEVEL": ("WARNING", "quiet"),
     "DATESTAMP_EVENTLOG": ("20240105120001", "2024"),
+    "BASE16FLOAT": ("-0x1F.8", "."), "USER": ("root", "a b"), "SPACE": ("  ", "x"), "DATA": ("any thing", None),
+    "GREEDYDATA": ("", None), "QS": ("'it\\'s'", "'"), "MAC": ("001a.2b3c.4d5e", "00:1a"), "IP": ("::ffff:192.0.2.8", "1::2::3"),
+    "HOST": ("a.b.", "a b"), "IPORHOST": ("192.0.2.8", "[]"), "HOSTPORT": ("db-1:5432", "db-1"), "PATH": ("\\\\srv\\a", "a"),
+    "TTY": ("/dev/pts/3", "/dev/null"), "URIPROTO": ("git+ssh", "1a"), "URIHOST": ("x:80", ":80"),
+    "URIPATH": ("/a%20b/c;v=1", "/a b"), "URIPARAM": ("?a=1&b[]=/", "a=1"), "URIPATHPARAM": ("/a?b", "?b"),
+    "MONTHNUM": ("9", "13"), "MONTHNUM2": ("09", "9"), "MONTHDAY": ("31", "32"), "YEAR": ("2024", "204"), "HOUR": ("23", "24"),
+    "MINUTE": ("05", "5"), "SECOND": ("60.250", "61"), "ISO8601_TIMEZONE": ("+0530", "0530"), "ISO8601_SECOND": ("7", "x"),
+    "TZ": ("UTC", "utc"), "DATE": ("31/12/2024", "2024"), "DATESTAMP": ("12/31/24 23:59", "12/31/24"),
+    "DATESTAMP_RFC822": ("Tue Mar 5 2024 12:00:01 GMT", "Mar 5 2024"), "DATESTAMP_OTHER": ("Tue Mar 5 12:00:01 GMT 2024", "Tue"),
+    "DATESTAMP_RFC2822": ("Tue, 05 Mar 2024 12:00:01 +0800", "Tue 05 Mar 2024 12:00:01 +0800"),
+    "PROG": ("shop/api", "a:b"), "SYSLOGPROG": ("cron[12]", "cron[]"), "SYSLOGHOST": ("web-01", "-"), "SYSLOGFACILITY": ("<4.6>", "<4>"),
+    "SYSLOGBASE": ("Mar  5 12:00:01 web-01 cron[12]:", "Mar  5 web-01 cron:"), "MESSAGESLOG": ("Mar 15 12:00:01 h p: text", "h p: text"),
+    "COMMONAPACHELOG": ('192.0.2.8 - - [05/Jan/2024:12:00:01 +0000] "GET /a HTTP/1.1" 200 -', '192.0.2.8 - - "GET /a" 200 1'),
+    "COMBINEDAPACHELOG": ('h - me [05/Jan/2024:12:00:01 +0000] "-" 400 12 "-" "curl"', 'h - me [05/Jan/2024:12:00:01 +0000] "-" 400 12'),
+    "COMMONAPACHELOG_DATATYPED": ('::1 - - [05/Jan/2024:12:00:01 +0000] "GET /a" 200 7', "::1 - -"),
 }
 
 
 def test_catalogue_cases(spark):
+    assert set(CASES) == set(PATTERNS)
     rows, expect = [], []
     for name, (good, bad) in CASES.items():
-        assert name in PATTERNS
-        for text, ok in [(good, True), (bad, False)]:
+        for text, ok in [(good, True), *([(bad, False)] if bad else [])]:
             rows.append((name, text))
             expect.append(ok)
     df = spark.createDataFrame(rows, "name string, line string")
@@ -116,3 +131,23 @@ def test_typed_dates_in_layouts(spark):
     assert row.matched and row.verb == "GET" and row.path == "/"
     assert out.schema["when"].dataType.simpleString() == "timestamp"
     assert row.when is not None
+
+
+def test_layout_of_one_field_may_capture_the_whole_line(spark):
+    df = spark.createDataFrame([("same text",), ("",), (None,)], "line string")
+    assert [(r.matched, r.x) for r in structure_logs(df, "line", "%{GREEDYDATA:x}").collect()] == [
+        (True, "same text"), (True, None), (False, None)]     # an empty capture is null
+
+
+def test_tokens_by_catalogue_name(spark):
+    from ordermill.operators.tokens import extract_tokens
+    logs = spark.createDataFrame([(1, "GET https://a.example/x?y=1 took 12.5")], "seq bigint, line string")
+    assert [(r.pos, r.token) for r in extract_tokens(logs, ["URI"]).collect()] == [(5, "https://a.example/x?y=1")]
+
+
+def test_partly_delivered_day_keeps_other_stores(spark):
+    from ordermill.operators.anomalies import daily_store_revenue
+    old = spark.createDataFrame([("a", 1, "20240101", 5), ("b", 1, "20240101", 7)], "store_id string, order_type int, order_date string, x int")
+    old = old.selectExpr("store_id", "order_type", "order_date", "cast(x as decimal(28,2)) order_amount")
+    fresh = old.where("store_id = 'a'").selectExpr("store_id", "order_type", "order_date", "cast(9 as decimal(28,2)) order_amount")
+    assert {(r.store_id, int(r.revenue)) for r in daily_store_revenue(old, fresh).collect()} == {("a", 9), ("b", 7)}
