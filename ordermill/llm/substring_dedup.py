@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.shared import pin
 from ordermill.llm.word_arrays import batches, hash_phrases, hash_words, split_words
+from ordermill.session import fresh_dir
 
 CHUNK_BYTES = 4_000_000
 SEGMENT_BITS = 32_768                       # of Spark's bitmap functions: 4 KB a row
@@ -139,7 +140,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     phrases = rows.mapInArrow(_phrases(passage_words), f"id {kind}, phrase bigint")
     index = _bit_table(holders(phrases, "phrase").select("phrase"), index_bits)
     passages = rows.mapInArrow(_candidates(passage_words, index), f"id {kind}, start int, passage bigint")
-    first = pin(holders(passages, "passage").select("passage", "first"))
+    # The largest intermediate table: Parquet compresses it, a checkpoint would not.
+    stored = f"{fresh_dir(docs.sparkSession, 'passages')}/first"
+    holders(passages, "passage").select("passage", "first").write.parquet(stored)
+    first = docs.sparkSession.read.parquet(stored)
     starts = pin(passages.join(first, "passage").where("id > first")
                  .groupBy("id").agg(F.collect_list("start").alias("starts")))
 
