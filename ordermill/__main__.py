@@ -9,9 +9,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
+from functools import partial
+from pathlib import Path
 
 from ordermill.plans import event_jobs, gateway_jobs, log_jobs, sink_jobs
 from ordermill.session import build_session
+from ordermill.sinks.upsert import merge_totals_jdbc
 from ordermill.streaming.order_totals import DAY_MS, run_order_totals
 
 REPORT_MODULES = [gateway_jobs, event_jobs, log_jobs, sink_jobs]
@@ -36,7 +40,10 @@ def main(argv: list[str] | None = None) -> None:
     live.add_argument("--topic", required=True)
     live.add_argument("--brokers", required=True)
     live.add_argument("--checkpoint", required=True)
-    live.add_argument("--target", required=True)
+    live.add_argument("--target", required=True, help="folder of the totals table; with --jdbc-url, a MySQL table")
+    live.add_argument("--jdbc-url")
+    live.add_argument("--jdbc-properties", help="JSON file with user, password, driver and the like")
+    live.add_argument("--max-offsets", type=int, default=1_000_000, help="messages per micro-batch at most")
     live.add_argument("--quarantine")
     live.add_argument("--trigger", default="5 seconds")
     live.add_argument("--timeout-ms", type=int, default=DAY_MS)
@@ -54,8 +61,13 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session("ordermill-" + args.command)
     if args.command == "live":
-        queries = run_order_totals(spark, args.topic, args.brokers, args.checkpoint, args.target,
-                                   args.quarantine, args.trigger, args.timeout_ms, args.tz)
+        target = args.target
+        if args.jdbc_url:
+            properties = json.loads(Path(args.jdbc_properties).read_text()) if args.jdbc_properties else {}
+            target = partial(merge_totals_jdbc, url=args.jdbc_url, table=args.target, properties=properties)
+        queries = run_order_totals(spark, args.topic, args.brokers, args.checkpoint, target,
+                                   args.quarantine, args.trigger, args.timeout_ms, args.tz,
+                                   max_offsets_per_trigger=args.max_offsets)
         spark.streams.awaitAnyTermination()
         for query in queries:
             query.stop()

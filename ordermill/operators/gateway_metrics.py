@@ -6,7 +6,7 @@ and deduplicated by message position (see :func:`matched_messages`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.gateway_log import is_error, log_date
@@ -81,16 +81,19 @@ def client_sessions(msgs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of each client address: a request ``gap_seconds`` or more after the previous one
     starts a new session.
 
-    Uses Spark's session windows, which merge sessions inside each input partition before the
-    shuffle, so a very busy client ships pre-merged sessions rather than all its raw rows.  A
-    session window extends while the next event is at or before ``last + gap``; with a gap one
-    microsecond short (timestamps have microsecond resolution) an event exactly ``gap_seconds``
-    after the previous one opens a new session.
+    Requests are first reduced to one row per client and slot of ``gap_seconds``.  Two requests in
+    one slot are always less than the gap apart, so sessions stay exact, and a very busy client
+    weighs no more than the slots it was active in.
     """
     req = msgs.where((F.col("flag") == 1) & (F.length("client_ip") > 0)
                      & F.col("create_time").isNotNull())
-    window = F.session_window("create_time", f"{gap_seconds * 1_000_000 - 1} microseconds")
-    sessions = req.groupBy("client_ip", window.alias("s")).agg(
-        F.min("create_time").alias("session_start"), F.max("create_time").alias("last_request"),
-        F.count(F.lit(1)).alias("requests"), F.count_distinct("action_name").alias("actions"))
-    return sessions.select("client_ip", "session_start", "last_request", "requests", "actions")
+    slots = req.groupBy("client_ip", F.window("create_time", f"{gap_seconds} seconds").alias("slot")).agg(
+        F.min("create_time").alias("first"), F.max("create_time").alias("last"),
+        F.count(F.lit(1)).alias("n"), F.collect_set("action_name").alias("names"))
+    by_time = Window.partitionBy("client_ip").orderBy("slot.start")
+    silence = F.col("first") - F.lag("last").over(by_time)
+    numbered = slots.withColumn("opens", F.coalesce(silence >= F.make_dt_interval(secs=F.lit(gap_seconds)), F.lit(True)).cast("int")) \
+        .withColumn("session", F.sum("opens").over(by_time))
+    return numbered.groupBy("client_ip", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("last_request"), F.sum("n").alias("requests"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("names")))).cast("bigint").alias("actions")).drop("session")

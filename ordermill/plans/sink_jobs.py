@@ -26,17 +26,22 @@ def write_quarantine(rejected: DataFrame, path: str, tz: str = DEFAULT_TZ) -> No
     write_partitioned(rows.select(*POSITION, "reject_reason", "line", "log_date"), path, "log_date")
 
 
+def _classified_once(spark: SparkSession, base_dir: str, tz: str) -> DataFrame:
+    """Every message classified and stored, so that several outputs read one parse; only rejected
+    messages keep their text."""
+    checkpoint_root(spark)
+    return classified(spark, base_dir, tz).select(
+        *POSITION, "timestamp", F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line"),
+        "reject_reason", "store_id", "order_type", "order_date", "order_id", "amount").checkpoint()
+
+
 def backfill_totals(spark: SparkSession, base_dir: str, target_path: str, quarantine_path: str,
                     tz: str = DEFAULT_TZ) -> DataFrame:
     """Recompute daily totals from stored messages, quarantine rejects and upsert into the target.
 
-    The classified messages are checkpointed once so totals and quarantine read one scan.
     Returns the recomputed totals.
     """
-    checkpoint_root(spark)
-    c = classified(spark, base_dir, tz).select(
-        *POSITION, "timestamp", F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line"), "reject_reason", "store_id", "order_type", "order_date",
-        "order_id", "amount").checkpoint(eager=True)
+    c = _classified_once(spark, base_dir, tz)
     write_quarantine(c.where(F.col("reject_reason").isNotNull()), quarantine_path, tz)
     totals = gateway_order_totals(accepted_orders(c)).checkpoint(eager=True)
     merge_totals(totals, target_path)
@@ -81,7 +86,7 @@ def order_events_landing(spark: SparkSession, base_dir: str, out_path: str | Non
     quarantine the rejected messages.  Rerunning replaces the partitions it wrote."""
     out_path = out_path or fresh_dir(spark, "order-events-landing")
     quarantine_path = quarantine_path or fresh_dir(spark, "order-events-quarantine")
-    c = classified(spark, base_dir, tz)
+    c = _classified_once(spark, base_dir, tz)
     accepted = accepted_orders(c).dropDuplicates(POSITION).select(
         "store_id", "order_type", "order_date", "order_id", "amount", "partition",
         F.col("offset").alias("seq"), F.col("ts").alias("event_time"))
@@ -100,7 +105,9 @@ def gateway_log_landing(spark: SparkSession, base_dir: str, out_path: str | None
     not match the layout go to a quarantine table."""
     out_path = out_path or fresh_dir(spark, "gateway-log-landing")
     quarantine_path = quarantine_path or fresh_dir(spark, "gateway-log-quarantine")
-    parsed = parsed_gateway_lines(spark, base_dir)
+    checkpoint_root(spark)
+    parsed = parsed_gateway_lines(spark, base_dir).select(
+        *POSITION, "ingest_ts", "matched", F.when(~F.col("matched"), F.col("line")).alias("line"), *GATEWAY_FIELDS).checkpoint()
     matched = parsed.where("matched").select(
         *POSITION, F.col("ingest_ts").alias("ts"), log_date().alias("log_date"),
         *GATEWAY_FIELDS).dropDuplicates(POSITION)

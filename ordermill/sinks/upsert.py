@@ -1,4 +1,4 @@
-"""Keyed upsert of daily totals into a Parquet table partitioned by ``order_date``.
+"""Keyed upsert of daily totals into a Parquet table partitioned by ``order_date``, or into MySQL.
 
 A merge touches only the partitions (days) present in the new rows: those partitions are read,
 merged with the new rows by key, and written back with dynamic partition overwrite; other days are
@@ -6,15 +6,20 @@ never read or rewritten.  New values replace old ones (they are totals, not incr
 applying the same rows twice leaves the table unchanged, which makes a replayed micro-batch
 harmless.  ``updated_at`` changes only for rows whose values changed or that were inserted.
 
-The merged rows are checkpointed before the write so the write never reads the files it replaces.
+The merged days are first written whole to a journal inside the table's folder and only then over
+the old ones.  If a run breaks off in between, readers take those days from the journal, and the
+next merge finishes the write, so every day is always either the old or the new one.  A table has
+one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.session import checkpoint_root
+from ordermill.session import remove_dir
 from ordermill.sources.tables import STORE_DAY_TOTALS
 
 KEYS = ["store_id", "order_type", "order_date"]
@@ -22,16 +27,50 @@ VALUES = ["order_count", "order_amount"]
 COLUMNS = [f.name for f in STORE_DAY_TOTALS.fields]
 
 
+JOURNAL = "_merges"                           # Spark skips folders with a leading underscore
+
+
+def _folder(spark: SparkSession, path: str):
+    """The Hadoop path object of ``path`` and its file system."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    folder, fs = _folder(spark, path)
+    return fs.exists(folder)
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    folder, fs = _folder(spark, path)
+    fs.create(folder).close()
+
+
+def _unfinished_merge(spark: SparkSession, path: str) -> str | None:
+    """The journal entry that is written whole but not yet applied to the table, if any."""
+    if not _exists(spark, f"{path}/{JOURNAL}"):
+        return None
+    folder, fs = _folder(spark, f"{path}/{JOURNAL}")
+    entries = [f"{path}/{JOURNAL}/{status.getPath().getName()}" for status in fs.listStatus(folder)]
+    return next((e for e in entries if _exists(spark, f"{e}/written") and not _exists(spark, f"{e}/applied")), None)
+
+
+def _apply(spark: SparkSession, entry: str, path: str) -> None:
+    """Replace the table's days by those of a journal entry; doing so twice changes nothing."""
+    (spark.read.schema(STORE_DAY_TOTALS).parquet(f"{entry}/rows").select(*COLUMNS).hint("rebalance", "order_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(path))
+    _mark(spark, f"{entry}/applied")
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
     """The totals table at ``path`` in its declared column order."""
-    return spark.read.schema(STORE_DAY_TOTALS).parquet(path).select(*COLUMNS)
+    table = spark.read.schema(STORE_DAY_TOTALS).parquet(path).select(*COLUMNS)
+    entry = _unfinished_merge(spark, path)
+    if entry is None:
+        return table
+    merged = spark.read.schema(STORE_DAY_TOTALS).parquet(f"{entry}/rows").select(*COLUMNS)
+    days = merged.select(F.col("order_date").alias("day")).distinct()
+    return table.join(days, table.order_date.eqNullSafe(days.day), "left_anti").unionByName(merged)
 
 
 def create_totals_table(rows: DataFrame, path: str) -> None:
@@ -47,7 +86,6 @@ def merge_totals(updates: DataFrame, path: str) -> None:
     deleted.  ``updates`` must hold at most one row per key.
     """
     spark = updates.sparkSession
-    checkpoint_root(spark)
     now = F.current_timestamp()
     new = updates.select(*KEYS, F.col("order_count").cast("bigint").alias("_count"),
                          F.col("order_amount").cast("decimal(28,2)").alias("_amount"))
@@ -56,6 +94,9 @@ def merge_totals(updates: DataFrame, path: str) -> None:
                                        F.col("_amount").alias("order_amount"),
                                        now.alias("updated_at")), path)
         return
+    broken_off = _unfinished_merge(spark, path)
+    if broken_off:
+        _apply(spark, broken_off, path)
     # The distinct days of the new rows (a few values per batch) become a literal filter, so only
     # those partitions of the table are listed and read, however large the table grows.
     days = [r[0] for r in new.select("order_date").distinct().collect()]
@@ -73,45 +114,43 @@ def merge_totals(updates: DataFrame, path: str) -> None:
         F.coalesce("_amount", "order_amount").alias("order_amount"),
         F.when(F.col("_count").isNotNull() & changed, now)
         .otherwise(F.col("updated_at")).alias("updated_at"))
-    staged = merged.checkpoint(eager=True)
-    (staged.select(*COLUMNS).hint("rebalance", "order_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(path))
+    entry = f"{path}/{JOURNAL}/{uuid.uuid4().hex}"
+    merged.select(*COLUMNS).write.parquet(f"{entry}/rows")
+    _mark(spark, f"{entry}/written")
+    _apply(spark, entry, path)
+    for made in (f"{entry}/rows", entry):     # the marks go last
+        remove_dir(spark, made)
 
 
-def merge_totals_jdbc(updates: DataFrame, url: str, table: str, properties: dict,
-                      staging_table: str | None = None) -> None:
-    """Merge ``updates`` into a JDBC table keyed on (store_id, order_type, order_date).
+def mysql_upsert(table: str, staging: str) -> str:
+    """SQL that moves all rows of ``staging`` into ``table``, replacing the values of known keys."""
+    def q(name: str) -> str:
+        return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
-    Rows go in one batched write to a staging table, then a single ``MERGE`` statement applies
-    them; values replace old ones, so a replay is harmless.  The target needs a unique key on the
-    three key columns.  Identifiers are quoted; values never enter the SQL text.
-    """
-    staging = staging_table or f"{table}_staging"
-    rows = updates.select(*KEYS, "order_count", "order_amount")
-    rows.write.jdbc(url, staging, mode="overwrite", properties=properties)
+    columns = KEYS + VALUES
+    return (f"INSERT INTO {q(table)} ({', '.join(map(q, columns + ['updated_at']))}) "
+            f"SELECT {', '.join('s.' + q(c) for c in columns)}, CURRENT_TIMESTAMP FROM {q(staging)} s "
+            f"ON DUPLICATE KEY UPDATE {', '.join(f'{q(v)} = s.{q(v)}' for v in VALUES)}, "
+            f"{q('updated_at')} = CURRENT_TIMESTAMP")
 
-    def q(name: str) -> str:
-        return '"' + name.replace('"', '""') + '"'
-
-    on = " AND ".join(f"t.{q(k)} = s.{q(k)}" for k in KEYS)
-    cols = KEYS + VALUES + ["updated_at"]
-    merge_sql = (
-        f"MERGE INTO {q(table)} t USING {q(staging)} s ON {on} "
-        f"WHEN MATCHED THEN UPDATE SET "
-        + ", ".join(f"{q(v)} = s.{q(v)}" for v in VALUES) + ", \"updated_at\" = CURRENT_TIMESTAMP "
-        f"WHEN NOT MATCHED THEN INSERT ({', '.join(q(c) for c in cols)}) VALUES ("
-        + ", ".join(f"s.{q(c)}" for c in KEYS + VALUES) + ", CURRENT_TIMESTAMP)")
-    jvm = updates.sparkSession.sparkContext._jvm
+
+def merge_totals_jdbc(updates: DataFrame, url: str, table: str, properties: dict) -> None:
+    """Merge ``updates`` into the MySQL table ``table`` (or ``schema.table``).
+
+    Rows go in one batched write to ``<table>_staging``, then a single statement applies them;
+    values replace old ones, so a replay is harmless.  The target needs a unique key on (store_id,
+    order_type, order_date), none of them null.
+    """
+    staging = f"{table}_staging"
+    updates.select(*KEYS, *VALUES).write.jdbc(url, staging, mode="overwrite", properties=properties)
+    jvm = updates.sparkSession._jvm
     props = jvm.java.util.Properties()
     for key, value in properties.items():
-        if key != "driver":
-            props.setProperty(key, str(value))
+        props.setProperty(key, str(value))
     if "driver" in properties:
         jvm.java.lang.Class.forName(properties["driver"])
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
-        stmt = conn.createStatement()
-        stmt.executeUpdate(merge_sql)
-        stmt.close()
+        conn.createStatement().executeUpdate(mysql_upsert(table, staging))
     finally:
         conn.close()

@@ -14,12 +14,14 @@ leaves the table unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.orders import DEFAULT_TZ, accepted_orders, classify_messages, local_day
-from ordermill.session import checkpoint_root
+from ordermill.session import fresh_dir, remove_dir
 from ordermill.sources.messages import read_log_stream
 from ordermill.sinks.upsert import merge_totals
 from ordermill.streaming.ledger import event_versions, gateway_versions, ledger_totals
@@ -28,15 +30,22 @@ from ordermill.streaming.runner import state_partitions
 DAY_MS = 24 * 60 * 60 * 1000
 
 
-def _upserter(target_path: str):
+def _upserter(target: str | Callable[[DataFrame], None]):
+    merge = target if callable(target) else lambda rows: merge_totals(rows, target)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The merge reads its input twice; checkpointing the emitted rows (one per touched group)
-        # runs the micro-batch, and its stateful ledger, exactly once.
-        checkpoint_root(batch.sparkSession)
-        rows = batch.select("store_id", "order_type", "order_date", "order_count",
-                            "order_amount").checkpoint(eager=True)
-        if not rows.isEmpty():
-            merge_totals(rows, target_path)
+        # The merge reads its input twice; storing the emitted rows (one per touched group) runs
+        # the micro-batch, and its stateful ledger, exactly once.
+        spark = batch.sparkSession
+        folder = fresh_dir(spark, "live-totals")
+        try:
+            emitted = batch.select("store_id", "order_type", "order_date", "order_count", "order_amount")
+            emitted.write.parquet(f"{folder}/rows")
+            rows = spark.read.schema(emitted.schema).parquet(f"{folder}/rows")
+            if not rows.isEmpty():
+                merge(rows)
+        finally:
+            remove_dir(spark, folder)
     return upsert
 
 
@@ -48,7 +57,7 @@ def _writer(stream: DataFrame, checkpoint: str, name: str, trigger: str | None,
     return writer.trigger(processingTime=trigger or "5 seconds")
 
 
-def start_order_totals(records: DataFrame, target_path: str, checkpoint: str,
+def start_order_totals(records: DataFrame, target: str | Callable[[DataFrame], None], checkpoint: str,
                        quarantine_path: str | None = None, trigger: str = "5 seconds",
                        idle_timeout_ms: int | None = DAY_MS, tz: str = DEFAULT_TZ,
                        clock_col: str | None = None, available_now: bool = False,
@@ -56,6 +65,8 @@ def start_order_totals(records: DataFrame, target_path: str, checkpoint: str,
                        partitions: int | None = None) -> list[StreamingQuery]:
     """Start the live totals job on a stream of message records (Kafka columns).
 
+    ``target`` is the folder of a totals table, or a function that merges a batch's rows elsewhere,
+    such as :func:`ordermill.sinks.upsert.merge_totals_jdbc` with its connection filled in.
     ``clock_col`` names the column used as processing clock by the same-day gate; by default each
     micro-batch's own time is used.  ``idle_timeout_ms`` expires groups without input for that long
     (their final totals are emitted once with ``expired = true``); pass None for bounded replays.
@@ -71,7 +82,7 @@ def start_order_totals(records: DataFrame, target_path: str, checkpoint: str,
     totals = ledger_totals(versions, idle_timeout_ms, ledger)
     with state_partitions(records.sparkSession, partitions):
         queries = [_writer(totals, f"{checkpoint}/totals", name, trigger, available_now)
-                   .outputMode("update").foreachBatch(_upserter(target_path)).start()]
+                   .outputMode("update").foreachBatch(_upserter(target)).start()]
     if quarantine_path:
         rejects = classified.where(F.col("reject_reason").isNotNull()).select(
             "topic", "partition", "offset", "reject_reason", "line",
@@ -82,28 +93,35 @@ def start_order_totals(records: DataFrame, target_path: str, checkpoint: str,
     return queries
 
 
-def start_event_totals(events: DataFrame, target_path: str, checkpoint: str,
-                       trigger: str = "5 seconds", idle_timeout_ms: int | None = DAY_MS,
+def start_event_totals(events: DataFrame, target: str | Callable[[DataFrame], None], checkpoint: str,
+                       trigger: str = "5 seconds", idle_timeout_ms: int | None = None,
                        available_now: bool = False, name: str = "event_totals",
                        ledger: str = "map_state", partitions: int | None = None) -> StreamingQuery:
-    """Live totals from the structured order-event channel, merged into the totals table."""
+    """Live totals from the structured order-event channel, merged into the totals table.
+
+    Events of this channel may revise an order days later.  A group that expired would then start
+    again from that one order and replace its day's total, so groups are kept unless
+    ``idle_timeout_ms`` is given.
+    """
     totals = ledger_totals(event_versions(events), idle_timeout_ms, ledger)
     with state_partitions(events.sparkSession, partitions):
         return (_writer(totals, f"{checkpoint}/totals", name, trigger, available_now)
-                .outputMode("update").foreachBatch(_upserter(target_path)).start())
+                .outputMode("update").foreachBatch(_upserter(target)).start())
 
 
-def run_order_totals(spark: SparkSession, topic: str, bootstrap_servers: str, checkpoint: str, target_path: str,
+def run_order_totals(spark: SparkSession, topic: str, bootstrap_servers: str, checkpoint: str,
+                     target: str | Callable[[DataFrame], None],
                      quarantine_path: str | None = None, trigger: str = "5 seconds",
                      idle_timeout_ms: int | None = DAY_MS, tz: str = DEFAULT_TZ,
                      starting_offsets: str = "latest",
-                     max_offsets_per_trigger: int | None = None) -> list[StreamingQuery]:
+                     max_offsets_per_trigger: int = 1_000_000) -> list[StreamingQuery]:
     """The live job from a Kafka topic: subscribe, extract, keep ledgers, upsert every trigger.
 
-    The processing clock is each micro-batch's own time.  Returns the running queries (totals and,
+    ``max_offsets_per_trigger`` bounds a micro-batch, so a backlog after an outage is worked off in
+    several.  The processing clock is each micro-batch's own time.  Returns the running queries (totals and,
     with ``quarantine_path``, quarantine); the caller waits on them.
     """
     records = read_log_stream(spark, topic, bootstrap_servers, starting_offsets,
                               max_offsets_per_trigger)
-    return start_order_totals(records, target_path, checkpoint, quarantine_path, trigger,
+    return start_order_totals(records, target, checkpoint, quarantine_path, trigger,
                               idle_timeout_ms, tz)
