@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     live.add_argument("--quarantine")
     live.add_argument("--trigger", default="5 seconds")
     live.add_argument("--timeout-ms", type=int, default=DAY_MS)
+    live.add_argument("--order-buckets", type=int, default=16, help="tasks a store's day is spread over; 1 if the timeout is below a day")
     live.add_argument("--tz", default="+08:00")
     back = sub.add_parser("backfill", help="recompute and upsert totals from stored messages")
     back.add_argument("--tables", required=True)
@@ -67,7 +68,7 @@ def main(argv: list[str] | None = None) -> None:
             target = partial(merge_totals_jdbc, url=args.jdbc_url, table=args.target, properties=properties)
         queries = run_order_totals(spark, args.topic, args.brokers, args.checkpoint, target,
                                    args.quarantine, args.trigger, args.timeout_ms, args.tz,
-                                   max_offsets_per_trigger=args.max_offsets)
+                                   max_offsets_per_trigger=args.max_offsets, buckets=args.order_buckets)
         spark.streams.awaitAnyTermination()
         for query in queries:
             query.stop()

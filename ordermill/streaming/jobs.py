@@ -44,7 +44,7 @@ def update_emissions_stream(spark: SparkSession, base_dir: str,
     """Every update row the running totals emitted, with the micro-batch that emitted it."""
     events = read_table_stream(spark, base_dir, "order_events", max_files_per_trigger)
     return _run(spark, ledger_totals(event_versions(events), None, ledger), "update-emissions",
-                schema=OUTPUT_SCHEMA)
+                "append", OUTPUT_SCHEMA)
 
 
 def running_order_totals_stream(spark: SparkSession, base_dir: str,
@@ -66,8 +66,8 @@ def idle_expiry_stream(spark: SparkSession, base_dir: str, timeout_ms: int = 300
     """
     events = read_table_stream(spark, base_dir, "order_events")
     out, ckpt = fresh_dir(spark, "idle-expiry-out"), fresh_dir(spark, "idle-expiry-ckpt")
-    query = start_to_batches(ledger_totals(event_versions(events), timeout_ms, ledger), out, ckpt,
-                             "update", trigger=trigger)
+    query = start_to_batches(ledger_totals(event_versions(events), timeout_ms, ledger, buckets=1), out, ckpt,
+                             "append", trigger=trigger)
     try:
         def all_expired() -> bool:
             if query.exception():

@@ -89,7 +89,7 @@ def running_totals(versions: DataFrame, timeout_ms: int | None = None) -> DataFr
     """
     timeout = GroupStateTimeout.ProcessingTimeTimeout if timeout_ms else GroupStateTimeout.NoTimeout
     return versions.select(*LEDGER_INPUT).groupBy(*GROUP_KEYS).applyInPandasWithState(
-        make_update(timeout_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "update", timeout)
+        make_update(timeout_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout)
 
 
 def cents(amount: Column) -> Column:
@@ -114,16 +114,17 @@ def gateway_versions(accepted: DataFrame) -> DataFrame:
 
 
 def ledger_totals(versions: DataFrame, timeout_ms: int | None = None,
-                  ledger: str = "map_state") -> DataFrame:
-    """Running group totals with the chosen state layout.
+                  ledger: str = "map_state", buckets: int = 16) -> DataFrame:
+    """Running group totals with the chosen state layout; the query's output mode is append.
 
     ``map_state`` (default) keeps one state entry per order, so batches touch only the orders they
-    carry (best for large groups).  ``arrays`` keeps a group's whole ledger in one state value,
-    which is faster for small groups but rewrites the ledger on every update.
+    carry, and spreads each group over ``buckets`` tasks (best for large groups).  ``arrays`` keeps a
+    group's whole ledger in one state value, which is faster for small groups but rewrites the
+    ledger on every update.
     """
     if ledger == "arrays":
         return running_totals(versions, timeout_ms)
     if ledger == "map_state":
         from ordermill.streaming.map_ledger import running_totals_map_state
-        return running_totals_map_state(versions, timeout_ms)
+        return running_totals_map_state(versions, timeout_ms, buckets)
     raise ValueError(f"unknown ledger layout {ledger!r}")

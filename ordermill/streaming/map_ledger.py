@@ -1,13 +1,18 @@
-"""Per-group ledger with one state entry per order (``transformWithStateInPandas`` + ``MapState``).
+"""Ledger of order versions in two steps, with one state entry per order (``transformWithState``).
 
-Same rules and output as :mod:`ordermill.streaming.ledger`, but a group's orders are separate
-entries of a RocksDB-backed map, and its count and amount total are a small value kept beside
-them.  A micro-batch reads and writes only the orders it carries, so a store with a very large
-day never loads or rewrites its whole ledger, and the state size per entry stays bounded.
+Same rules and output as :mod:`ordermill.streaming.ledger`, laid out so that a store with a very
+large day is spread over many tasks and never loads or rewrites its whole ledger:
 
-Idle expiry uses a processing-time timer per group, moved forward by every batch with input; when
-it fires the group emits its final totals once with ``expired = true`` and its state is cleared.
-Needs the RocksDB state store provider.
+1. Orders: a group's orders are dealt over ``buckets`` by order id.  Each bucket keeps the newest
+   version of its orders as separate map entries and passes on by how much a batch changed its
+   count and amount.
+2. Totals: each group adds up the changes, at most one row per bucket and batch.
+
+Both steps are checkpointed together, so a replayed batch yields the same changes and totals.
+
+Idle expiry uses processing-time timers, moved forward by every batch with input; when a group's
+fires it emits its final totals once with ``expired = true`` and its state is cleared.  Needs the
+RocksDB state store provider, and append as the query's output mode.
 """
 
 from __future__ import annotations
@@ -16,9 +21,9 @@ import sys
 from decimal import Decimal
 from typing import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from ordermill.streaming.ledger import GROUP_KEYS, LEDGER_INPUT, OUTPUT_SCHEMA
@@ -26,17 +31,19 @@ from ordermill.streaming.ledger import GROUP_KEYS, LEDGER_INPUT, OUTPUT_SCHEMA
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DAY_MS = 24 * 60 * 60 * 1000
+CHANGE_SCHEMA = "store_id string, order_type int, order_date string, orders bigint, cents bigint"
 
 
-def _row(key, count: int, cents: int, expired: bool) -> pd.DataFrame:
-    return pd.DataFrame({
-        "store_id": [key[0]], "order_type": [int(key[1])], "order_date": [key[2]],
-        "order_count": [int(count)], "order_amount": [Decimal(int(cents)).scaleb(-2)],
-        "expired": [expired]})
+def _restart_timer(handle, timer_values, timeout_ms: int | None) -> None:
+    if timeout_ms:
+        for timer in list(handle.listTimers()):
+            handle.deleteTimer(timer)
+        handle.registerTimer(timer_values.getCurrentProcessingTimeInMs() + int(timeout_ms))
 
 
-class OrderLedger(StatefulProcessor):
-    """Keeps the newest version of each order of a group and the group's count and total."""
+class OrderVersions(StatefulProcessor):
+    """Keeps the newest version of each order of a bucket; yields the change of its totals."""
 
     def __init__(self, timeout_ms: int | None = None):
         self.timeout_ms = timeout_ms
@@ -45,52 +52,79 @@ class OrderLedger(StatefulProcessor):
         self.handle = handle
         self.orders = handle.getMapState("orders", "order_id string",
                                          "v1 bigint, v2 bigint, v3 bigint, cents bigint")
-        self.totals = handle.getValueState("totals", "orders bigint, cents bigint")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frames = [f for f in rows if not f.empty]
-        known = self.totals.exists()
-        count, total = self.totals.get() if known else (0, 0)
-        if frames:
-            batch = pd.concat(frames, ignore_index=True)
-            newest = batch.sort_values(["v1", "v2", "v3"]).drop_duplicates("order_id", keep="last")
-            for oid, v1, v2, v3, cents in zip(newest["order_id"], newest["v1"], newest["v2"],
-                                              newest["v3"], newest["cents"]):
-                ver, cents = (int(v1), int(v2), int(v3)), int(cents)
-                # A group without state has no orders yet, so no lookup is needed.
-                old = self.orders.getValue((oid,)) if known else None
-                if old is not None:
-                    if ver <= (int(old[0]), int(old[1]), int(old[2])):
-                        continue
-                    total += cents - int(old[3])
-                else:
-                    count += 1
-                    total += cents
-                self.orders.updateValue((oid,), (*ver, cents))
-            self.totals.update((int(count), int(total)))
-        if self.timeout_ms:
-            for timer in (self.handle.listTimers() if known else []):
-                self.handle.deleteTimer(timer)
-            now = timerValues.getCurrentProcessingTimeInMs()
-            self.handle.registerTimer(now + int(self.timeout_ms))
-        yield _row(key, count, total, False)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.totals.exists():
-            count, total = self.totals.get()
-            yield _row(key, count, total, True)
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        newest = {}
+        for row in rows:
+            version = (row.v1, row.v2, row.v3, row.cents)
+            if row.order_id not in newest or version[:3] > newest[row.order_id][:3]:
+                newest[row.order_id] = version
+        orders = change = 0
+        for oid, version in newest.items():
+            old = self.orders.getValue((oid,))
+            if old is None:
+                orders, change = orders + 1, change + version[3]
+            elif version[:3] > tuple(old[:3]):
+                change += version[3] - old[3]
+            else:
+                continue
+            self.orders.updateValue((oid,), version)
+        _restart_timer(self.handle, timerValues, self.timeout_ms)
+        yield Row(store_id=key[0], order_type=key[1], order_date=key[2], orders=orders, cents=change)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         self.orders.clear()
+        return iter(())
+
+    def close(self) -> None:
+        pass
+
+
+class GroupTotals(StatefulProcessor):
+    """Adds up the changes of a group's buckets."""
+
+    def __init__(self, timeout_ms: int | None = None):
+        self.timeout_ms = timeout_ms
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.totals = handle.getValueState("totals", "orders bigint, cents bigint")
+
+    def _row(self, key, orders: int, cents: int, expired: bool) -> Row:
+        return Row(store_id=key[0], order_type=key[1], order_date=key[2],
+                   order_count=orders, order_amount=Decimal(cents).scaleb(-2), expired=expired)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        orders, cents = self.totals.get() or (0, 0)
+        for row in rows:
+            orders, cents = orders + row.orders, cents + row.cents
+        self.totals.update((orders, cents))
+        _restart_timer(self.handle, timerValues, self.timeout_ms)
+        yield self._row(key, orders, cents, False)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        orders, cents = self.totals.get() or (0, 0)
         self.totals.clear()
+        yield self._row(key, orders, cents, True)
 
     def close(self) -> None:
         pass
 
 
-def running_totals_map_state(versions: DataFrame, timeout_ms: int | None = None) -> DataFrame:
-    """Running (count, amount, expired) per group; one state entry per order (see module doc)."""
+def running_totals_map_state(versions: DataFrame, timeout_ms: int | None = None, buckets: int = 16) -> DataFrame:
+    """Running (count, amount, expired) per group; one state entry per order (see module doc).
+
+    A bucket expires when it is idle itself, even if others of its group are not.  That is harmless
+    once a group's day is over, so several ``buckets`` need a timeout of a day or more, or none.
+    """
+    if timeout_ms and timeout_ms < DAY_MS and buckets > 1:
+        raise ValueError("groups that expire within a day can't be split; use buckets=1")
     spark = versions.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    return versions.select(*LEDGER_INPUT).groupBy(*GROUP_KEYS).transformWithStateInPandas(
-        statefulProcessor=OrderLedger(timeout_ms), outputStructType=OUTPUT_SCHEMA,
-        outputMode="Update", timeMode="ProcessingTime" if timeout_ms else "None")
+    time_mode = "ProcessingTime" if timeout_ms else "None"
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket")
+    changes = versions.select(*LEDGER_INPUT, bucket).groupBy(*GROUP_KEYS, "bucket").transformWithState(
+        statefulProcessor=OrderVersions(timeout_ms), outputStructType=CHANGE_SCHEMA, outputMode="Append", timeMode=time_mode)
+    return changes.groupBy(*GROUP_KEYS).transformWithState(
+        statefulProcessor=GroupTotals(timeout_ms), outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode=time_mode)

@@ -2,7 +2,7 @@
 
 Two streaming queries share the source:
 
-* totals -- extraction chain -> accepted orders -> per-group ledger (``applyInPandasWithState``) ->
+* totals -- extraction chain -> accepted orders -> ledger of order versions ->
   each batch's updated groups merged into the totals table by key;
 * quarantine -- every message that yields no accepted order, with its reason, appended to a
   Parquet table partitioned by the processing day.
@@ -62,7 +62,7 @@ def start_order_totals(records: DataFrame, target: str | Callable[[DataFrame], N
                        idle_timeout_ms: int | None = DAY_MS, tz: str = DEFAULT_TZ,
                        clock_col: str | None = None, available_now: bool = False,
                        name: str = "order_totals", ledger: str = "map_state",
-                       partitions: int | None = None) -> list[StreamingQuery]:
+                       partitions: int | None = None, buckets: int = 16) -> list[StreamingQuery]:
     """Start the live totals job on a stream of message records (Kafka columns).
 
     ``target`` is the folder of a totals table, or a function that merges a batch's rows elsewhere,
@@ -71,7 +71,8 @@ def start_order_totals(records: DataFrame, target: str | Callable[[DataFrame], N
     micro-batch's own time is used.  ``idle_timeout_ms`` expires groups without input for that long
     (their final totals are emitted once with ``expired = true``); pass None for bounded replays.
     ``ledger`` chooses the state layout (see :func:`ordermill.streaming.ledger.ledger_totals`) and
-    ``partitions`` the number of state partitions (default: the core count; fixed at first start).
+    ``partitions`` the number of state partitions (fixed at first start).  ``buckets`` spreads the
+    orders of one group over as many tasks; a timeout of less than a day needs ``buckets=1``.
     Returns the totals query and, when ``quarantine_path`` is given, the quarantine query.
     """
     if clock_col is None:
@@ -79,10 +80,10 @@ def start_order_totals(records: DataFrame, target: str | Callable[[DataFrame], N
         clock_col = "_clock"
     classified = classify_messages(records, tz=tz, clock_col=clock_col)
     versions = gateway_versions(accepted_orders(classified))
-    totals = ledger_totals(versions, idle_timeout_ms, ledger)
+    totals = ledger_totals(versions, idle_timeout_ms, ledger, buckets)
     with state_partitions(records.sparkSession, partitions):
         queries = [_writer(totals, f"{checkpoint}/totals", name, trigger, available_now)
-                   .outputMode("update").foreachBatch(_upserter(target)).start()]
+                   .outputMode("append").foreachBatch(_upserter(target)).start()]
     if quarantine_path:
         rejects = classified.where(F.col("reject_reason").isNotNull()).select(
             "topic", "partition", "offset", "reject_reason", "line",
@@ -96,17 +97,17 @@ def start_order_totals(records: DataFrame, target: str | Callable[[DataFrame], N
 def start_event_totals(events: DataFrame, target: str | Callable[[DataFrame], None], checkpoint: str,
                        trigger: str = "5 seconds", idle_timeout_ms: int | None = None,
                        available_now: bool = False, name: str = "event_totals",
-                       ledger: str = "map_state", partitions: int | None = None) -> StreamingQuery:
+                       ledger: str = "map_state", partitions: int | None = None, buckets: int = 16) -> StreamingQuery:
     """Live totals from the structured order-event channel, merged into the totals table.
 
     Events of this channel may revise an order days later.  A group that expired would then start
     again from that one order and replace its day's total, so groups are kept unless
     ``idle_timeout_ms`` is given.
     """
-    totals = ledger_totals(event_versions(events), idle_timeout_ms, ledger)
+    totals = ledger_totals(event_versions(events), idle_timeout_ms, ledger, buckets)
     with state_partitions(events.sparkSession, partitions):
         return (_writer(totals, f"{checkpoint}/totals", name, trigger, available_now)
-                .outputMode("update").foreachBatch(_upserter(target)).start())
+                .outputMode("append").foreachBatch(_upserter(target)).start())
 
 
 def run_order_totals(spark: SparkSession, topic: str, bootstrap_servers: str, checkpoint: str,
@@ -114,7 +115,7 @@ def run_order_totals(spark: SparkSession, topic: str, bootstrap_servers: str, ch
                      quarantine_path: str | None = None, trigger: str = "5 seconds",
                      idle_timeout_ms: int | None = DAY_MS, tz: str = DEFAULT_TZ,
                      starting_offsets: str = "latest",
-                     max_offsets_per_trigger: int = 1_000_000) -> list[StreamingQuery]:
+                     max_offsets_per_trigger: int = 1_000_000, buckets: int = 16) -> list[StreamingQuery]:
     """The live job from a Kafka topic: subscribe, extract, keep ledgers, upsert every trigger.
 
     ``max_offsets_per_trigger`` bounds a micro-batch, so a backlog after an outage is worked off in
@@ -124,4 +125,4 @@ def run_order_totals(spark: SparkSession, topic: str, bootstrap_servers: str, ch
     records = read_log_stream(spark, topic, bootstrap_servers, starting_offsets,
                               max_offsets_per_trigger)
     return start_order_totals(records, target, checkpoint, quarantine_path, trigger,
-                              idle_timeout_ms, tz)
+                              idle_timeout_ms, tz, buckets=buckets)

@@ -74,7 +74,7 @@ def test_state_sequence(spark, ledger):
     _write_batches(spark, batches, folder)
     stream = read_table_stream(spark, folder, "order_events", max_files_per_trigger=1)
     run_available(start_to_batches(ledger_totals(event_versions(stream), None, ledger), out, ckpt,
-                                   available_now=True))
+                                   "append", available_now=True))
     got = sorted((r.batch_id, r.order_count, r.order_amount, r.expired)
                  for r in read_batches(spark, out, OUT).collect())
     assert got == [(0, 2, Decimal("17.00"), False), (1, 3, Decimal("26.00"), False),
@@ -90,7 +90,7 @@ def test_stream_equals_batch(spark, data_dir, ledger):
     _write_batches(spark, parts, folder)
     stream = read_table_stream(spark, folder, "order_events", max_files_per_trigger=1)
     run_available(start_to_batches(ledger_totals(event_versions(stream), None, ledger), out, ckpt,
-                                   available_now=True))
+                                   "append", available_now=True))
     emitted = read_batches(spark, out, OUT)
     assert emitted.select("batch_id").distinct().count() == 3
     final = last_per_key(emitted, ["store_id", "order_type", "order_date"]).drop("expired")
@@ -104,8 +104,8 @@ def test_idle_expiry_emits_once_and_drops_state(spark, ledger):
     _write_batches(spark, [[_ev("A", 10, 1), _ev("B", 5, 2),
                             ("S2", 2, "20240105", "X", Decimal(7), 3, None)]], folder)
     stream = read_table_stream(spark, folder, "order_events")
-    query = start_to_batches(ledger_totals(event_versions(stream), 1000, ledger), out, ckpt,
-                             trigger="500 milliseconds")
+    query = start_to_batches(ledger_totals(event_versions(stream), 1000, ledger, buckets=1), out, ckpt,
+                             "append", trigger="500 milliseconds")
     try:
         def expired():
             try:
@@ -131,3 +131,21 @@ def test_idle_expiry_emits_once_and_drops_state(spark, ledger):
     assert rows.count(("S2", 1, Decimal("7.00"))) == 1
     assert all(r in {("S1", 2, Decimal("15.00")), ("S2", 1, Decimal("7.00")),
                      ("S1", 1, Decimal("4.00"))} for r in rows)
+
+
+def test_orders_of_one_store_are_spread_over_state_groups(spark):
+    # Made-up orders of a single store and day.
+    folder, out, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("in-", "out-", "ckpt-"))
+    _write_batches(spark, [[_ev(f"O{i}", 1, i) for i in range(200)]], folder)
+    versions = event_versions(read_table_stream(spark, folder, "order_events"))
+    run_available(start_to_batches(ledger_totals(versions), out, ckpt, "append", available_now=True, partitions=4))
+    assert [(r.order_count, r.order_amount) for r in read_batches(spark, out, OUT).collect()] == [(200, Decimal("200.00"))]
+    operators = [r.operatorId for r in spark.read.format("state-metadata").load(ckpt).collect()]
+    state = spark.read.format("statestore").option("stateVarName", "orders").option("operatorId", max(operators)).load(ckpt)
+    assert state.count() == 200 and state.select("key").distinct().count() == 16
+
+
+def test_groups_that_expire_within_a_day_are_not_spread(spark, data_dir):
+    versions = event_versions(read_table_stream(spark, f"{data_dir}/sf0.001", "order_events"))
+    with pytest.raises(ValueError, match="buckets=1"):
+        ledger_totals(versions, 1000)
