@@ -5,7 +5,8 @@ Counts are quantised on a log scale: a count of level q enters the filter as the
 which most are, costs one entry.  The filter is cut into segments by n-gram hash; each is built by
 the task that counted its n-grams, and only finished bits travel to the workers.
 
-The score interpolates bigrams with smoothed single tokens:
+Tokens are words with A-Z as a-z; other letters keep their case.  The score interpolates bigrams
+with smoothed single tokens:
 P(w | v) = weight * c(v w) / c(v) + (1 - weight) * (c(w) + 0.1) / (N + 0.1 (V + 1)).
 """
 
@@ -27,6 +28,7 @@ START, END = np.uint64(0x5354415254), np.uint64(0x454E44)      # tokens no word
 SMOOTHING = 0.1
 LEVEL_BASE = 1.5                                                # counts 1, 2, 3 have levels of their own
 HASHES = 7                                                      # bits set per entry
+_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)      # A-Z never occur inside a UTF-8 character
 
 
 @dataclass
@@ -47,6 +49,7 @@ def _ngrams(texts: pa.Array):
     """Per batch: tokens (each text's words, then one end), the bigram that ends at each token, and
     the number of tokens per text."""
     words = split_words(texts)
+    words.data = _LOWER[words.data]
     sizes = words.counts() + 1
     tokens = np.full(int(sizes.sum()), END, dtype=np.uint64)
     tokens[np.arange(len(words.starts)) + words.text_of_word()] = hash_words(words)

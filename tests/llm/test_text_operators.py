@@ -48,7 +48,8 @@ def test_contamination_matches_a_word_by_word_search(spark):
 def test_scores_beat_single_tokens_on_held_out_text(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     rows = docs.select("doc_id", "text").collect()
-    tokens = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", r.text or "") + [None] for r in rows}
+    lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
+    tokens = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", lower(r.text)) + [None] for r in rows}
     model = ngram_filter.train(docs.where("doc_id % 10 <> 0"))
     counts = collections.Counter(t for i, own in tokens.items() if i % 10 for t in own)
     total = sum(counts.values())
@@ -69,6 +70,14 @@ def test_scores_of_odd_texts(spark):
         assert sorted(r.n_tokens for r in got.collect()) == [1, 1, 2, 5] and got.where("isnan(score)").count() == 0
 
 
+def test_scores_ignore_the_case_of_ascii_letters_only(spark):
+    docs = spark.createDataFrame([(1, "The tree THE École"), (2, "the Tree the École"), (3, "the tree the école")], "doc_id int, text string")
+    model = ngram_filter.train(docs.where("doc_id = 1"))
+    got = {r["id"]: r for r in ngram_filter.score_texts(docs, model).collect()}
+    assert model.types == 4 and [got[i].n_known for i in (1, 2, 3)] == [5, 5, 4]
+    assert got[1].score == got[2].score > got[3].score
+
+
 def test_languages_from_all_evidence(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     profiles = language_id.learn_profiles(docs.where("doc_id % 2 = 0"))
