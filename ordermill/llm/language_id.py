@@ -4,6 +4,9 @@ Four kinds of evidence about a page are multiplied: the likelihood of its text u
 profiles, the language that its markup declares, and a prior of its host, which is smoothed towards
 that of the host's address suffix and that towards the whole corpus.  Priors and the reliability of
 declarations are counted over all pages by grouped aggregation, from the texts alone.
+
+The languages compete with "none of these": a text whose trigrams are rare in every profile, such as
+one in another language or random letters, is not accepted, whichever profile it resembles most.
 """
 
 from __future__ import annotations
@@ -27,10 +30,12 @@ _LETTER = np.array([b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128
 
 @dataclass
 class Profiles:
-    """Log probability of each hashed trigram per language; the last row, for no trigram, is 0."""
+    """Log probability of each hashed trigram per language, and by how much each speaks for a known
+    language (above 0) or against all of them; the last row of both, for no trigram, is 0."""
 
     languages: list[str]
     log_probability: np.ndarray
+    familiarity: np.ndarray
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +52,20 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bucket, offsets
 
 
+def _familiarity(counts: np.ndarray) -> np.ndarray:
+    """Log probability of each trigram in the language where it is most frequent, above a floor.
+
+    The floor lies halfway between what labelled text reaches on average, with each trigram judged
+    without its own occurrence, and evenly spread trigrams; at least 1 below the former.
+    """
+    whole = counts.sum(axis=1, keepdims=True) + 0.5 * BUCKETS
+    best = np.log(((counts + 0.5) / whole).max(axis=0, initial=1e-12))
+    others = np.log((np.maximum(counts - 1, 0) + 0.5) / (whole - 1))
+    reached = (counts * others).sum() / max(counts.sum(), 1)
+    floor = reached - max(1.0, (reached + np.log(BUCKETS)) / 2)
+    return np.append(best - floor, 0).astype(np.float32)
+
+
 def learn_profiles(labelled: DataFrame, text_col: str = "text", language_col: str = "lang", id_col: str = "doc_id",
                    sample_rows: int = 20_000) -> Profiles:
     """Fit trigram profiles on about ``sample_rows`` labelled rows, picked by a hash of their id."""
@@ -69,15 +88,16 @@ def learn_profiles(labelled: DataFrame, text_col: str = "text", language_col: st
             .mapInArrow(run, "language string, counts binary").toLocalIterator():
         counted[language] = counted.get(language, 0) + np.frombuffer(counts, np.int64)
     languages = sorted(counted)
-    table = np.array([counted[x] for x in languages], np.float64).reshape(-1, BUCKETS + 1).T + 0.5
+    counts = np.array([counted[x] for x in languages], np.float64).reshape(-1, BUCKETS + 1)
+    table = counts.T + 0.5
     table = np.log(table / table[:-1].sum(axis=0)).astype(np.float32)
     table[-1] = 0
-    return Profiles(languages, table)
+    return Profiles(languages, table, _familiarity(counts[:, :-1]))
 
 
 def visible_text(html: Column) -> Column:
-    """Markup, scripts, styles and comments removed."""
-    return F.regexp_replace(html, r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->|<[^>]*>", " ")
+    """Markup, scripts, styles, comments and escaped punctuation removed."""
+    return F.regexp_replace(html, r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->|<[^>]*>|&(?:amp|lt|gt|quot|apos|nbsp);", " ")
 
 
 def declared_language(html: Column) -> Column:
@@ -96,24 +116,26 @@ def _text_evidence(profiles: Profiles, damping: float):
             bucket, offsets = _trigrams(batch.column("text"))
             sums = np.array([np.add.reduceat(np.append(table[bucket, i], np.float32(0)), offsets[:-1], dtype=np.float64)
                              for i in range(n)]).reshape(n, -1).T * damping
+            familiar = np.add.reduceat(np.append(profiles.familiarity[bucket], np.float32(0)), offsets[:-1], dtype=np.float64) * damping
             seen = np.add.reduceat(np.append(bucket < BUCKETS, False), offsets[:-1], dtype=np.int64)
             empty = offsets[1:] == offsets[:-1]
-            sums[empty], seen[empty] = 0, 0
+            sums[empty], seen[empty], familiar[empty] = 0, 0, 0
             yield pa.RecordBatch.from_arrays(
                 [batch.column(name) for name in ("id", "declared", "host", "suffix")]
-                + [pa.array(seen), pa.array(list(sums), pa.list_(pa.float64()))],
-                ["id", "declared", "host", "suffix", "trigrams", "evidence"])
+                + [pa.array(seen), pa.array(familiar), pa.array(list(sums), pa.list_(pa.float64()))],
+                ["id", "declared", "host", "suffix", "trigrams", "familiar", "evidence"])
     return run
 
 
 def identify(pages: DataFrame, profiles: Profiles, id_col: str, text: Column, declared: Column, host: Column, suffix: Column,
-             damping: float = 0.2, strength: float = 10.0, min_confidence: float = 0.5) -> DataFrame:
+             damping: float = 0.2, strength: float = 10.0, min_confidence: float = 0.5, foreign_share: float = 0.01) -> DataFrame:
     """Per row: ``id``, ``language``, ``confidence``, ``text_language`` (by text alone), ``declared``
     and ``accepted``.
 
     text, declared, host, suffix: column expressions over ``pages``; null counts as unknown.
     damping: weight of a trigram's log probability, below 1 because neighbours overlap.
     strength: pages that a smoother level is worth in the prior below it.
+    foreign_share: share of texts expected in none of the languages, which decides on very short ones.
 
     A row is accepted if its text has letters and the best language reaches ``min_confidence``.
     Without letters ``text_language`` is null and the prior decides.  Rows with equal ids are judged
@@ -127,7 +149,7 @@ def identify(pages: DataFrame, profiles: Profiles, id_col: str, text: Column, de
                         known(suffix).alias("suffix"), known(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     scored = pin(rows.mapInArrow(_text_evidence(profiles, damping), f"id {kind}, declared string, host string, suffix string, "
-                                                                    "trigrams bigint, evidence array<double>")
+                                                                    "trigrams bigint, familiar double, evidence array<double>")
                  .withColumn("best", F.when(F.col("trigrams") > 0, F.array_position("evidence", F.array_max("evidence")).cast("int"))))
 
     votes = [F.count(F.when(F.col("best") == i + 1, 1)).alias(f"n{i}") for i in range(len(names))]
@@ -157,7 +179,8 @@ def identify(pages: DataFrame, profiles: Profiles, id_col: str, text: Column, de
     fused = (scored.join(priors, ["suffix", "host"]).withColumn("languages", F.lit(names))
              .withColumn("fused", add(add("evidence", "prior"), declaration)).withColumn("top", F.array_max("fused")))
     odds = F.aggregate("fused", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("top")))
-    return (fused.withColumn("confidence", 1 / odds)
+    foreign = F.exp(-F.col("familiar")) * (foreign_share / (1 - foreign_share))          # odds against all languages
+    return (fused.withColumn("confidence", 1 / odds / (1 + foreign))
             .select("id", F.element_at("languages", F.array_position("fused", F.col("top")).cast("int")).alias("language"), "confidence",
                     F.when(F.col("trigrams") > 0, F.element_at("languages", F.coalesce("best", F.lit(1)))).alias("text_language"), F.nullif("declared", F.lit("")).alias("declared"),
                     ((F.col("trigrams") > 0) & (F.col("confidence") >= min_confidence)).alias("accepted")))

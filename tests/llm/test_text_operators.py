@@ -90,6 +90,19 @@ def test_languages_from_all_evidence(spark, data_dir):
     assert judge(pages.limit(0), F.lit("fr")).count() == 0
 
 
+def test_text_in_no_known_language_is_not_accepted(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    profiles = language_id.learn_profiles(docs.where("doc_id % 2 = 0"))
+    pick = random.Random(3)
+    foreign = ["Все люди рождаются свободными и равными в своем достоинстве и правах.", "人人生而自由，在尊严和权利上一律平等。他们赋有理性和良心。",
+               "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+               " ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40))]
+    judge = lambda rows: language_id.identify(rows, profiles, "doc_id", F.col("text"), F.lit(None), F.lit(None), F.lit(None))
+    assert judge(spark.createDataFrame(list(enumerate(foreign)), "doc_id int, text string")).where("accepted").count() == 0
+    known = docs.where("doc_id % 2 = 1 and length(text) > 20")
+    assert judge(known).where("accepted").count() >= 0.99 * known.count()
+
+
 def test_markup_and_addresses(spark):
     html = "<!-- a --><HTML class=x LANG='de-AT'><script>var t='</p>';</script><p>Wort</p>"
     row = spark.createDataFrame([(html, "https://me@Www.Example.org:80/x?y")], "h string, u string").select(
