@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import textwrap
 
 import pytest
 from hypothesis import given
@@ -128,6 +129,29 @@ def test_licences_match_every_template_by_brute_force(spark):
     assert "MIT" in got[0] and "MIT" in got[1] and "MIT" in got[5] and not got[2]
 
 
+def test_licences_inside_other_text(spark):
+    name = lambda key, at: license_scan.TEMPLATES[key][at]
+    commented = lambda notice, mark: f"{mark} Copyright 2020 Some One\n{mark}\n" + "\n".join(
+        f"{mark} {line}" for line in textwrap.wrap(notice, 60)) + f"\n{mark}\n{mark} This module reads tables and writes them.\nimport os\n"
+    cases = {
+        "Copyright 2020 Some One. Released under the MIT License.": ["MIT"],
+        commented(name("MIT", 2), "#") + "x = 1\n" * 200: ["MIT"],
+        commented(name("GPL-3.0-or-later", 0), " *"): ["GPL-3.0-or-later"],
+        commented(name("GPL-2.0-or-later", 0), "//"): ["GPL-2.0-or-later"],
+        name("BSD-3-Clause", 1).replace("the copyright holder", "Some One"): ["BSD-3-Clause"],
+        name("BSD-2-Clause", 1): ["BSD-2-Clause"],
+        name("CC-BY-NC-4.0", 1): ["CC-BY-NC-4.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0-only"],
+        "Use it under the Apache License, Version 2.0. Parts are released under the MIT License.": ["Apache-2.0", "MIT"],
+        "Licensed under the Apache License, Version 1.1.": [],
+        "This work is licensed under terms that the public may read, free of charge.": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")
+    got = {r["id"]: r.licenses for r in license_scan.scan_licenses(rows).collect()}
+    assert [[x.license for x in got[i]] for i in range(len(cases))] == list(cases.values())
+    assert got[0][0].passage == "Released under the MIT License."
+
+
 @given(st.text(alphabet="<|>\\turnexd ", max_size=40))
 def test_escaping_is_reversible(text):
     template = chat_format.Template()
