@@ -1,16 +1,12 @@
-"""Repeated passages found by relative Lempel-Ziv parsing against an index of all documents.
+"""Repeated passages found through phrases that several documents hold.
 
-Relative parsing rewrites a document as factors, stretches that can be copied from a reference.
-The reference here is the whole corpus, too large for any one task, so its blocks are phrases of
-half a passage's length, picked by content: every passage contains a picked phrase, and equal
-passages contain the same one.
+The corpus is too large for any one task, so it is indexed by phrases of half a passage's length,
+picked by content: every passage contains a picked phrase, and equal passages contain the same one.
 
 1. Index: each document's picked phrases; those that a second document holds as well are entered
    in a bit table of fixed size, which every task gets.
-2. Parse: a document is cut greedily into factors, each running on for as long as the next picked
-   phrase is indexed.  Text outside them can't be copied and goes no further.
-3. Check: every position of a factor, its boundaries included, where a whole passage starts is
-   looked up exactly, by the passage's hash and the smallest document that holds it.
+2. Select: passages whose picked phrase isn't in the table occur once and go no further.
+3. Check: every other passage is looked up by its hash and the smallest document that holds it.
 
 A false entry in the bit table only sends more positions to the exact check.
 """
