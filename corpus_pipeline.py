@@ -19,8 +19,10 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in one of the corpus's languages."""
+    """Keep documents written in one of the corpus's languages; all of them if none has a label."""
     profiles = language_id.learn_profiles(docs)
+    if not profiles.languages:
+        return docs
     found = language_id.identify(docs, profiles, "doc_id", F.col("text"), F.col("lang"), F.col("source"), F.lit(None))
     return _only(docs, found.where("accepted").select("id"))
 

@@ -139,14 +139,17 @@ def identify(pages: DataFrame, profiles: Profiles, id_col: str, text: Column, de
 
     A row is accepted if its text has letters and the best language reaches ``min_confidence``.
     Without letters ``text_language`` is null and the prior decides.  Rows with equal ids are judged
-    one by one; an empty table gives an empty result.
+    one by one; an empty table gives an empty result.  Profiles without languages, learned from a table
+    without labels, tell nothing: languages are null, confidence is 0 and no row is accepted.
     """
     names = profiles.languages
-    if not names:
-        raise ValueError("no labelled text to learn languages from")
     known = lambda c: F.coalesce(c.cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), known(declared).alias("declared"), known(host).alias("host"),
                         known(suffix).alias("suffix"), known(text).alias("text"))
+    if not names:
+        nothing = F.lit(None).cast("string")
+        return rows.select("id", nothing.alias("language"), F.lit(0.0).alias("confidence"), nothing.alias("text_language"),
+                           F.nullif("declared", F.lit("")).alias("declared"), F.lit(False).alias("accepted"))
     kind = rows.schema["id"].dataType.simpleString()
     scored = pin(rows.mapInArrow(_text_evidence(profiles, damping), f"id {kind}, declared string, host string, suffix string, "
                                                                     "trigrams bigint, familiar double, evidence array<double>")

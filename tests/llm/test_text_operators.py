@@ -15,6 +15,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ordermill.llm import (chat_format, decontamination, language_id, license_scan, ngram_filter, source_mixing,
                            warc_archive)
 from ordermill.session import fresh_dir
@@ -104,6 +105,15 @@ def test_text_in_no_known_language_is_not_accepted(spark, data_dir):
     assert judge(known).where("accepted").count() >= 0.99 * known.count()
 
 
+def test_languages_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some text", None, "s"), (2, None, None, None)], "doc_id int, text string, lang string, source string")
+    for table in (docs, docs.limit(0)):
+        profiles = language_id.learn_profiles(table)
+        got = language_id.identify(docs, profiles, "doc_id", F.col("text"), F.lit("fr"), F.col("source"), F.lit(None)).collect()
+        assert sorted(tuple(r) for r in got) == [(i, None, 0.0, None, "fr", False) for i in (1, 2)]
+        assert corpus_pipeline.identify_language(spark, table, "").count() == table.count()
+
+
 def test_markup_and_addresses(spark):
     html = "<!-- a --><HTML class=x LANG='de-AT'><script>var t='</p>';</script><p>Wort</p>"
     row = spark.createDataFrame([(html, "https://me@Www.Example.org:80/x?y")], "h string, u string").select(
