@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import (decontamination, exact_dedup, language_id, license_scan, ngram_filter, simhash_dedup,
-                           source_mixing, substring_dedup, warc_archive)
+from ordermill.llm import (collocations, decontamination, exact_dedup, language_id, license_scan, ngram_filter, secret_scan,
+                           simhash_dedup, source_mixing, substring_dedup, warc_archive, whitening)
 from ordermill.llm.shared import table
 from ordermill.session import fresh_dir
 
@@ -73,3 +73,23 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without passages of 50 words that an earlier document holds."""
     found = substring_dedup.remove_repeated_passages(table(spark, base_dir, "documents"), passage_words=50)
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coordinates of every embedding along the four directions of largest variance, scaled to unit variance."""
+    return whitening.whiten(table(spark, base_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the three commonest kinds, and where each one stands."""
+    found = secret_scan.find_secrets(table(spark, base_dir, "documents"))
+    kinds = ["assign", "access", "hex"]
+    of_kinds = lambda *names: F.filter("spans", lambda s: s["kind"].isin(*names))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(F.col("id").alias("doc_id"), *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
+                        F.sha2(written(of_kinds(*kinds)), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of two or three words that hold together best, per language."""
+    return collocations.collocations(table(spark, base_dir, "documents"))

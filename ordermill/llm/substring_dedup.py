@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.bit_table import bit_table, entered
 from ordermill.llm.shared import pin
 from ordermill.llm.word_arrays import batches, hash_phrases, hash_words, split_words
 from ordermill.session import fresh_dir
 
 CHUNK_BYTES = 4_000_000
-SEGMENT_BITS = 32_768                       # of Spark's bitmap functions: 4 KB a row
 
 
 def _least(h: np.ndarray, span: int) -> np.ndarray:
@@ -49,11 +49,6 @@ def _passages(texts: pa.Array, passage_words: int):
     return row[at], at - words.first[row[at]], picked[at], at, hashes
 
 
-def _entered(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = hashes & np.uint64(len(bits) * 8 - 1)
-    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
 def _phrases(passage_words: int):
     def run(stream):
         for batch in batches(stream, CHUNK_BYTES, "text"):
@@ -70,7 +65,7 @@ def _candidates(passage_words: int, index):
         bits = index.value
         for batch in batches(stream, CHUNK_BYTES, "text"):
             row, start, picked, at, hashes = _passages(batch.column("text"), passage_words)
-            known = _entered(bits, picked)
+            known = entered(bits, picked)
             passage = hash_phrases(hashes, passage_words)[at[known]]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(row[known])), pa.array(start[known].astype(np.int32)),
@@ -104,21 +99,10 @@ def _touched(index, wanted: bool):
     def run(stream):
         for batch in stream:
             ids = batch.column("key").to_numpy(zero_copy_only=False).view(np.uint64)
-            yield batch.filter(pa.array(_entered(index.value, ids) == wanted)).select(["id", "text"])
+            yield batch.filter(pa.array(entered(index.value, ids) == wanted)).select(["id", "text"])
     return run
 
 
-def _bit_table(hashes: DataFrame, index_bits: int):
-    """Broadcast bit table of a column of hashes: bit ``hash mod index_bits`` is set for each."""
-    slot = F.col(hashes.columns[0]).bitwiseAND(F.lit(index_bits - 1))
-    segments = (hashes.select(F.shiftright(slot, 15).alias("segment"), slot.bitwiseAND(F.lit(SEGMENT_BITS - 1)).alias("bit"))
-                .repartition("segment").groupBy("segment").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    table = np.zeros(index_bits // 8, dtype=np.uint8)
-    for segment, bits in segments.toLocalIterator():
-        table[segment * SEGMENT_BITS // 8:][:SEGMENT_BITS // 8] = np.frombuffer(bits, np.uint8)
-    return hashes.sparkSession.sparkContext.broadcast(table)
-
-
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              passage_words: int = 50, index_bits: int = 1 << 27) -> DataFrame:
     """``(id, n_words, n_removed, text)`` per row: the text without every word that lies in a run of
@@ -134,7 +118,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     kind = rows.schema["id"].dataType.simpleString()
     holders = lambda df, key: df.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     phrases = rows.mapInArrow(_phrases(passage_words), f"id {kind}, phrase bigint")
-    index = _bit_table(holders(phrases, "phrase").select("phrase"), index_bits)
+    index = bit_table(holders(phrases, "phrase").select("phrase"), index_bits)
     passages = rows.mapInArrow(_candidates(passage_words, index), f"id {kind}, start int, passage bigint")
     # The largest intermediate table: Parquet compresses it, a checkpoint would not.
     stored = f"{fresh_dir(docs.sparkSession, 'passages')}/first"
@@ -144,7 +128,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                  .groupBy("id").agg(F.collect_list("start").alias("starts")))
 
     # Only texts that lose words are shuffled to meet their positions; the others are read in place.
-    touched = _bit_table(starts.select(F.xxhash64("id")), index_bits)
+    touched = bit_table(starts.select(F.xxhash64("id")), index_bits)
     keyed, plain = rows.withColumn("key", F.xxhash64("id")), f"id {kind}, text string"
     cut = keyed.mapInArrow(_touched(touched, True), plain).join(starts, "id", "left")
     whole = keyed.mapInArrow(_touched(touched, False), plain).withColumn("starts", F.lit(None).cast("array<int>"))

@@ -11,8 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = b" \t\n\x0b\x0c\r"
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # An odd multiplier has an inverse modulo 2**64, which turns prefix sums into rolling hashes.
 _BASE = 0x9E3779B97F4A7C15
@@ -43,14 +42,19 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find the words of each text; a null text has none."""
+def split_words(texts: pa.Array, between: bytes = SPACE, lower: bool = False) -> Words:
+    """Find the words of each text, which end at the characters ``between`` (ASCII); a null text has
+    none.  ``lower`` turns A-Z into a-z."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, dtype=np.uint8)[offsets[0]:offsets[-1]] if raw else np.empty(0, np.uint8)
     offsets = offsets - offsets[0]
-    inside = ~_SPACE[data]
+    if lower:
+        data = np.where((data >= ord("A")) & (data <= ord("Z")), data | np.uint8(32), data)
+    ends_word = np.zeros(256, dtype=bool)
+    ends_word[list(between)] = True
+    inside = ~ends_word[data]
     before, after = np.empty_like(inside), np.empty_like(inside)
     if len(data):
         before[1:], after[:-1] = inside[:-1], inside[1:]
@@ -63,12 +67,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
-def hash_words(words: Words) -> np.ndarray:
+def hash_words(words: Words, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each word's bytes, the same in every process."""
     padded = np.concatenate([words.data, np.zeros(8, np.uint8)])
     eights = np.lib.stride_tricks.as_strided(padded, (len(words.data) + 1, 8), (1, 1))
     length = words.ends - words.starts
-    h = length.astype(np.uint64) * np.uint64(_BASE)
+    h = length.astype(np.uint64) * np.uint64(_BASE) + np.uint64(seed)
     left, at, todo = length, words.starts, np.arange(len(length))
     while len(todo):
         chunk = eights[at].copy().view("<u8").ravel()
