@@ -69,20 +69,34 @@ def _ball(nodes: DataFrame, width: int, radius: int) -> DataFrame:
             .select(F.col("block").bitwiseXOR(F.col("flip")).alias("key"), "fp"))
 
 
+def _joining(fps: np.ndarray, max_bits: int):
+    """Links between unsigned fingerprints that make one group of all those within ``max_bits`` bits
+    of each other, directly or by steps; fewer links than fingerprints, however many pairs are near."""
+    left, reached = fps, []
+    while len(left):
+        if not reached:
+            reached, left = [left[0]], left[1:]
+        at = reached.pop()
+        near = np.bitwise_count(left ^ at) <= max_bits
+        yield np.full(near.sum(), at), left[near]
+        reached.extend(left[near])
+        left = left[~near]
+
+
 def _colliding(max_bits: int, crowd: int):
-    """Reads (key, fp) sorted by key; yields verified links, and (fp, null) for every member of a
-    key that holds more than ``crowd`` fingerprints."""
+    """Reads (key, fp) sorted by key; yields the links that join near fingerprints of a key, and
+    (fp, null) for every member of a key that holds more than ``crowd`` fingerprints."""
     def links(keys, fps):
-        change = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        bounds = np.concatenate([[0], change, [len(keys)]])
-        crowded = np.repeat(np.diff(bounds) > crowd, np.diff(bounds))
-        yield fps[crowded], None
-        keys, fps = keys[~crowded], fps[~crowded]
-        at, step = np.arange(len(keys)), 1
-        while len(at := at[at + step < len(keys)]) and len(at := at[keys[at] == keys[at + step]]):
-            near = at[np.bitwise_count(fps[at] ^ fps[at + step]) <= max_bits]
-            yield fps[near], fps[near + step]
-            step += 1
+        bounds = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])[:len(keys) + 1])
+        size = np.diff(bounds)
+        yield fps[np.repeat(size > crowd, size)], None
+        bits = fps.view(np.uint64)                     # signed numbers would count the wrong bits
+        two = bounds[:-1][size == 2]
+        two = two[np.bitwise_count(bits[two] ^ bits[two + 1]) <= max_bits]
+        found = [(bits[two], bits[two + 1])]
+        for at in np.flatnonzero((size > 2) & (size <= crowd)):
+            found += _joining(bits[bounds[at]:bounds[at + 1]], max_bits)
+        yield tuple(np.concatenate(side).view(np.int64) for side in zip(*found))
 
     def run(stream):
         keys, fps, spilling = np.empty(0, np.int64), np.empty(0, np.int64), None
@@ -148,6 +162,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = components(similar_links(nodes.select("fp"), max_bits, blocks, crowd))
     grouped = nodes.join(roots, nodes.fp == roots.node, "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    least = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    least = pin(grouped.groupBy("root").agg(F.min("first_id").alias("component_id")))   # stored, so that the join can split a hot group
     named = pin(grouped.join(least, "root").select(F.col("fp").alias("fingerprint"), "component_id"))
     return prints.join(named, "fingerprint").select("id", "fingerprint", "component_id")

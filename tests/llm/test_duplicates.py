@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from ordermill.llm.exact_dedup import exact_copies
-from ordermill.llm.simhash_dedup import fingerprint, near_duplicates
+from ordermill.llm.components import components
+from ordermill.llm.simhash_dedup import fingerprint, near_duplicates, similar_links
 from ordermill.llm.substring_dedup import remove_repeated_passages
 
 SCHEMA = "doc_id bigint, text string, id string, kept string, hash string"
@@ -69,8 +70,37 @@ def test_near_duplicates(docs, options):
     assert {r["id"]: (r.fingerprint % 2**64, r.component_id) for r in got} == {i: (prints[i], group[i]) for i in prints}
 
 
+def groups_within(values: list[int], max_bits: int) -> set[frozenset]:
+    """Groups of more than one value, linked by steps of at most ``max_bits`` differing bits."""
+    group = {v: {v} for v in values}
+    for a in values:
+        for b in values:
+            if (a ^ b).bit_count() <= max_bits and group[a] is not group[b]:
+                group[a] |= group[b]
+                group |= dict.fromkeys(group[b], group[a])
+    return {frozenset(g) for g in group.values() if len(g) > 1}
+
+
+@pytest.mark.parametrize("crowd", [2000, 5])
+def test_links_join_exactly_the_near_fingerprints(spark, crowd):
+    pick = random.Random(4)
+    values = {0, 1 << 63, 3 << 62, 2**64 - 1, 2**63 - 1}               # the first bit is a number's sign
+    for size in (1, 2, 2, 3, 30):                                      # the last: a crowd of near fingerprints
+        base = pick.getrandbits(64)
+        values |= {base ^ sum(1 << b for b in pick.sample(range(64), pick.choice([0, 1, 2, 5]))) for _ in range(size)}
+        values |= {base ^ 1 << 63, base ^ 0x8000_0000_0000_7FFF}       # 1 and 16 bits away, both with the sign
+    signed = lambda v: v - (1 << 64) if v >> 63 else v
+    nodes = spark.createDataFrame([(signed(v),) for v in values], "fp bigint")
+    links = similar_links(nodes, crowd=crowd)
+    joined: dict = {}
+    for r in components(links).collect():
+        joined.setdefault(r.root % 2**64, {r.root % 2**64}).add(r.node % 2**64)
+    assert {frozenset(g) for g in joined.values()} == groups_within(sorted(values), 4)
+    if crowd == 2000:
+        assert links.count() < 66 * len(values)
+
+
 def test_chains_of_near_duplicates_are_one_group(spark):
-    from ordermill.llm.components import components
     links = [(i, i + 1) for i in range(200)] + [(1000 + i, 1001 + i) for i in range(0, 20, 2)] + [(5, 5)]
     random.Random(3).shuffle(links)
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
