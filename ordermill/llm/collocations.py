@@ -28,9 +28,9 @@ from ordermill.llm.word_arrays import batches, hash_words, mix, split_words
 from ordermill.session import fresh_dir, remove_dir
 
 BETWEEN_WORDS, BETWEEN_PIECES = b" \t", b".,;:!?\n\x0b\x0c\r"
-CHUNK_BYTES = 4_000_000
-BUFFERED = 4_000_000                                       # occurrences counted at once in a task
-RELATION = "place array<int>, words array<bigint>"
+CHUNK_BYTES, ROW_BYTES = 2_000_000, 200_000                # text counted at once, and in a row of a relation
+BUFFERED = 2_000_000                                       # occurrences counted at once in a task
+RELATION = "step array<int>, words array<bigint>"          # places as steps from the one before
 
 
 def _occurrences(batch: pa.RecordBatch, seed: int):
@@ -38,7 +38,7 @@ def _occurrences(batch: pa.RecordBatch, seed: int):
     and the word boundaries.  Places grow by one from word to word, and by two at a new piece."""
     words = split_words(batch.column("text"), BETWEEN_WORDS + BETWEEN_PIECES, lower=True)
     ends_piece = np.isin(words.data, np.frombuffer(BETWEEN_PIECES, np.uint8))
-    text, piece = words.text_of_word(), np.cumsum(ends_piece)[words.starts]
+    text, piece = words.text_of_word(), np.cumsum(ends_piece, dtype=np.int32)[words.starts]
     new = np.ones(len(text), dtype=bool)
     new[1:] = (piece[1:] != piece[:-1]) | (text[1:] != text[:-1])
     names = batch.column("lang").dictionary_encode()
@@ -60,20 +60,26 @@ def _word_counts(seed: int):
 
 
 def _relation_row(place: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([place.astype(np.int32)], pa.list_(pa.int32())),
-                                       pa.array([words.ravel().view(np.int64)], pa.list_(pa.int64()))], ["place", "words"])
+    return pa.RecordBatch.from_arrays([pa.array([np.diff(place, prepend=0).astype(np.int32)], pa.list_(pa.int32())),
+                                       pa.array([words.ravel().view(np.int64)], pa.list_(pa.int64()))], ["step", "words"])
 
 
 def _frequent_words(seed: int, frequent):
     """The first relation, from texts."""
     def run(stream):
-        for batch in batches(stream, CHUNK_BYTES, "text"):
+        for batch in batches(stream, ROW_BYTES, "text"):
             hashes, place, *_ = _occurrences(batch, seed)
             keep = entered(frequent.value, _phrase_hash(hashes[:, None]))
             yield _relation_row(place[keep], hashes[keep])
     return run
 
 
+def _store(relation: DataFrame, path: str) -> None:
+    """A relation repeats few distinct words, which a large dictionary stores in two or three bytes
+    each; small row groups bound what a task reads at once."""
+    relation.write.option("parquet.dictionary.page.size", 16 << 20).option("parquet.block.size", 8 << 20).parquet(path)
+
+
 def _phrase_hash(words: np.ndarray) -> np.ndarray:
     h = np.zeros(len(words), np.uint64)
     for column in words.T:
@@ -84,8 +90,8 @@ def _phrase_hash(words: np.ndarray) -> np.ndarray:
 def _extended(stream, length: int):
     """Merge-join each row of a relation of ``length`` words with itself at adjacent places."""
     for batch in stream:
-        for place, words in zip(batch.column("place"), batch.column("words")):
-            place, words = place.values.to_numpy(), words.values.to_numpy().view(np.uint64).reshape(-1, length)
+        for step, words in zip(batch.column("step"), batch.column("words")):
+            place, words = np.cumsum(step.values.to_numpy()), words.values.to_numpy().view(np.uint64).reshape(-1, length)
             at = np.flatnonzero(place[1:] == place[:-1] + 1)
             yield place[at], np.hstack([words[at], words[at + 1, -1:]])
 
@@ -96,9 +102,8 @@ def _longer_counts(length: int):
 
     def counted(parts):
         words = np.concatenate(parts)
-        hashes = _phrase_hash(words)
-        order = np.argsort(hashes)
-        words = words[order]
+        bits = 64 // words.shape[1]                        # in the order of their first bits, equal words lie together
+        words = words[np.argsort(sum((words[:, i] >> np.uint64(64 - bits)) << np.uint64(64 - bits * (i + 1)) for i in range(words.shape[1])))]
         first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]).any(axis=1)])[:len(words)])
         n = np.diff(np.append(first, len(words)))
         return pa.RecordBatch.from_arrays([*(pa.array(column.view(np.int64)) for column in words[first].T.copy()), pa.array(n)], names)
@@ -179,7 +184,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     seed, words = _count_words(rows)
     phrases = {1: words.where(F.col("n") >= min_count).select(F.col("word").alias("w0"), "n")}
     folder = fresh_dir(spark, "phrases")
-    rows.mapInArrow(_frequent_words(seed, _table_of(phrases[1], ["w0"], most_bits)), RELATION).write.parquet(f"{folder}/1")
+    _store(rows.mapInArrow(_frequent_words(seed, _table_of(phrases[1], ["w0"], most_bits)), RELATION), f"{folder}/1")
     for length in range(2, max_words + 1):
         relation, names = spark.read.parquet(f"{folder}/{length - 1}"), [f"w{i}" for i in range(length)]
         schema = ", ".join(f"{name} bigint" for name in [*names, "n"])
@@ -187,7 +192,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
                               .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
         if length < max_words:
             frequent = _table_of(phrases[length], names, most_bits)
-            relation.mapInArrow(_longer_relation(length - 1, frequent), RELATION).write.parquet(f"{folder}/{length}")
+            _store(relation.mapInArrow(_longer_relation(length - 1, frequent), RELATION), f"{folder}/{length}")
     remove_dir(spark, folder)
 
     found = None
