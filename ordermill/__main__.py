@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     live.add_argument("--quarantine")
     live.add_argument("--trigger", default="5 seconds")
     live.add_argument("--timeout-ms", type=int, default=DAY_MS)
-    live.add_argument("--order-buckets", type=int, default=16, help="tasks a store's day is spread over; 1 if the timeout is below a day")
+    live.add_argument("--order-buckets", type=int, default=64, help="state values a day's orders are dealt over; 1 if the timeout is below a day")
     live.add_argument("--tz", default="+08:00")
     back = sub.add_parser("backfill", help="recompute and upsert totals from stored messages")
     back.add_argument("--tables", required=True)

@@ -17,8 +17,9 @@ from ordermill.operators.server_logs import access_log_typed
 from ordermill.session import fresh_dir
 from ordermill.sources.tables import read_table_stream
 from ordermill.streaming.ledger import OUTPUT_SCHEMA, event_versions, ledger_totals
-from ordermill.streaming.runner import (last_per_key, read_batches, run_available,
-                                        start_to_batches, state_partitions, wait_until)
+from ordermill.streaming.runner import (last_per_key, read_batches, run_available, start_to_batches,
+                                        state_partitions, wait_until, with_rocksdb)
+from ordermill.streaming.silence import DAY_KEYS, DAY_SCHEMA, finished_silences, store_silences
 
 GROUP_KEYS = ["store_id", "order_type", "order_date"]
 
@@ -40,7 +41,7 @@ def _gateway_lines(spark: SparkSession, base_dir: str, max_files: int | None) ->
 
 def update_emissions_stream(spark: SparkSession, base_dir: str,
                             max_files_per_trigger: int | None = None,
-                            ledger: str = "map_state") -> DataFrame:
+                            ledger: str = "days") -> DataFrame:
     """Every update row the running totals emitted, with the micro-batch that emitted it."""
     events = read_table_stream(spark, base_dir, "order_events", max_files_per_trigger)
     return _run(spark, ledger_totals(event_versions(events), None, ledger), "update-emissions",
@@ -49,7 +50,7 @@ def update_emissions_stream(spark: SparkSession, base_dir: str,
 
 def running_order_totals_stream(spark: SparkSession, base_dir: str,
                                 max_files_per_trigger: int | None = None,
-                                ledger: str = "map_state") -> DataFrame:
+                                ledger: str = "days") -> DataFrame:
     """Exact running daily totals per store and type: the last row each group emitted."""
     emitted = update_emissions_stream(spark, base_dir, max_files_per_trigger, ledger)
     return last_per_key(emitted, GROUP_KEYS)
@@ -57,7 +58,7 @@ def running_order_totals_stream(spark: SparkSession, base_dir: str,
 
 def idle_expiry_stream(spark: SparkSession, base_dir: str, timeout_ms: int = 3000,
                        trigger: str = "1 second", wait_s: float = 300,
-                       ledger: str = "map_state") -> DataFrame:
+                       ledger: str = "days") -> DataFrame:
     """Run the running totals with an idle timeout until every group expired; return the expiry rows.
 
     Each group emits its final totals exactly once with ``expired = true`` and its state is
@@ -89,6 +90,25 @@ def idle_expiry_stream(spark: SparkSession, base_dir: str, timeout_ms: int = 300
     return read_batches(spark, out, OUTPUT_SCHEMA).where("expired").drop("batch_id")
 
 
+def silent_stores_stream(spark: SparkSession, base_dir: str, shortest_s: int = 2 * 3600, tz: str = DEFAULT_TZ,
+                         max_files_per_trigger: int | None = None, wait_s: float = 600) -> DataFrame:
+    """Silences of each store during the day: the time of its last call and when it came back.
+
+    Run live, the query behind it reports a silence while it lasts; the table holds those that ended.
+    """
+    records = read_table_stream(spark, base_dir, "gateway_records", max_files_per_trigger)
+    out, ckpt = fresh_dir(spark, "silent-stores-out"), fresh_dir(spark, "silent-stores-ckpt")
+    query = start_to_batches(with_rocksdb(store_silences(records, shortest_s, tz)), out, ckpt, "append", trigger="0 seconds")
+    try:                                # a query with timers goes on for ever, so it is stopped when its input ends
+        if not wait_until(lambda: query.exception() or (query.lastProgress or {}).get("numInputRows") == 0, wait_s):
+            raise TimeoutError(f"messages were still being read after {wait_s} seconds")
+        if query.exception():
+            raise query.exception()
+    finally:
+        query.stop()
+    return finished_silences(last_per_key(read_batches(spark, out, DAY_SCHEMA), DAY_KEYS))
+
+
 # --- windowed counts ---------------------------------------------------------------------------
 
 def _window_counts(spark: SparkSession, base_dir: str, length: str, slide: str | None,

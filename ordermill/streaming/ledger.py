@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 # lets workers run it without the package being installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+DAY_MS = 24 * 60 * 60 * 1000
 GROUP_KEYS = ["store_id", "order_type", "order_date"]
 LEDGER_INPUT = GROUP_KEYS + ["order_id", "v1", "v2", "v3", "cents"]
 STATE_SCHEMA = ("order_ids array<string>, v1 array<bigint>, v2 array<bigint>, v3 array<bigint>, "
@@ -113,18 +114,23 @@ def gateway_versions(accepted: DataFrame) -> DataFrame:
                            F.col("offset").alias("v3"), cents(F.col("amount")).alias("cents"))
 
 
-def ledger_totals(versions: DataFrame, timeout_ms: int | None = None,
-                  ledger: str = "map_state", buckets: int = 16) -> DataFrame:
+def ledger_totals(versions: DataFrame, timeout_ms: int | None = None, ledger: str = "days",
+                  buckets: int = 64, seed: DataFrame | None = None) -> DataFrame:
     """Running group totals with the chosen state layout; the query's output mode is append.
 
-    ``map_state`` (default) keeps one state entry per order, so batches touch only the orders they
-    carry, and spreads each group over ``buckets`` tasks (best for large groups).  ``arrays`` keeps a
-    group's whole ledger in one state value, which is faster for small groups but rewrites the
-    ledger on every update.
+    ``days`` (default) keeps the orders of all stores by day, dealt over ``buckets`` state values, so a
+    large store is spread over many tasks and a batch touches few values.  It can start from ``seed``,
+    versions already seen.  ``arrays`` keeps each group's ledger in a value of its own; groups that may
+    expire within a day need it, which is what ``buckets=1`` asks for.
     """
-    if ledger == "arrays":
+    short = timeout_ms is not None and timeout_ms < DAY_MS
+    if short and ledger == "days" and buckets > 1:
+        raise ValueError("groups that expire within a day can't share state; use buckets=1")
+    if ledger == "arrays" or short:
+        if seed is not None:
+            raise ValueError("only ledgers by day start from given versions")
         return running_totals(versions, timeout_ms)
-    if ledger == "map_state":
-        from ordermill.streaming.map_ledger import running_totals_map_state
-        return running_totals_map_state(versions, timeout_ms, buckets)
+    if ledger == "days":
+        from ordermill.streaming.day_ledger import running_totals_by_day
+        return running_totals_by_day(versions, timeout_ms, buckets, seed)
     raise ValueError(f"unknown ledger layout {ledger!r}")

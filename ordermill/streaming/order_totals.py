@@ -24,11 +24,9 @@ from ordermill.operators.orders import DEFAULT_TZ, accepted_orders, classify_mes
 from ordermill.session import fresh_dir, remove_dir
 from ordermill.sources.messages import read_log_stream
 from ordermill.sinks.upsert import merge_totals
-from ordermill.streaming.ledger import event_versions, gateway_versions, ledger_totals
+from ordermill.streaming.ledger import DAY_MS, event_versions, gateway_versions, ledger_totals
 from ordermill.streaming.runner import state_partitions
 
-DAY_MS = 24 * 60 * 60 * 1000
-
 
 def _upserter(target: str | Callable[[DataFrame], None]):
     merge = target if callable(target) else lambda rows: merge_totals(rows, target)
@@ -61,8 +59,9 @@ def start_order_totals(records: DataFrame, target: str | Callable[[DataFrame], N
                        quarantine_path: str | None = None, trigger: str = "5 seconds",
                        idle_timeout_ms: int | None = DAY_MS, tz: str = DEFAULT_TZ,
                        clock_col: str | None = None, available_now: bool = False,
-                       name: str = "order_totals", ledger: str = "map_state",
-                       partitions: int | None = None, buckets: int = 16) -> list[StreamingQuery]:
+                       name: str = "order_totals", ledger: str = "days",
+                       partitions: int | None = None, buckets: int = 64,
+                       landed: DataFrame | None = None) -> list[StreamingQuery]:
     """Start the live totals job on a stream of message records (Kafka columns).
 
     ``target`` is the folder of a totals table, or a function that merges a batch's rows elsewhere,
@@ -71,8 +70,12 @@ def start_order_totals(records: DataFrame, target: str | Callable[[DataFrame], N
     micro-batch's own time is used.  ``idle_timeout_ms`` expires groups without input for that long
     (their final totals are emitted once with ``expired = true``); pass None for bounded replays.
     ``ledger`` chooses the state layout (see :func:`ordermill.streaming.ledger.ledger_totals`) and
-    ``partitions`` the number of state partitions (fixed at first start).  ``buckets`` spreads the
-    orders of one group over as many tasks; a timeout of less than a day needs ``buckets=1``.
+    ``partitions`` the number of state partitions (fixed at first start).  ``buckets`` is the number of
+    state values a day's orders are dealt over; a timeout of less than a day needs ``buckets=1``.
+
+    ``landed`` moves the job to a new checkpoint without replaying the topic: the order events landed so
+    far (see :func:`ordermill.plans.sink_jobs.order_events_landing`) become its starting state, and
+    ``records`` must go on where they end.  It only matters at the first start on a checkpoint.
     Returns the totals query and, when ``quarantine_path`` is given, the quarantine query.
     """
     if clock_col is None:
@@ -80,7 +83,9 @@ def start_order_totals(records: DataFrame, target: str | Callable[[DataFrame], N
         clock_col = "_clock"
     classified = classify_messages(records, tz=tz, clock_col=clock_col)
     versions = gateway_versions(accepted_orders(classified))
-    totals = ledger_totals(versions, idle_timeout_ms, ledger, buckets)
+    seed = None if landed is None else gateway_versions(
+        landed.withColumnsRenamed({"event_time": "ts", "seq": "offset"}))
+    totals = ledger_totals(versions, idle_timeout_ms, ledger, buckets, seed)
     with state_partitions(records.sparkSession, partitions):
         queries = [_writer(totals, f"{checkpoint}/totals", name, trigger, available_now)
                    .outputMode("append").foreachBatch(_upserter(target)).start()]
@@ -97,7 +102,7 @@ def start_order_totals(records: DataFrame, target: str | Callable[[DataFrame], N
 def start_event_totals(events: DataFrame, target: str | Callable[[DataFrame], None], checkpoint: str,
                        trigger: str = "5 seconds", idle_timeout_ms: int | None = None,
                        available_now: bool = False, name: str = "event_totals",
-                       ledger: str = "map_state", partitions: int | None = None, buckets: int = 16) -> StreamingQuery:
+                       ledger: str = "days", partitions: int | None = None, buckets: int = 64) -> StreamingQuery:
     """Live totals from the structured order-event channel, merged into the totals table.
 
     Events of this channel may revise an order days later.  A group that expired would then start
@@ -115,7 +120,7 @@ def run_order_totals(spark: SparkSession, topic: str, bootstrap_servers: str, ch
                      quarantine_path: str | None = None, trigger: str = "5 seconds",
                      idle_timeout_ms: int | None = DAY_MS, tz: str = DEFAULT_TZ,
                      starting_offsets: str = "latest",
-                     max_offsets_per_trigger: int = 1_000_000, buckets: int = 16) -> list[StreamingQuery]:
+                     max_offsets_per_trigger: int = 1_000_000, buckets: int = 64) -> list[StreamingQuery]:
     """The live job from a Kafka topic: subscribe, extract, keep ledgers, upsert every trigger.
 
     ``max_offsets_per_trigger`` bounds a micro-batch, so a backlog after an outage is worked off in

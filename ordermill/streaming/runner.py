@@ -19,6 +19,16 @@ from pyspark.sql.streaming import StreamingQuery
 STATE_PARTITIONS = 32
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def with_rocksdb(stream: DataFrame) -> DataFrame:
+    """``stream``, whose stateful steps need the RocksDB state store, in a session that uses it."""
+    if stream.sparkSession.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    return stream
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None):
     """Start a stateful query with ``partitions`` state partitions (default: ``STATE_PARTITIONS``).

@@ -60,7 +60,7 @@ def _ev(oid, amount, seq):
     return ("S1", 1, "20240105", oid, Decimal(amount), seq, None)
 
 
-LEDGERS = ["map_state", "arrays"]
+LEDGERS = ["days", "arrays"]
 
 
 @pytest.mark.parametrize("ledger", LEDGERS)
@@ -138,11 +138,24 @@ def test_orders_of_one_store_are_spread_over_state_groups(spark):
     folder, out, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("in-", "out-", "ckpt-"))
     _write_batches(spark, [[_ev(f"O{i}", 1, i) for i in range(200)]], folder)
     versions = event_versions(read_table_stream(spark, folder, "order_events"))
-    run_available(start_to_batches(ledger_totals(versions), out, ckpt, "append", available_now=True, partitions=4))
+    run_available(start_to_batches(ledger_totals(versions, buckets=16), out, ckpt, "append", available_now=True, partitions=4))
     assert [(r.order_count, r.order_amount) for r in read_batches(spark, out, OUT).collect()] == [(200, Decimal("200.00"))]
     operators = [r.operatorId for r in spark.read.format("state-metadata").load(ckpt).collect()]
     state = spark.read.format("statestore").option("stateVarName", "orders").option("operatorId", max(operators)).load(ckpt)
-    assert state.count() == 200 and state.select("key").distinct().count() == 16
+    held = [len(r[0]) for r in state.select("value.order_id").collect()]
+    assert sum(held) == 200 and len(held) == 16 and max(held) < 40
+
+
+def test_starting_state_continues_as_if_never_stopped(spark):
+    # Made-up versions seen before the start; some orders come again, one of them in an older version.
+    seen = event_versions(spark.createDataFrame(
+        [_ev("A", 10, 1), _ev("A", 12, 5), _ev("B", 5, 2), ("S2", 2, "20240105", "X", Decimal(7), 3, None)], ORDER_EVENTS))
+    folder, out, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("in-", "out-", "ckpt-"))
+    _write_batches(spark, [[_ev("A", 99, 4), _ev("B", 6, 6)], [_ev("C", 1, 7), ("S2", 2, "20240105", "X", Decimal(7), 3, None)]], folder)
+    stream = event_versions(read_table_stream(spark, folder, "order_events", max_files_per_trigger=1))
+    run_available(start_to_batches(ledger_totals(stream, seed=seen), out, ckpt, "append", available_now=True, partitions=3))
+    got = sorted((r.batch_id, r.store_id, r.order_count, r.order_amount) for r in read_batches(spark, out, OUT).collect())
+    assert got == [(0, "S1", 2, Decimal("18.00")), (1, "S1", 3, Decimal("19.00")), (1, "S2", 1, Decimal("7.00"))]
 
 
 def test_groups_that_expire_within_a_day_are_not_spread(spark, data_dir):
