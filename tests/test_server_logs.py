@@ -2,22 +2,54 @@
 
 from __future__ import annotations
 
+import ipaddress
 import re
+from datetime import datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
 from ordermill.plans import log_jobs
 
-OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
-IP4 = rf"{OCTET}(?:\.{OCTET}){{3}}"
-IP6 = rf"(?:[0-9A-Fa-f]{{0,4}}:){{2,7}}(?:[0-9A-Fa-f]{{1,4}}|{IP4})?(?:%[0-9A-Za-z]+)?"
-HOST = r"[0-9A-Za-z][0-9A-Za-z-]{0,62}+(?:\.[0-9A-Za-z][0-9A-Za-z-]{0,62}+)*+\.?"
-NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)"
-COMMON = re.compile(rf'({IP6}|{IP4}|{HOST}) (\S+) (\S+) \[([0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:'
-                    rf'[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}})\] "([^"]*)" ({NUM}) ({NUM}|-)',
-                    re.ASCII)
-REQUEST = re.compile(rf"([A-Za-z0-9]+) (\S+)(?: HTTP/({NUM}))?", re.ASCII)
+ACCESS = re.compile(r'(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+)')
+
+
+def is_number(text: str) -> bool:
+    return not set(text) - set("+-.0123456789") and text[-1:].isdigit() and bool(Decimal(text).is_finite())
+
+
+def is_client(text: str) -> bool:
+    """An IP address or a host name."""
+    try:
+        return bool(ipaddress.ip_address(text))
+    except ValueError:
+        return all(label.isascii() and label.replace("-", "").isalnum() and label[0] != "-" for label in text.split("."))
+
+
+def access_fields(line: str) -> tuple | None:
+    """Client, ident, user, time, request, status and size of the first access record in a line."""
+    for m in ACCESS.finditer(line):
+        try:
+            datetime.strptime(m[4], "%d/%b/%Y:%H:%M:%S %z")
+        except ValueError:
+            continue
+        if is_client(m[1]) and is_number(m[6]) and (m[7] == "-" or is_number(m[7])):
+            return m.groups()
+    return None
+
+
+def request_parts(request: str) -> tuple | None:
+    """Verb, target and HTTP version (or None) of a well-formed request."""
+    parts = request.split(" ")
+    if not (2 <= len(parts) <= 3 and all(parts) and parts[0].isascii() and parts[0].isalnum()):
+        return None
+    if len(parts) == 2:
+        return (*parts, None)
+    protocol, _, version = parts[2].partition("/")
+    return (*parts[:2], version) if protocol == "HTTP" and is_number(version) else None
+
+
 SYSLOG = re.compile(r"((?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) +[0-9]{1,2} "
                     r"[0-9]{2}:[0-9]{2}:[0-9]{2})(?: <([0-9]+)\.([0-9]+)>)? (\S+) ([^ \[\]:]+)"
                     r"(?:\[([0-9]+)\])?: ([^\n]*)", re.ASCII)
@@ -37,13 +69,12 @@ def _lines(data_dir, scale):
 def test_access_log_table(spark, data_dir, scale):
     want = {}
     for seq, r in _lines(data_dir, scale).items():
-        m = COMMON.search(r["line"])
-        if not m:
+        fields = access_fields(r["line"])
+        if not fields:
             continue
-        c, i, a, t, req, s, b = m.groups()
-        rm = REQUEST.fullmatch(req)
-        verb, target, ver = rm.groups() if rm else (None, None, None)
-        want[seq] = (r["host"], c, i, a, t, verb, target, ver, None if rm else req, s, b)
+        c, i, a, t, req, s, b = fields
+        parts = request_parts(req)
+        want[seq] = (r["host"], c, i, a, t, *(parts or (None, None, None)), None if parts else req, s, b)
     got = {r.seq: (r.host, r.clientip, r.ident, r.auth, r.timestamp, r.verb, r.request,
                    r.httpversion, r.rawrequest, r.response, r.bytes)
            for r in log_jobs.access_log_table(spark, f"{data_dir}/{scale}").collect()}
@@ -65,21 +96,28 @@ def test_syslog_table(spark, data_dir, scale):
 
 
 def _tokens(line):
-    hexd = "0-9A-Fa-f"
-    kinds = {
-        "ipv4": rf"(?<![0-9])(?:25[0-5]|2[0-4][0-9]|[01][0-9]{{2}}|[0-9]{{1,2}})"
-                rf"(?:\.(?:25[0-5]|2[0-4][0-9]|[01][0-9]{{2}}|[0-9]{{1,2}})){{3}}(?![0-9])",
-        "uuid": rf"(?<![{hexd}])[{hexd}]{{8}}-[{hexd}]{{4}}-[{hexd}]{{4}}-[{hexd}]{{4}}-[{hexd}]{{12}}"
-                rf"(?![{hexd}])",
-        "mac": rf"(?<![{hexd}:])[{hexd}]{{2}}(?::[{hexd}]{{2}}){{5}}(?![{hexd}:])",
-        "level": r"(?<![^\W_])(?:" + "|".join(sorted(LEVELS, key=len, reverse=True))
-                 + r")(?![^\W_])",
-    }
+    """Runs of the characters a token may hold, kept if they are one by the rules of its kind."""
+    def parts_of(text, sign, count):
+        parts = text.split(sign)
+        return parts if len(parts) == count else []
+
     out = []
-    for kind, pat in kinds.items():
-        flags = re.IGNORECASE if kind == "level" else 0
-        for m in re.finditer(pat, line, flags):
-            out.append((kind, m.start() + 1, m.group(0)))
+    for m in re.finditer(r"[0-9]+(?:\.[0-9]+)*", line):                   # addresses inside longer dotted runs count too
+        numbers, at = m[0].split("."), m.start()
+        while len(numbers) >= 4:
+            if all(len(n) <= 3 and int(n) <= 255 for n in numbers[:4]):
+                text = ".".join(numbers[:4])
+                out.append(("ipv4", at + 1, text))
+                at, numbers = at + len(text) + 1, numbers[4:]
+            else:
+                at, numbers = at + len(numbers[0]) + 1, numbers[1:]
+    for m in re.finditer(r"[0-9A-Fa-f-]+", line):
+        if [len(p) for p in parts_of(m[0], "-", 5)] == [8, 4, 4, 4, 12]:
+            out.append(("uuid", m.start() + 1, m[0]))
+    for m in re.finditer(r"[0-9A-Fa-f:]+", line):
+        if [len(p) for p in parts_of(m[0], ":", 6)] == [2] * 6:
+            out.append(("mac", m.start() + 1, m[0]))
+    out += [("level", m.start() + 1, m[0]) for m in re.finditer(r"[^\W_]+", line) if m[0].lower() in LEVELS]
     return out
 
 
