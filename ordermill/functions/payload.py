@@ -19,6 +19,13 @@ def body_text(msg: Column) -> Column:
     return F.concat(F.lit("{"), F.regexp_replace(msg, _FIRST_URL_PREFIX, "$1"))
 
 
+def accept_repeated_keys(df):
+    """``df``, in a session whose JSON parser accepts objects that repeat a key, which is valid JSON; the
+    last value counts.  Spark has no such option for a single expression."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def parse_wrapped_json(text: Column) -> Column:
     """Parse text inside a one-element JSON array (see :func:`single_value`)."""
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))

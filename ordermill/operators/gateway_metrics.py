@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.text import utf8_text
 from ordermill.operators.gateway_log import is_error, log_date
 from ordermill.operators.totals import top_per_group
 
@@ -43,6 +44,22 @@ def gateway_latency_percentiles(msgs: DataFrame, accuracy: int = 10000) -> DataF
                         for i, n in enumerate(["p50", "p95", "p99"])])
 
 
+def store_hourly_latency(msgs: DataFrame, sketch_size: int = 1000) -> DataFrame:
+    """Median, 95th and 99th percentile of request latency per store and hour.
+
+    ``msgs`` also has the message ``key``, which names the store.  Every task folds its requests into one
+    sketch per store and hour, so a busy store ships no more rows than a quiet one.  Ranks are within
+    one percent of the requests; up to ``sketch_size`` requests are exact.
+    """
+    at = F.col("create_time")
+    hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.dayofmonth(at), F.hour(at), F.lit(0), F.lit(0))
+    req = msgs.where((F.col("flag") == 1) & F.col("cost_time").isNotNull() & F.col("key").isNotNull())
+    sketches = req.groupBy(utf8_text(F.col("key")).alias("store_id"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_bigint(F.col("cost_time").cast("bigint"), sketch_size).alias("sketch"))
+    return sketches.select("store_id", "hour", "n", *[
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).cast("int").alias(name) for name, q in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99))])
+
+
 def gateway_distinct_clients_approx(msgs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct client addresses per day, with the exact number of matched lines."""
     client = F.when(F.length("client_ip") > 0, F.col("client_ip"))

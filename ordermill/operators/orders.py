@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.payload import (body_text, is_number, is_object, member, money,
+from ordermill.functions.payload import (accept_repeated_keys, body_text, is_number, is_object, member, money,
                                          parse_wrapped_json, single_value, string_member)
 from ordermill.functions.text import has_content, materialize, utf8_text
 from ordermill.operators.gateway_log import parse_gateway_logs
@@ -86,10 +86,8 @@ def classify_messages(records: DataFrame, tz: str = DEFAULT_TZ, actions: list[st
     processing clock of the same-day gate: the message timestamp for backfills, or a column stamped
     with the micro-batch time for live runs.
     """
-    # A body that repeats a key is valid JSON; the parser accepts it only with this setting.
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     actions = list(actions) if actions is not None else [post_action, push_action]
-    lines = records.withColumn("line", utf8_text(F.col("value")))
+    lines = accept_repeated_keys(records).withColumn("line", utf8_text(F.col("value")))
     parsed = parse_gateway_logs(lines, "line")
 
     blank = (~has_content(F.col("line"))) | (F.col("matched") & (
@@ -180,7 +178,7 @@ def with_ingest_time(df: DataFrame, clock: Column | None = None, out: str = "ing
 def extract_payload(df: DataFrame, msg_col: str = "msg", out: str = "payload") -> DataFrame:
     """Parse the JSON body embedded in a request message into a VARIANT column (null if the body
     is not exactly one valid JSON value).  The parse runs once per row."""
-    wrapped = materialize(df, _wrapped=parse_wrapped_json(body_text(F.col(msg_col))))
+    wrapped = materialize(accept_repeated_keys(df), _wrapped=parse_wrapped_json(body_text(F.col(msg_col))))
     return wrapped.withColumn(out, single_value(F.col("_wrapped"))).drop("_wrapped")
 
 

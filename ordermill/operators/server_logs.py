@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.patterns import ADDRESS_6, DECIMAL, HOST_NAME
 from ordermill.functions.text import materialize
-from ordermill.operators.orders import local_day
+from ordermill.operators.orders import local_day, local_time
 from ordermill.operators.totals import top_per_group
 
 _SEP = "\u0000"
@@ -191,3 +191,45 @@ def syslog_program_counts(syslog: DataFrame) -> DataFrame:
     return syslog.groupBy("logsource", "program").agg(
         F.count(F.lit(1)).alias("messages"), F.count("pid").alias("with_pid"),
         F.count_distinct("pid").alias("distinct_pids"))
+
+
+#: A date and time with offset, as ISO 8601 writes them.
+ISO_TIME_REGEX = r"([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,6})[0-9]*)?(Z|[+-][0-9]{2}:[0-9]{2})"
+
+
+def _instant(local: Column, tz: str) -> Column:
+    """A wall-clock time in zone ``tz`` as an instant, whatever the session's zone."""
+    utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), local)
+    return F.timestamp_seconds(F.unix_date(utc.cast("date")).cast("bigint") * 86400 + F.hour(utc) * 3600 + F.minute(utc) * 60 + F.second(utc))
+
+
+def nearest_year(text: Column, seen: Column, tz: str) -> Column:
+    """The instant of a syslog time, which has no year: of the year in which the line was ``seen`` and its
+    neighbours, the one that brings it closest and in which the date exists; null if there is none."""
+    part = lambda group: F.regexp_extract(text, r"^(\w+) +([0-9]+) ([0-9]+):([0-9]+):([0-9]+)", group)
+    month = F.array_position(F.lit(MONTHS.split("|")), part(1)).cast("int")
+    def of_year(ahead: int) -> Column:
+        local = F.try_make_timestamp_ntz(F.year(local_time(seen, tz)) + ahead, month, *[part(i).try_cast("int") for i in (2, 3, 4)],
+                                         part(5).try_cast("decimal(8,6)"))
+        at = _instant(local, tz)
+        return F.when(at.isNotNull(), F.struct(F.abs(F.unix_micros(at) - F.unix_micros(seen)).alias("apart"), at.alias("at")))
+    return F.array_min(F.array_compact(F.array(of_year(-1), of_year(0), of_year(1))))["at"]
+
+
+def server_log_timeline(logs: DataFrame, tz: str = "+08:00") -> DataFrame:
+    """Every line with its ``format`` (``access``, ``syslog``, ``iso`` or ``none``) and true ``event_time``.
+
+    A line is tried in that order.  Times with an offset keep it; syslog times are local to ``tz``.  Dates
+    and times that don't exist give null.
+    """
+    staged = captures(logs.where(F.col("line").isNotNull()), "line", COMMON_LOG_REGEX, len(COMMON_FIELDS), "_access", ACCESS_ANCHOR_REGEX)
+    staged = captures(staged, "line", SYSLOG_REGEX, len(SYSLOG_FIELDS), "_syslog", f"(?:{MONTHS}) +[0-9]")
+    staged = captures(staged, "line", ISO_TIME_REGEX, 3, "_iso", "[0-9]T[0-9]")
+    date, fraction, offset = (F.get("_iso", i) for i in range(3))
+    iso = F.concat(date, F.lit("."), F.rpad(fraction, 6, "0"), offset).try_cast("timestamp")
+    access, syslog = F.col("_access").isNotNull(), F.col("_syslog").isNotNull()
+    return one_per_line(staged.select(
+        "seq", "host",
+        F.when(access, "access").when(syslog, "syslog").when(F.col("_iso").isNotNull(), "iso").otherwise("none").alias("format"),
+        F.when(access, F.try_to_timestamp(F.get("_access", 3), F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
+        .when(syslog, nearest_year(F.get("_syslog", 0), F.col("ingest_ts"), tz)).otherwise(iso).alias("event_time"), "line"))

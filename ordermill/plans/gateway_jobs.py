@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.text import utf8_text
 from ordermill.operators import gateway_log, gateway_metrics, order_reports, orders, records
 from ordermill.operators.orders import DEFAULT_TZ, ORDER_ACTIONS
 from ordermill.operators.totals import gateway_order_totals
 from ordermill.plans.common import classified, gateway_records, parsed_gateway_lines
+from ordermill.session import checkpoint_root, fresh_dir
+from ordermill.sinks.landing import write_partitioned
 
 GATEWAY_FIELDS = [name for name, _ in gateway_log.LOG_FIELDS]
 
@@ -165,12 +168,34 @@ def product_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_reports.product_daily_sales(classified(spark, base_dir))
 
 
+def product_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products bought together in one order, with the lift over chance."""
+    return order_reports.product_pairs(classified(spark, base_dir))
+
+
+def order_status_transitions(spark: SparkSession, base_dir: str, sequences_path: str | None = None,
+                             paid: int = 100, cancelled: int = -1) -> DataFrame:
+    """Orders per day and type, and those paid and later cancelled; writes each order's sequence of
+    statuses to a table."""
+    checkpoint_root(spark)
+    statuses = order_reports.order_statuses(classified(spark, base_dir)).checkpoint()
+    write_partitioned(order_reports.status_sequences(statuses), sequences_path or fresh_dir(spark, "status-sequences"), "order_date")
+    return order_reports.order_status_transitions(statuses, paid, cancelled)
+
+
 # --- gateway operations reports ----------------------------------------------------------------
 
 def _messages(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
     return gateway_metrics.matched_messages(parsed_gateway_lines(spark, base_dir), list(cols))
 
 
+def store_hourly_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Request latency percentiles per store and hour."""
+    records = gateway_records(spark, base_dir, "key", "topic", "partition", "offset", "value")
+    parsed = gateway_log.parse_gateway_logs(records.withColumn("line", utf8_text(F.col("value"))).drop("value"))
+    return gateway_metrics.store_hourly_latency(gateway_metrics.matched_messages(parsed, ["key", "create_time", "flag", "cost_time"]))
+
+
 def gateway_error_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, system and action: lines, requests, errors, error rate, mean latency."""
     return gateway_metrics.gateway_error_rate(_messages(

@@ -58,6 +58,11 @@ def syslog_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return server_logs.syslog_table(_logs(spark, base_dir))
 
 
+def server_log_timeline(spark: SparkSession, base_dir: str, tz: str = "+08:00") -> DataFrame:
+    """All shipped lines on one timeline of true event times."""
+    return server_logs.server_log_timeline(spread(read_table(spark, base_dir, "server_logs")), tz)
+
+
 def syslog_program_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Syslog messages per host and program, with pid counts."""
     return server_logs.syslog_program_counts(syslog_table(spark, base_dir))

@@ -135,3 +135,68 @@ def test_product_daily_sales(spark, data_dir, messages):
     got = {(r.order_date, r.product_id): (round(r.quantity, 6), round(r.revenue, 6), r.orders)
            for r in gateway_jobs.product_daily_sales(spark, f"{data_dir}/odd").collect()}
     assert got == {k: (round(a, 6), round(b, 6), len(c)) for k, (a, b, c) in want.items()}
+
+
+def test_product_pairs(spark, data_dir, messages):
+    orders = []
+    for (_, kind, _, _), m in _latest(messages).items():
+        products = m["body"]["data"].get("products")
+        if kind == 1 and isinstance(products, list):
+            orders.append({p["extId"] for p in products if isinstance(p, dict) and isinstance(p.get("extId"), str)})
+    alone = collections.Counter(p for o in orders for p in o)
+    pairs = collections.Counter((a, b) for o in orders for a in o for b in o if a < b)
+    total = sum(1 for o in orders if o)
+    got = {(r.product_a, r.product_b): r for r in gateway_jobs.product_pairs(spark, f"{data_dir}/odd").collect()}
+    assert {k: (r.orders, r.orders_a, r.orders_b) for k, r in got.items()} == {(a, b): (n, alone[a], alone[b]) for (a, b), n in pairs.items()}
+    assert all(r.lift == pytest.approx(r.orders * total / (r.orders_a * r.orders_b)) for r in got.values()) and got
+
+
+def test_product_in_every_order(spark):
+    from ordermill.operators.order_reports import product_pairs
+    # Made-up orders that all hold "rice", one of them twice, and one order sent again without it.
+    orders = [["rice", f"p{i % 40}", "rice"] for i in range(400)] + [["tea"]]
+    rows = [(i, '{"data": {"products": [%s]}}' % ", ".join('{"extId": "%s"}' % p for p in o)) for i, o in enumerate(orders)]
+    rows.append((0, '{"data": {"products": [{"extId": "tea"}, {"extId": 5}, null]}}'))
+    table = spark.createDataFrame([(n, i, body) for n, (i, body) in enumerate(rows)], "offset bigint, id string, body string").selectExpr(
+        "'t' topic", "0 partition", "offset", "timestamp_seconds(offset) timestamp", "'s' store_id", "1 order_type", "'20260302' order_date",
+        "id order_id", "cast(1 as decimal(18,2)) amount", "cast(null as string) reject_reason", "parse_json(body) payload")
+    got = {(r.product_a, r.product_b): (r.orders, r.orders_a, r.orders_b, round(r.lift, 6)) for r in product_pairs(table).collect()}
+    assert got == {(f"p{i}", "rice"): (10 - (i == 0), 10 - (i == 0), 399, round(401 / 399, 6)) for i in range(40)}
+
+
+def test_order_status_transitions(spark, data_dir, messages, tmp_path):
+    history = collections.defaultdict(list)
+    for m in messages:
+        if m["reason"] is None:
+            o, status = m["order"], m["body"]["data"].get("orderStatus")
+            history[o["store_id"], o["order_type"], o["order_date"], o["order_id"]].append(
+                (m["ts"], *m["pos"][1:], int(status) if _is_num(status) else None))
+    statuses = {k: [v[3] for v in sorted(vs, key=lambda v: v[:3]) if v[3] is not None] for k, vs in history.items()}
+    for paid, cancelled in ((100, -1), (2, 2)):
+        want = collections.defaultdict(lambda: [0, 0])
+        for (_, kind, day, _), own in statuses.items():
+            want[day, kind][0] += 1
+            want[day, kind][1] += any(s == paid and cancelled in own[i + 1:] for i, s in enumerate(own))
+        path = f"{tmp_path}/{paid}"
+        got = gateway_jobs.order_status_transitions(spark, f"{data_dir}/odd", path, paid, cancelled).collect()
+        assert {(r.order_date, r.order_type): [r.orders, r.paid_then_cancelled] for r in got} == want
+    written = spark.read.schema("store_id string, order_type int, order_id string, statuses array<bigint>, order_date string").parquet(path)
+    assert {(r.store_id, r.order_type, r.order_date, r.order_id): r.statuses for r in written.collect()} == statuses
+
+
+def test_store_hourly_latency(spark, data_dir):
+    costs, seen = collections.defaultdict(list), set()
+    for r in pq.read_table(f"{data_dir}/odd/gateway_records.parquet").to_pylist():
+        fields = brute.parse_line(r["value"].decode("utf-8", "replace")) if r["value"] is not None else None
+        pos = r["topic"], r["partition"], r["offset"]
+        if pos in seen or not fields or r["key"] is None or brute.to_int(fields["flag"]) != 1 or brute.to_int(fields["cost_time"]) is None:
+            continue
+        seen.add(pos)
+        costs[r["key"].decode("utf-8", "replace"), fields["create_time"][:13].replace("T", " ")].append(brute.to_int(fields["cost_time"]))
+    got = gateway_jobs.store_hourly_latency(spark, f"{data_dir}/odd").collect()
+    assert {(r.store_id, r.hour.strftime("%Y-%m-%d %H")): r.n for r in got} == {k: len(v) for k, v in costs.items()}
+    for r in got:
+        values = sorted(costs[r.store_id, r.hour.strftime("%Y-%m-%d %H")])
+        for q, value in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            low, high = values.index(value) + 1, len(values) - values[::-1].index(value)
+            assert low <= q * r.n + 0.01 * r.n + 1 and high >= q * r.n - 0.01 * r.n - 1
