@@ -19,6 +19,15 @@ def body_text(msg: Column) -> Column:
     return F.concat(F.lit("{"), F.regexp_replace(msg, _FIRST_URL_PREFIX, "$1"))
 
 
+def repaired_body(msg: Column) -> Column:
+    """The body of a message that :func:`body_text` can't read: the message itself if it is bare JSON, else
+    what follows its first ``data=``, percent-encoded bytes decoded as UTF-8; null without either."""
+    encoded = F.substring(msg, F.instr(msg, "data=") + 5, F.length(msg))
+    # url_decode also turns "+" into a space and refuses a lone "%", so both are encoded first.
+    exact = F.replace(F.regexp_replace(encoded, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B"))
+    return F.when(msg.startswith("{"), msg).when(F.instr(msg, "data=") > 0, F.try_url_decode(exact))
+
+
 def accept_repeated_keys(df):
     """``df``, in a session whose JSON parser accepts objects that repeat a key, which is valid JSON; the
     last value counts.  Spark has no such option for a single expression."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.payload import (accept_repeated_keys, body_text, is_number, is_object, member, money,
-                                         parse_wrapped_json, single_value, string_member)
+                                         parse_wrapped_json, repaired_body, single_value, string_member)
 from ordermill.functions.text import has_content, materialize, utf8_text
 from ordermill.operators.gateway_log import parse_gateway_logs
 
@@ -77,14 +77,15 @@ def _normalized(payload: Column, body_action: Column, post_action: str, push_act
 
 def classify_messages(records: DataFrame, tz: str = DEFAULT_TZ, actions: list[str] | None = None,
                       post_action: str = POST_ORDER, push_action: str = PUSH_ORDER,
-                      clock_col: str = "timestamp") -> DataFrame:
+                      clock_col: str = "timestamp", repair: bool = False) -> DataFrame:
     """Run the whole extraction chain on message records, one row out per row in.
 
     Input: the message-topic columns (``value``, ``topic``, ``partition``, ``offset``,
     ``timestamp``, ...).  Output adds ``line``, the 19 log fields, ``matched``, ``payload``
     (VARIANT), ``body_action``, the order columns and ``reject_reason``.  ``clock_col`` is the
     processing clock of the same-day gate: the message timestamp for backfills, or a column stamped
-    with the micro-batch time for live runs.
+    with the micro-batch time for live runs.  ``repair`` also accepts bodies that stand alone or are
+    percent-encoded.
     """
     actions = list(actions) if actions is not None else [post_action, push_action]
     lines = accept_repeated_keys(records).withColumn("line", utf8_text(F.col("value")))
@@ -96,6 +97,10 @@ def classify_messages(records: DataFrame, tz: str = DEFAULT_TZ, actions: list[st
         & F.col("action_name").isin(actions)
     wrapped = materialize(parsed, _wrapped=F.when(request, parse_wrapped_json(body_text(F.col("msg")))))
     staged = wrapped.withColumn("payload", single_value(F.col("_wrapped"))).drop("_wrapped")
+    if repair:
+        lost = request & F.col("payload").isNull()
+        again = materialize(staged, _wrapped=F.when(lost, parse_wrapped_json(repaired_body(F.col("msg")))))
+        staged = again.withColumn("payload", F.coalesce("payload", single_value(F.col("_wrapped")))).drop("_wrapped")
 
     payload = F.col("payload")
     body_action = string_member(payload, "$.actionName")

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermill.functions.text import has_content
 from ordermill.operators import records
 from ordermill.operators.gateway_log import log_date
-from ordermill.operators.orders import DEFAULT_TZ, accepted_orders, local_day
+from ordermill.operators.orders import DEFAULT_TZ, ORDER_COLUMNS, accepted_orders, classify_messages, local_day
 from ordermill.operators.totals import AMOUNT_TYPE, gateway_order_totals, store_day_order_totals
 from ordermill.plans.common import classified, gateway_records, parsed_gateway_lines
 from ordermill.plans.gateway_jobs import GATEWAY_FIELDS
 from ordermill.session import checkpoint_root, fresh_dir
 from ordermill.sinks.landing import write_partitioned, write_table
-from ordermill.sinks.upsert import merge_totals
+from ordermill.sinks.journal import finish_replacing, read_days, replace_days
+from ordermill.sinks.upsert import merge_totals, read_totals
 from ordermill.sources.tables import read_table
 
 POSITION = ["topic", "partition", "offset"]
+QUARANTINE = (T.StructType().add("topic", T.StringType()).add("partition", T.IntegerType()).add("offset", T.LongType())
+              .add("reject_reason", T.StringType()).add("line", T.StringType()).add("log_date", T.StringType()))
+RECOVERED = "recovered"                       # in place of a reason: the message was replayed with success
 
 
 def write_quarantine(rejected: DataFrame, path: str, tz: str = DEFAULT_TZ) -> None:
@@ -58,6 +63,35 @@ def quarantine_rejects(spark: SparkSession, base_dir: str, quarantine_path: str
     return spark.read.parquet(quarantine_path).select(*POSITION, "reject_reason", "line")
 
 
+def replay_quarantine(spark: SparkSession, base_dir: str, target_path: str, quarantine_path: str,
+                      reasons: tuple[str, ...] = ("bad_json",), tz: str = DEFAULT_TZ) -> DataFrame:
+    """Run quarantined messages of the given ``reasons`` through the chain that repairs request bodies, and
+    merge the totals of every group that gains an order.  Returns the totals table.
+
+    The totals count accepted and recovered orders together, so an older version that is recovered never
+    replaces a newer one.  In the quarantine, recovered messages get the reason ``recovered`` and the others
+    the one they fail for now; a second replay changes nothing.
+    """
+    checkpoint_root(spark)
+    finish_replacing(spark, quarantine_path, QUARANTINE, "log_date")
+    quarantine = read_days(spark, quarantine_path, QUARANTINE, "log_date")
+    chosen = quarantine.where(F.col("reject_reason").isin(*reasons, RECOVERED)).select(*POSITION).distinct()
+    again = classify_messages(gateway_records(spark, base_dir).join(chosen, POSITION, "left_semi"), tz=tz, repair=True).select(
+        *POSITION, "timestamp", "reject_reason", *ORDER_COLUMNS).dropDuplicates(POSITION).checkpoint()
+    recovered = accepted_orders(again)
+    keys = ["store_id", "order_type", "order_date"]
+    known = accepted_orders(classified(spark, base_dir, tz)).join(recovered.select(*keys).distinct(), keys, "left_semi")
+    merge_totals(gateway_order_totals(known.select(recovered.columns).unionByName(recovered)).checkpoint(), target_path)
+
+    now = again.select(*POSITION, F.coalesce("reject_reason", F.lit(RECOVERED)).alias("now"))
+    marked = quarantine.join(now, POSITION, "left")
+    changed = marked.where(F.col("now") != F.col("reject_reason")).select("log_date").distinct()
+    if not changed.isEmpty():
+        rows = marked.join(changed, "log_date", "left_semi").withColumn("reject_reason", F.coalesce("now", "reject_reason"))
+        replace_days(rows, quarantine_path, QUARANTINE, "log_date")
+    return read_totals(spark, target_path)
+
+
 def sink_reconcile(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Result-table rows that disagree with a fresh recomputation from the gateway messages.
 

@@ -6,20 +6,15 @@ never read or rewritten.  New values replace old ones (they are totals, not incr
 applying the same rows twice leaves the table unchanged, which makes a replayed micro-batch
 harmless.  ``updated_at`` changes only for rows whose values changed or that were inserted.
 
-The merged days are first written whole to a journal inside the table's folder and only then over
-the old ones.  If a run breaks off in between, readers take those days from the journal, and the
-next merge finishes the write, so every day is always either the old or the new one.  A table has
-one writer at a time.
+A merge that breaks off loses no row: see :mod:`ordermill.sinks.journal`.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.session import remove_dir
+from ordermill.sinks.journal import exists, finish_replacing, read_days, replace_days
 from ordermill.sources.tables import STORE_DAY_TOTALS
 
 KEYS = ["store_id", "order_type", "order_date"]
@@ -27,50 +22,9 @@ VALUES = ["order_count", "order_amount"]
 COLUMNS = [f.name for f in STORE_DAY_TOTALS.fields]
 
 
-JOURNAL = "_merges"                           # Spark skips folders with a leading underscore
-
-
-def _folder(spark: SparkSession, path: str):
-    """The Hadoop path object of ``path`` and its file system."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    folder, fs = _folder(spark, path)
-    return fs.exists(folder)
-
-
-def _mark(spark: SparkSession, path: str) -> None:
-    folder, fs = _folder(spark, path)
-    fs.create(folder).close()
-
-
-def _unfinished_merge(spark: SparkSession, path: str) -> str | None:
-    """The journal entry that is written whole but not yet applied to the table, if any."""
-    if not _exists(spark, f"{path}/{JOURNAL}"):
-        return None
-    folder, fs = _folder(spark, f"{path}/{JOURNAL}")
-    entries = [f"{path}/{JOURNAL}/{status.getPath().getName()}" for status in fs.listStatus(folder)]
-    return next((e for e in entries if _exists(spark, f"{e}/written") and not _exists(spark, f"{e}/applied")), None)
-
-
-def _apply(spark: SparkSession, entry: str, path: str) -> None:
-    """Replace the table's days by those of a journal entry; doing so twice changes nothing."""
-    (spark.read.schema(STORE_DAY_TOTALS).parquet(f"{entry}/rows").select(*COLUMNS).hint("rebalance", "order_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(path))
-    _mark(spark, f"{entry}/applied")
-
-
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
     """The totals table at ``path`` in its declared column order."""
-    table = spark.read.schema(STORE_DAY_TOTALS).parquet(path).select(*COLUMNS)
-    entry = _unfinished_merge(spark, path)
-    if entry is None:
-        return table
-    merged = spark.read.schema(STORE_DAY_TOTALS).parquet(f"{entry}/rows").select(*COLUMNS)
-    days = merged.select(F.col("order_date").alias("day")).distinct()
-    return table.join(days, table.order_date.eqNullSafe(days.day), "left_anti").unionByName(merged)
+    return read_days(spark, path, STORE_DAY_TOTALS, "order_date")
 
 
 def create_totals_table(rows: DataFrame, path: str) -> None:
@@ -89,14 +43,12 @@ def merge_totals(updates: DataFrame, path: str) -> None:
     now = F.current_timestamp()
     new = updates.select(*KEYS, F.col("order_count").cast("bigint").alias("_count"),
                          F.col("order_amount").cast("decimal(28,2)").alias("_amount"))
-    if not _exists(spark, path):
+    if not exists(spark, path):
         create_totals_table(new.select(*KEYS, F.col("_count").alias("order_count"),
                                        F.col("_amount").alias("order_amount"),
                                        now.alias("updated_at")), path)
         return
-    broken_off = _unfinished_merge(spark, path)
-    if broken_off:
-        _apply(spark, broken_off, path)
+    finish_replacing(spark, path, STORE_DAY_TOTALS, "order_date")
     # The distinct days of the new rows (a few values per batch) become a literal filter, so only
     # those partitions of the table are listed and read, however large the table grows.
     days = [r[0] for r in new.select("order_date").distinct().collect()]
@@ -114,12 +66,7 @@ def merge_totals(updates: DataFrame, path: str) -> None:
         F.coalesce("_amount", "order_amount").alias("order_amount"),
         F.when(F.col("_count").isNotNull() & changed, now)
         .otherwise(F.col("updated_at")).alias("updated_at"))
-    entry = f"{path}/{JOURNAL}/{uuid.uuid4().hex}"
-    merged.select(*COLUMNS).write.parquet(f"{entry}/rows")
-    _mark(spark, f"{entry}/written")
-    _apply(spark, entry, path)
-    for made in (f"{entry}/rows", entry):     # the marks go last
-        remove_dir(spark, made)
+    replace_days(merged, path, STORE_DAY_TOTALS, "order_date")
 
 
 def mysql_upsert(table: str, staging: str) -> str:
