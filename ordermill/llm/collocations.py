@@ -29,7 +29,7 @@ from ordermill.session import fresh_dir, remove_dir
 
 BETWEEN_WORDS, BETWEEN_PIECES = b" \t", b".,;:!?\n\x0b\x0c\r"
 CHUNK_BYTES, ROW_BYTES = 2_000_000, 200_000                # text counted at once, and in a row of a relation
-BUFFERED = 2_000_000                                       # occurrences counted at once in a task
+BUFFERED = 1_000_000                                       # occurrences counted at once in a task
 RELATION = "step array<int>, words array<bigint>"          # places as steps from the one before
 
 
@@ -188,7 +188,8 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     for length in range(2, max_words + 1):
         relation, names = spark.read.parquet(f"{folder}/{length - 1}"), [f"w{i}" for i in range(length)]
         schema = ", ".join(f"{name} bigint" for name in [*names, "n"])
-        phrases[length] = pin(relation.mapInArrow(_longer_counts(length - 1), schema).groupBy(*names)
+        # Tasks have added up what they can; shuffling first saves them a second, much larger table of counts.
+        phrases[length] = pin(relation.mapInArrow(_longer_counts(length - 1), schema).repartition(*names).groupBy(*names)
                               .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
         if length < max_words:
             frequent = _table_of(phrases[length], names, most_bits)
