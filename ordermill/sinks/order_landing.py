@@ -18,6 +18,7 @@ from ordermill.operators.orders import DEFAULT_TZ, accepted_orders, classify_mes
 from ordermill.session import checkpoint_root
 from ordermill.sinks.journal import exists, finish_replacing, read_days, replace_days
 from ordermill.sources.tables import ORDER_EVENTS
+from ordermill.streaming.runner import state_partitions
 
 LANDED = T.StructType([*(f for f in ORDER_EVENTS.fields if f.name not in ("seq", "event_time")),
                        T.StructField("partition", T.IntegerType()), *ORDER_EVENTS.fields[-2:], T.StructField("batch", T.LongType())])
@@ -49,7 +50,8 @@ def start_order_landing(records: DataFrame, path: str, checkpoint: str, tz: str
     rows = accepted.withColumnsRenamed({"offset": "seq", "ts": "event_time"})
     writer = rows.writeStream.option("checkpointLocation", checkpoint).queryName("order_landing")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.foreachBatch(lambda batch, batch_id: land_batch(batch, batch_id, path)).start()
+    with state_partitions(records.sparkSession, None):
+        return writer.foreachBatch(lambda batch, batch_id: land_batch(batch, batch_id, path)).start()
 
 
 def compact_landing(spark: SparkSession, path: str, file_bytes: int = 128 << 20) -> list[str]:
