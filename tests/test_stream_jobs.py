@@ -22,8 +22,10 @@ def test_minute_and_sliding_counts(spark, data_dir):
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "action_name", "lines")
     assert rows_of(stream_jobs.action_minute_counts_stream(spark, base)) == rows_of(minute)
-    sliding = stream_jobs.action_sliding_counts_stream(spark, base).collect()
-    assert sum(r.lines for r in sliding) == 5 * lines.count()
+    sliding = lines.groupBy(F.window("create_time", "5 minutes", "1 minute").alias("w"), "action_name").agg(
+        F.count(F.lit(1)).alias("lines")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "action_name", "lines")
+    assert rows_of(stream_jobs.action_sliding_counts_stream(spark, base)) == rows_of(sliding)
 
 
 def test_store_hourly_and_access_status(spark, data_dir):
@@ -68,12 +70,17 @@ def test_landing_rerun_adds_nothing(spark, data_dir):
     assert rejected.count() == gateway_jobs.order_rejects(spark, base).count()
 
 
-def test_log_jobs_run_on_odd_rows(spark, data_dir):
+def test_log_reports_count_every_record_of_the_odd_rows(spark, data_dir):
     base = f"{data_dir}/odd"
-    for job in (log_jobs.access_status_by_hour, log_jobs.access_bytes_per_client,
-                log_jobs.access_error_paths, log_jobs.syslog_program_counts,
-                log_jobs.log_level_counts):
-        assert job(spark, base).count() >= 0
+    total = lambda df, column: df.agg(F.sum(column)).first()[0]
+    typed = log_jobs.access_log_typed(spark, base)
+    assert total(log_jobs.access_status_by_hour(spark, base), "requests") == typed.where("ts IS NOT NULL").count() > 0
+    assert total(log_jobs.access_bytes_per_client(spark, base), "requests") == typed.count()
+    assert total(log_jobs.access_error_paths(spark, base), "requests") == \
+        typed.where("response BETWEEN 500 AND 599 AND request IS NOT NULL").count() > 0
+    assert total(log_jobs.syslog_program_counts(spark, base), "messages") == log_jobs.syslog_table(spark, base).count() > 0
+    words = log_jobs.log_tokens(spark, base).where("kind = 'level'")
+    assert total(log_jobs.log_level_counts(spark, base), "occurrences") == words.count() > 0
 
 
 def test_late_drop_with_generous_limit_keeps_everything(spark, data_dir):
