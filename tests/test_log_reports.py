@@ -9,18 +9,18 @@ import pytest
 
 import gateway_brute as brute
 from ordermill.plans import gateway_jobs, log_jobs
-from test_server_logs import COMMON, REQUEST, SYSLOG, _lines, _tokens
+from test_server_logs import SYSLOG, _lines, _tokens, access_fields, request_parts
 
 
 @pytest.fixture(scope="module")
 def typed(data_dir):
     rows = []
     for seq, r in _lines(data_dir, "sf0.01").items():
-        m = COMMON.search(r["line"])
-        if not m:
+        fields = access_fields(r["line"])
+        if not fields:
             continue
-        c, _, _, t, req, s, b = m.groups()
-        rm = REQUEST.fullmatch(req)
+        c, _, _, t, req, s, b = fields
+        parts = request_parts(req)
         try:
             ts = datetime.strptime(t, "%d/%b/%Y:%H:%M:%S %z").astimezone(timezone.utc)
         except ValueError:
@@ -30,7 +30,7 @@ def typed(data_dir):
         except ValueError:
             status = None
         rows.append(dict(seq=seq, host=r["host"], client=c, ts=ts,
-                         request=rm.group(2) if rm else None, response=status,
+                         request=parts[1] if parts else None, response=status,
                          bytes=None if b == "-" else int(float(b)) if "." in b else int(b)))
     return rows
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from datetime import datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -30,11 +29,8 @@ def is_client(text: str) -> bool:
 def access_fields(line: str) -> tuple | None:
     """Client, ident, user, time, request, status and size of the first access record in a line."""
     for m in ACCESS.finditer(line):
-        try:
-            datetime.strptime(m[4], "%d/%b/%Y:%H:%M:%S %z")
-        except ValueError:
-            continue
-        if is_client(m[1]) and is_number(m[6]) and (m[7] == "-" or is_number(m[7])):
+        dated = re.fullmatch(r"\d\d/[A-Za-z]{3}/\d{4}(:\d\d){3} [+-]\d{4}", m[4], re.ASCII)
+        if dated and is_client(m[1]) and is_number(m[6]) and (m[7] == "-" or is_number(m[7])):
             return m.groups()
     return None
 
