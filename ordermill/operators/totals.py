@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.session import checkpoint_root
+
 GROUP_KEYS = ["store_id", "order_type", "order_date"]
 ORDER_KEYS = GROUP_KEYS + ["order_id"]
 AMOUNT_TYPE = "decimal(28,2)"
@@ -47,6 +49,51 @@ def gateway_order_totals(accepted: DataFrame) -> DataFrame:
     return order_totals(latest)
 
 
+def order_day_settlement(dated: DataFrame) -> DataFrame:
+    """Final totals of every group, late and early messages included, beside those of the same-day rule.
+
+    ``dated`` holds orders of any day with ``same_day``, which tells whether the live totals count the
+    message.  One pass finds both versions of each order.
+    """
+    version = F.struct("ts", "partition", "offset")
+    orders = dated.groupBy(*ORDER_KEYS).agg(
+        F.max_by("amount", version).alias("final"), F.max_by("amount", F.when(F.col("same_day"), version)).alias("live"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(AMOUNT_TYPE)
+    return orders.groupBy(*GROUP_KEYS).agg(
+        F.count("live").alias("live_count"), total("live").alias("live_amount"),
+        F.count("final").alias("final_count"), total("final").alias("final_amount"))
+
+
+def order_totals_history(accepted: DataFrame, slot_seconds: int = 600) -> DataFrame:
+    """Every value the totals of a group have had, with the period in which it held.
+
+    Messages of one instant take effect together.  Running totals are kept per slot of time first and then
+    inside each slot, so a store with very many orders a day is spread over many tasks.
+    """
+    by_order = Window.partitionBy(*ORDER_KEYS).orderBy("ts")
+    before = F.lag("amount").over(by_order)
+    versions = accepted.repartition(*ORDER_KEYS).groupBy(*ORDER_KEYS, "ts").agg(
+        F.max_by("amount", F.struct("partition", "offset")).alias("amount"))
+    steps = versions.select(*GROUP_KEYS, "ts", before.isNull().cast("bigint").alias("orders"),
+                            (F.col("amount") - F.coalesce(before, F.lit(0))).cast(AMOUNT_TYPE).alias("change"))
+    checkpoint_root(accepted.sparkSession)
+    changes = steps.groupBy(*GROUP_KEYS, "ts").agg(
+        F.sum("orders").alias("orders"), F.sum("change").cast(AMOUNT_TYPE).alias("change")).where(
+        "orders != 0 or change != 0").withColumn("slot", F.floor(F.unix_seconds("ts") / slot_seconds)).checkpoint()
+
+    slots = Window.partitionBy(*GROUP_KEYS).orderBy("slot")
+    earlier = slots.rowsBetween(Window.unboundedPreceding, -1)
+    carried = changes.groupBy(*GROUP_KEYS, "slot").agg(
+        F.sum("orders").alias("orders"), F.sum("change").alias("change"), F.min("ts").alias("start")).select(
+        *GROUP_KEYS, "slot", F.coalesce(F.sum("orders").over(earlier), F.lit(0)).alias("orders_before"),
+        F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("amount_before"), F.lead("start").over(slots).alias("next_start"))
+    inside = Window.partitionBy(*GROUP_KEYS, "slot").orderBy("ts")
+    return changes.join(carried, [*GROUP_KEYS, "slot"]).select(
+        *GROUP_KEYS, F.col("ts").alias("valid_from"), F.coalesce(F.lead("ts").over(inside), "next_start").alias("valid_to"),
+        (F.col("orders_before") + F.sum("orders").over(inside)).alias("order_count"),
+        (F.col("amount_before") + F.sum("change").over(inside)).cast(AMOUNT_TYPE).alias("order_amount"))
+
+
 def valid_order_events(events: DataFrame) -> DataFrame:
     """Order events with a store; a missing amount counts as 0."""
     return (events.where(F.col("store_id").isNotNull())

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import utf8_text
-from ordermill.operators import gateway_log, gateway_metrics, order_reports, orders, records
-from ordermill.operators.orders import DEFAULT_TZ, ORDER_ACTIONS
+from ordermill.operators import gateway_log, gateway_metrics, order_reports, orders, records, totals
+from ordermill.operators.orders import DEFAULT_TZ, ORDER_ACTIONS, ORDER_COLUMNS
 from ordermill.operators.totals import gateway_order_totals
 from ordermill.plans.common import classified, gateway_records, parsed_gateway_lines
 from ordermill.session import checkpoint_root, fresh_dir
@@ -138,6 +138,23 @@ def order_totals_backfill(spark: SparkSession, base_dir: str, tz: str = DEFAULT_
     return gateway_order_totals(orders.accepted_orders(classified(spark, base_dir, tz)))
 
 
+def order_day_settlement(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Closing totals per store, type and day, late messages included, beside the live totals."""
+    dated = classified(spark, base_dir, tz).where(F.col("order_id").isNotNull())
+    return totals.order_day_settlement(dated.select(
+        F.col("timestamp").alias("ts"), "partition", "offset", *ORDER_COLUMNS, F.col("reject_reason").isNull().alias("same_day")))
+
+
+def order_totals_history(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """What the daily totals of each store and type were at any moment, as periods."""
+    return totals.order_totals_history(orders.accepted_orders(classified(spark, base_dir, tz)))
+
+
+def payment_discrepancies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose recorded payments do not add up to the order amount."""
+    return order_reports.payment_discrepancies(classified(spark, base_dir))
+
+
 def distinct_orders_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct orders per store, type and day."""
     return order_reports.distinct_orders_approx(classified(spark, base_dir))

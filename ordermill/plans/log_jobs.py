@@ -83,9 +83,17 @@ SYSLOG_LAYOUT = "%{MESSAGESLOG}"
 
 def structure_logs_layout(spark: SparkSession, base_dir: str, layout: str = SYSLOG_LAYOUT,
                           patterns: dict[str, str] | None = None) -> DataFrame:
-    """Shipped lines (one per seq) structured by a user layout; ``matched`` plus typed fields."""
-    lines = server_logs.distinct_lines(_logs(spark, base_dir))
-    return structure_logs(lines, "line", layout, patterns)
+    """Shipped lines (one per seq) structured by a user layout; ``matched`` plus typed fields.
+
+    The raw line stays in its table, where ``seq`` finds it, so only fields are shuffled.
+    """
+    lines = _logs(spark, base_dir).where(F.col("line").isNotNull())
+    return server_logs.one_per_line(structure_logs(lines, "line", layout, patterns).drop("line"))
+
+
+def log_value_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which URLs, paths, timestamps and numbers log lines mention, how often, on how many hosts and when."""
+    return tokens.log_value_index(spread(read_table(spark, base_dir, "server_logs").select("seq", "host", "line", "ingest_ts")))
 
 
 def log_template_mining(spark: SparkSession, base_dir: str, min_distinct: int = 5) -> DataFrame:

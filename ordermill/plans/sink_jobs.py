@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +11,7 @@ from pyspark.sql import types as T
 from ordermill.functions.text import has_content
 from ordermill.operators import records
 from ordermill.operators.gateway_log import log_date
+from ordermill.operators.masking import mask_gateway_log
 from ordermill.operators.orders import DEFAULT_TZ, ORDER_COLUMNS, accepted_orders, classify_messages, local_day
 from ordermill.operators.totals import AMOUNT_TYPE, gateway_order_totals, store_day_order_totals
 from ordermill.plans.common import classified, gateway_records, parsed_gateway_lines
@@ -133,6 +136,22 @@ def order_events_landing(spark: SparkSession, base_dir: str, out_path: str | Non
         "event_time")
 
 
+def _structured(parsed: DataFrame) -> DataFrame:
+    """Matching gateway lines, one per message position, with their log day."""
+    return parsed.where("matched").select(
+        *POSITION, F.col("ingest_ts").alias("ts"), log_date().alias("log_date"),
+        *GATEWAY_FIELDS).dropDuplicates(POSITION)
+
+
+def gateway_log_masked(spark: SparkSession, base_dir: str, secret: str | None = None,
+                       names: list[str] | None = None) -> DataFrame:
+    """The structured gateway log without credentials, personal data or client addresses.
+
+    Clients get the same alias in every run with the same ``secret``; without one, a new secret is drawn.
+    """
+    return mask_gateway_log(_structured(parsed_gateway_lines(spark, base_dir)), secret or token_hex(32), names)
+
+
 def gateway_log_landing(spark: SparkSession, base_dir: str, out_path: str | None = None,
                         quarantine_path: str | None = None) -> DataFrame:
     """Land the structured gateway log by log day (one row per position); non-blank lines that do
@@ -142,9 +161,7 @@ def gateway_log_landing(spark: SparkSession, base_dir: str, out_path: str | None
     checkpoint_root(spark)
     parsed = parsed_gateway_lines(spark, base_dir).select(
         *POSITION, "ingest_ts", "matched", F.when(~F.col("matched"), F.col("line")).alias("line"), *GATEWAY_FIELDS).checkpoint()
-    matched = parsed.where("matched").select(
-        *POSITION, F.col("ingest_ts").alias("ts"), log_date().alias("log_date"),
-        *GATEWAY_FIELDS).dropDuplicates(POSITION)
+    matched = _structured(parsed)
     write_partitioned(matched, out_path, "log_date")
     unmatched = parsed.where(~F.col("matched") & has_content(F.col("line"))).select(
         *POSITION, "line", F.col("ingest_ts").alias("ts"))
