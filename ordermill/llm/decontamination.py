@@ -99,14 +99,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     known = broadcast_if_small(pin(known.distinct()))
 
     hits = _fingerprints(_with_words(rows, "body", "id"), sizes, "id").join(known, "fingerprint")
-    suspects = broadcast_if_small(pin(hits.groupBy("id").agg(F.collect_set("fingerprint").alias("hits"))))
-    near = _with_words(rows.join(suspects, "id"), "body", "id", "hits")
+    suspects = broadcast_if_small(pin(hits.select("id").distinct()))
+    near = _with_words(pin(rows.join(suspects, "id")), "body", "id")
     spans = None
-    for n, g in sizes.items():                 # windows that hold a hit: up to n - g words before it
-        marked = near.select("id", "words", "hits", F.explode(F.array(_grams(n, g))).alias("grams"))
-        at = F.filter(F.sequence(F.lit(1), F.size("grams")), lambda i: F.array_contains("hits", F.element_at("grams", i)))
-        starts = F.array_distinct(F.flatten(F.transform(at, lambda i: F.sequence(F.greatest(i - (n - g), F.lit(1)), i))))
-        own = (marked.where(F.size("grams") > 0).select("id", "words", F.explode(F.array(starts)).alias("starts"))
+    for n, g in sizes.items():                 # windows that hold a known run: up to n - g words before it
+        runs = near.select("id", F.posexplode(_grams(n, g)).alias("at", "fingerprint")).join(known, "fingerprint")
+        marks = runs.groupBy("id").agg(F.collect_set("at").alias("marks"))
+        starts = F.array_distinct(F.flatten(F.transform(
+            "marks", lambda i: F.sequence(F.greatest(i + 1 - (n - g), F.lit(1)), i + 1))))
+        own = (near.join(marks, "id").select("id", "words", F.explode(F.array(starts)).alias("starts"))
                .select("id", F.lit(n).alias("size"), F.explode(F.transform("starts", lambda i: F.struct(
                    i.alias("start"), F.array_join(F.slice("words", i, n), " ").alias("window")))).alias("at"))
                .select("id", "size", "at.start", "at.window"))

@@ -18,9 +18,12 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame, rows: int = 200_000) -> DataFrame:
-    """Broadcast a pinned table of at most ``rows`` narrow rows; leave a larger one to a shuffled join."""
-    return F.broadcast(df) if df.count() <= rows else df
+def broadcast_if_small(df: DataFrame, rows: int = 200_000, text_bytes: int = 64 << 20) -> DataFrame:
+    """Broadcast a pinned table of at most ``rows`` rows and ``text_bytes`` written out; leave a larger one
+    to a shuffled join."""
+    written = F.octet_length(F.concat_ws(",", *[F.col(c).cast("string") for c in df.columns]))
+    count, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(written), F.lit(0))).first()
+    return F.broadcast(df) if count <= rows and size <= text_bytes else df
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

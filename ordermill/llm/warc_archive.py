@@ -10,18 +10,20 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import math
 import re
 import uuid
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.shared import pin
 
-ID_BINS = 4096
+MAX_SHARDS = 16_384                            # beyond it, shards grow instead
 MANIFEST = pa.schema([("file", pa.string()), *((name, pa.int64()) for name in ("records", "bytes", "first_id", "last_id"))])
 RECORD_URI = "urn:page:"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -93,6 +95,30 @@ def _writer(folder: str, file_bytes: int, date: str):
     return run
 
 
+def _shard_starts(sizes: DataFrame, shard_bytes: int) -> list[int]:
+    """The smallest id of each shard.  A shard ends where the payload of all smaller ids passes a multiple
+    of ``shard_bytes``, however the ids are spaced."""
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    share = max(shard_bytes, math.ceil(total / MAX_SHARDS))
+    placed = pin(sizes.where("id is not null").repartitionByRange("id").withColumn("part", F.spark_partition_id()))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("part").agg(F.sum("size").alias("own")).select(                     # a row per partition
+        "part", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("before"))
+    smaller = Window.partitionBy("part").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
+    before = F.col("before") + F.coalesce(F.sum("size").over(smaller), F.lit(0))
+    shards = placed.join(F.broadcast(parts), "part").select("id", F.floor(before / share).alias("shard"))
+    return sorted(start for _, start in shards.groupBy("shard").agg(F.min("id")).collect()) or [0]
+
+
+def _last_at_or_before(starts: list[int], value: Column) -> Column:
+    """Index of the last of the sorted ``starts`` that isn't above ``value``; 0 for null.  It looks through
+    every k-th start first and then through k of them, k being about the root of their number."""
+    k = math.isqrt(len(starts)) + 1
+    passed = lambda values: F.size(F.filter(values, lambda start: start <= value))
+    block = F.greatest(passed(F.lit(np.array(starts[::k]))) - 1, F.lit(0)) * k
+    return F.greatest(block + passed(F.slice(F.lit(np.array(starts)), block + 1, k)) - 1, F.lit(0))
+
+
 def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
                   shard_bytes: int = 32 << 20, file_bytes: int = 256 << 20, min_revisit_bytes: int = 100,
                   date: str = "2000-01-01T00:00:00Z") -> DataFrame:
@@ -112,19 +138,12 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     narrow = pin(rows.select("id", "digest", "size"))
     first = pin(narrow.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
                 .agg(F.min("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    low, high = narrow.agg(F.min("id"), F.max("id")).first()
-    low, width = low or 0, max(1, -(-((high or 0) - (low or 0) + 1) // ID_BINS))
-    bin_of = F.coalesce(F.floor((F.col("id") - low) / width).cast("int"), F.lit(0))
-    sizes = dict(narrow.groupBy(bin_of.alias("bin")).agg(F.sum("size")).collect())        # ID_BINS rows at most
-    shard_of, total = [], 0
-    for i in range(ID_BINS):
-        shard_of.append(total // shard_bytes)
-        total += sizes.get(i, 0)
-    shard = F.element_at(F.lit(shard_of), bin_of + 1).cast("int").alias("shard")
+    starts = _shard_starts(narrow.select("id", "size"), shard_bytes)
+    shard = _last_at_or_before(starts, F.col("id")).alias("shard")
     revisits = narrow.join(first, "digest").where("id > refers_to").select(
         shard, "id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "digest", "refers_to")
     records = rows.select(shard, "id", "url", "html", "digest", F.lit(None).cast("bigint").alias("refers_to")).unionByName(revisits)
-    written = records.repartitionByRange(shard_of[-1] + 1, "shard").sortWithinPartitions(
+    written = records.repartitionById(len(starts), F.col("shard")).sortWithinPartitions(
         "shard", "id", "digest", F.col("html").isNotNull(), "url")
     (written.mapInArrow(_writer(folder, file_bytes, date), "file string, records bigint, bytes bigint, first_id bigint, last_id bigint")
      .write.parquet(f"{folder}/manifest"))

@@ -212,6 +212,25 @@ def test_archive_round_trip(spark):
     assert warc_archive.write_archive(table.limit(0), folder).count() == warc_archive.read_archive(spark, folder).count() == 0
 
 
+@pytest.mark.parametrize("ids", [lambda i: i, lambda i: 3 ** (i // 10) * 10 + i % 10, lambda i: -i if i else 1 << 62])
+def test_archive_shards_are_even_however_ids_are_spaced(spark, ids):
+    table = spark.createDataFrame([(ids(i), "u", f"{i:04d}" * 250) for i in range(300)], "page_id bigint, url string, html string")
+    manifest = warc_archive.write_archive(table, fresh_dir(spark, "warc-test"), shard_bytes=30_000)
+    files = sorted(manifest.collect(), key=lambda r: r.file)
+    assert [r.records for r in files] == [30] * 10
+    assert all(a.last_id < b.first_id for a, b in zip(files, files[1:]))
+
+
+def test_documents_full_of_benchmark_text(spark):
+    pick = random.Random(8)
+    items = [(i, prose(pick, 40)) for i in range(50)]
+    whole = " ".join(text for _, text in items)
+    docs = [(1, " ".join([whole] * 20)), (1, "a repeated id"), (2, "x " + items[7][1]), (3, "nothing")]
+    got = decontamination.contamination(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    rows = {(r["id"], r.n_words): (r.n_hit, len(r["items"])) for r in got.collect()}
+    assert rows[1, 40_000] == (40_000, 50) and rows[2, 41][0] == 40 and rows[3, 1] == (0, 0)
+
+
 @pytest.mark.parametrize("options", [{"target_entropy": 0.9, "max_repeats": 50}, {"target_entropy": None, "max_repeats": 3},
                                      {"budget_tokens": 20_000, "max_repeats": 2.5, "target_entropy": 1.0}])
 def test_mixing_meets_its_targets(spark, options):
