@@ -24,11 +24,10 @@ from ordermill.streaming.silence import DAY_KEYS, DAY_SCHEMA, finished_silences,
 GROUP_KEYS = ["store_id", "order_type", "order_date"]
 
 
-def _run(spark: SparkSession, stream: DataFrame, name: str, output_mode: str = "update",
-         schema: str | None = None) -> DataFrame:
+def _run(spark: SparkSession, stream: DataFrame, name: str, output_mode: str = "update") -> DataFrame:
     out, ckpt = fresh_dir(spark, f"{name}-out"), fresh_dir(spark, f"{name}-ckpt")
     run_available(start_to_batches(stream, out, ckpt, output_mode, available_now=True))
-    return read_batches(spark, out, schema)
+    return read_batches(spark, out, stream.schema)
 
 
 def _gateway_lines(spark: SparkSession, base_dir: str, max_files: int | None) -> DataFrame:
@@ -44,8 +43,7 @@ def update_emissions_stream(spark: SparkSession, base_dir: str,
                             ledger: str = "days") -> DataFrame:
     """Every update row the running totals emitted, with the micro-batch that emitted it."""
     events = read_table_stream(spark, base_dir, "order_events", max_files_per_trigger)
-    return _run(spark, ledger_totals(event_versions(events), None, ledger), "update-emissions",
-                "append", OUTPUT_SCHEMA)
+    return _run(spark, ledger_totals(event_versions(events), None, ledger), "update-emissions", "append")
 
 
 def running_order_totals_stream(spark: SparkSession, base_dir: str,

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 #: State partitions of a new stateful query on any machine, unless the session setting
@@ -73,12 +74,11 @@ def start_to_batches(stream: DataFrame, out_path: str, checkpoint: str, output_m
         return writer.start()
 
 
-def read_batches(spark: SparkSession, out_path: str, schema: str | None = None) -> DataFrame:
-    """All emitted rows, with their ``batch_id``."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", batch_id bigint")
-    return reader.parquet(out_path)
+def read_batches(spark: SparkSession, out_path: str, schema: str | StructType) -> DataFrame:
+    """All emitted rows, which have the columns of ``schema``, with their ``batch_id``."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(out_path)
 
 
 def last_per_key(emitted: DataFrame, keys: list[str]) -> DataFrame:
