@@ -33,3 +33,8 @@ def folders(spark):
 def test_access_status(spark, folders):
     got = sorted(map(tuple, stream_jobs.access_status_stream(spark, folders, max_files_per_trigger=1).collect()))
     assert got == [("web-1", 200, 5, 50), ("web-1", 500, 1, 10)]
+
+
+def test_sliding_counts(spark, folders):
+    got = sorted((r.window_start, r.action_name, r.lines) for r in stream_jobs.action_sliding_counts_stream(spark, folders).collect())
+    assert got == [(datetime(2024, 1, 5, 11, 56) + timedelta(minutes=m), "ping", 5) for m in range(5)]
