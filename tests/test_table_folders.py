@@ -38,3 +38,8 @@ def test_access_status(spark, folders):
 def test_sliding_counts(spark, folders):
     got = sorted((r.window_start, r.action_name, r.lines) for r in stream_jobs.action_sliding_counts_stream(spark, folders).collect())
     assert got == [(datetime(2024, 1, 5, 11, 56) + timedelta(minutes=m), "ping", 5) for m in range(5)]
+
+
+def test_minute_counts(spark, folders):
+    got = stream_jobs.action_minute_counts_stream(spark, folders, max_files_per_trigger=1).collect()
+    assert [tuple(r) for r in got] == [(datetime(2024, 1, 5, 12, 0), datetime(2024, 1, 5, 12, 1), "ping", 5)]
