@@ -43,3 +43,8 @@ def test_sliding_counts(spark, folders):
 def test_minute_counts(spark, folders):
     got = stream_jobs.action_minute_counts_stream(spark, folders, max_files_per_trigger=1).collect()
     assert [tuple(r) for r in got] == [(datetime(2024, 1, 5, 12, 0), datetime(2024, 1, 5, 12, 1), "ping", 5)]
+
+
+def test_late_event_drop(spark, folders):
+    got = stream_jobs.late_event_drop_stream(spark, folders, max_files_per_trigger=1).collect()
+    assert [(r.action_name, r.lines) for r in got] == [("ping", 5)]
