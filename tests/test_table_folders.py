@@ -48,3 +48,8 @@ def test_minute_counts(spark, folders):
 def test_late_event_drop(spark, folders):
     got = stream_jobs.late_event_drop_stream(spark, folders, max_files_per_trigger=1).collect()
     assert [(r.action_name, r.lines) for r in got] == [("ping", 5)]
+
+
+def test_reject_reasons(spark, folders):
+    got = stream_jobs.reject_reason_stream(spark, folders, max_files_per_trigger=1).collect()
+    assert sum(r.messages for r in got) == 6 and len(got) == 2
