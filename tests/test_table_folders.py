@@ -53,3 +53,8 @@ def test_late_event_drop(spark, folders):
 def test_reject_reasons(spark, folders):
     got = stream_jobs.reject_reason_stream(spark, folders, max_files_per_trigger=1).collect()
     assert sum(r.messages for r in got) == 6 and len(got) == 2
+
+
+def test_store_hours(spark, folders):
+    got = sorted((r.store_id, r.events, r.amount) for r in stream_jobs.store_hourly_orders_stream(spark, folders).collect())
+    assert got == [("s0", 3, Decimal(6)), ("s1", 3, Decimal(9))]
