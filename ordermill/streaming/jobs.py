@@ -55,7 +55,7 @@ def running_order_totals_stream(spark: SparkSession, base_dir: str,
 
 
 def idle_expiry_stream(spark: SparkSession, base_dir: str, timeout_ms: int = 3000,
-                       trigger: str = "1 second", wait_s: float = 300,
+                       trigger: str = "1 second", wait_s: float = 3600,
                        ledger: str = "days") -> DataFrame:
     """Run the running totals with an idle timeout until every group expired; return the expiry rows.
 
@@ -89,7 +89,7 @@ def idle_expiry_stream(spark: SparkSession, base_dir: str, timeout_ms: int = 300
 
 
 def silent_stores_stream(spark: SparkSession, base_dir: str, shortest_s: int = 2 * 3600, tz: str = DEFAULT_TZ,
-                         max_files_per_trigger: int | None = None, wait_s: float = 600) -> DataFrame:
+                         max_files_per_trigger: int | None = None, wait_s: float = 3600) -> DataFrame:
     """Silences of each store during the day: the time of its last call and when it came back.
 
     Run live, the query behind it reports a silence while it lasts; the table holds those that ended.

@@ -88,9 +88,9 @@ def last_per_key(emitted: DataFrame, keys: list[str]) -> DataFrame:
     return emitted.groupBy(*keys).agg(last).select(*keys, "_last.*")
 
 
-def run_available(query: StreamingQuery, timeout_s: float = 600) -> None:
-    """Wait for an ``availableNow`` query to finish, failing loudly on error or timeout."""
-    if not query.awaitTermination(timeout_s):
+def run_available(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish, failing loudly on error or, if one is set, timeout."""
+    if query.awaitTermination(timeout_s) is False:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
     if query.exception():

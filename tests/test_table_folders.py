@@ -58,3 +58,8 @@ def test_reject_reasons(spark, folders):
 def test_store_hours(spark, folders):
     got = sorted((r.store_id, r.events, r.amount) for r in stream_jobs.store_hourly_orders_stream(spark, folders).collect())
     assert got == [("s0", 3, Decimal(6)), ("s1", 3, Decimal(9))]
+
+
+def test_idle_expiry(spark, folders):
+    got = sorted((r.store_id, r.order_count, r.order_amount, r.expired) for r in stream_jobs.idle_expiry_stream(spark, folders).collect())
+    assert got == [("s0", 3, Decimal(6), True), ("s1", 3, Decimal(9), True)]
