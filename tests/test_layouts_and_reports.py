@@ -103,6 +103,14 @@ def test_templates_cover_every_line(spark):
     assert out["boot"] == 1
 
 
+def test_templates_mask_each_line_once(spark):
+    # Made-up lines; the masks are costly, so what follows them must not run them again.
+    df = spark.createDataFrame([("app", i, f"user {i} is {'abcdefg'[i % 7]}x") for i in range(20)], "source string, seq bigint, line string")
+    mined = mine_templates(df)
+    assert [tuple(r) for r in mined.collect()] == [("app", "user <NUM> is <*>", 20, "user 0 is ax")]
+    assert "regexp_replace" not in mined._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_revenue_anomalies_match_pandas(spark):
     # Made-up daily revenue: a store with a steady Monday level and one outlier Monday.
     days = ["20240101", "20240108", "20240115", "20240122", "20240129", "20240102"]
